@@ -49,3 +49,17 @@ def output_path(spark: SparkSession, kind: str, name: str) -> str:
 def state_path(spark: SparkSession, kind: str, name: str) -> str:
     """A stable folder path for state that must survive restarts of a job."""
     return f"{shared_dir(spark)}/{kind}/{name}"
+
+
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``"dir"``, ``"file"`` or ``None`` (missing), through the Hadoop file system.
+
+    Works for any file system the cluster is configured for, not only the
+    local one.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    return "dir" if fs.getFileStatus(hpath).isDirectory() else "file"

@@ -29,9 +29,9 @@ from pyspark.sql import types as T
 from stationkit import schemas
 from stationkit.operators.common import EXACT_TENTHS, broadcast_if_small
 from stationkit.operators.regions import region_members
-from stationkit.session import state_path
+from stationkit.session import path_kind, state_path
 from stationkit.sources.reading_files import parse_reading_lines
-from stationkit.sources.tables import read_table
+from stationkit.sources.tables import read_table, table_path
 
 STREAM_FILES_PER_BATCH = 1
 REGION = "Lindmark"
@@ -42,13 +42,17 @@ WARM_THRESHOLD = 10.0
 def read_table_stream(
     spark: SparkSession, data_dir: str, table: str, schema: T.StructType
 ) -> DataFrame:
-    """A table's Parquet files as a stream, taken in file order."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", STREAM_FILES_PER_BATCH)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .parquet(data_dir)
-    )
+    """A table's Parquet files as a stream, one file per micro-batch.
+
+    A table stored as a folder streams its files as they land in it; a table
+    stored as a single ``<table>.parquet`` file is picked out of the data
+    folder by name.
+    """
+    path = table_path(data_dir, table)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", STREAM_FILES_PER_BATCH)
+    if path_kind(spark, path) == "dir":
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
 
 
 def _job_folder(spark: SparkSession, name: str, data_dir: str) -> str:
@@ -92,16 +96,13 @@ def run_appends(rows: DataFrame, write_batch, checkpoint: str) -> None:
 
 
 def latest_rows(
-    spark: SparkSession, table_path: str, keys: list[str], schema: T.StructType
+    spark: SparkSession, result_path: str, keys: list[str], schema: T.StructType
 ) -> DataFrame:
     """Per key, the row written by the latest batch."""
-    import os
-
     full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-    local = table_path.removeprefix("file:")
-    if "://" not in table_path and not os.path.isdir(local):
+    if path_kind(spark, result_path) is None:
         return spark.createDataFrame([], schema)
-    table = spark.read.schema(full).parquet(table_path)
+    table = spark.read.schema(full).parquet(result_path)
     values = [c for c in schema.names if c not in keys]
     best = F.max_by(F.struct(*values), F.col("batch")).alias("row")
     return table.groupBy(*keys).agg(best).select(*keys, *[F.col(f"row.{c}").alias(c) for c in values])
@@ -214,10 +215,7 @@ def streaming_reading_file_ingest(spark: SparkSession, data_dir: str) -> DataFra
     schema = T.StructType(
         [T.StructField("kind", T.StringType()), *schemas.PARSED_READINGS.fields]
     )
-    import os
-
-    local = readings_path.removeprefix("file:")
-    if "://" not in readings_path and not os.path.isdir(local):
+    if path_kind(spark, readings_path) is None:
         return spark.createDataFrame([], schema)
     full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
     return spark.read.schema(full).parquet(readings_path).select(*INGEST_COLUMNS)
