@@ -210,23 +210,20 @@ def predict(
     date_w = gaussian(_season_gap(spec, F.col("target_date")), spec.h_date)
 
     if spec.combine == "sum":
+        # One pass over the marginal totals: each row is weighted by the
+        # dimension of its grouping set (station, season or hour).
         parts = _sum_kernel_parts(banded, spec)
         season_names = _season_key(spec)[1]
-        by_station = parts.where(F.col("station").isNotNull()).join(stations, "station")
-        by_station = by_station.join(expanded, "band_date").select(
-            "target_id", (_distance_weight(spec)).alias("w"), "sum_v", "n"
+        w = (
+            F.when(F.col("station").isNotNull(), _distance_weight(spec))
+            .when(F.col(season_names[0]).isNotNull(), date_w)
+            .otherwise(hour_w)
         )
-        by_season = (
-            parts.where(F.col(season_names[0]).isNotNull())
-            .join(expanded, "band_date")
-            .select("target_id", date_w.alias("w"), "sum_v", "n")
-        )
-        by_hour = (
-            parts.where(F.col("hour").isNotNull())
+        terms = (
+            parts.join(stations, "station", "left")
             .join(expanded, "band_date")
-            .select("target_id", hour_w.alias("w"), "sum_v", "n")
+            .select("target_id", w.alias("w"), "sum_v", "n")
         )
-        terms = by_station.unionByName(by_season).unionByName(by_hour)
     else:
         season, season_names = _season_key(spec)
         cells = (
@@ -371,34 +368,26 @@ def kernel_weight_profile(
     )
     stations = broadcast_if_small(coords.select("station", "latitude", "longitude"))
     km = great_circle_km("latitude", "longitude", lat, lon, swap_axes=spec.swap_axes)
-    by_station = (
-        counts.where(F.col("station").isNotNull())
-        .join(stations, "station")
-        .select(
-            F.lit("distance").alias("dimension"),
-            (F.floor(km / 10) * 10).cast("int").alias("gap_bucket"),
-            gaussian(km, spec.h_distance).alias("w"),
-            "n",
-        )
-    )
     tgt = F.make_date(F.lit(2000), F.lit(date.month), F.lit(date.day))
     day_gap = date_gap(spec.date_gap, F.make_date(F.lit(2000), F.col("k_month"), F.col("k_day")), tgt)
-    by_day = counts.where(F.col("k_month").isNotNull()).select(
-        F.lit("day").alias("dimension"),
-        day_gap.cast("int").alias("gap_bucket"),
-        gaussian(day_gap, spec.h_date).alias("w"),
-        "n",
-    )
     h_gap = hour_gap(spec.hour_gap, F.col("hour"), F.lit(hour))
-    by_hour = counts.where(F.col("hour").isNotNull()).select(
-        F.lit("hour").alias("dimension"),
-        h_gap.cast("int").alias("gap_bucket"),
-        gaussian(h_gap, spec.h_time).alias("w"),
-        "n",
+    is_station = F.col("station").isNotNull()
+    is_day = F.col("k_month").isNotNull()
+    dimension = F.when(is_station, "distance").when(is_day, "day").otherwise("hour")
+    bucket = (
+        F.when(is_station, F.floor(km / 10) * 10)
+        .when(is_day, day_gap)
+        .otherwise(h_gap)
+        .cast("int")
+    )
+    weight = (
+        F.when(is_station, gaussian(km, spec.h_distance))
+        .when(is_day, gaussian(day_gap, spec.h_date))
+        .otherwise(gaussian(h_gap, spec.h_time))
     )
     return (
-        by_station.unionByName(by_day)
-        .unionByName(by_hour)
+        counts.join(stations, "station", "left")
+        .select(dimension.alias("dimension"), bucket.alias("gap_bucket"), weight.alias("w"), "n")
         .groupBy("dimension", "gap_bucket")
         .agg(
             F.sum("n").alias("n_readings"),
