@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 EXACT_TENTHS = "decimal(8,1)"
 
 # Dimension tables (stations, region lists, targets) are broadcast only after
-# their row count has been checked against this bound; larger ones are joined
-# by shuffle instead.
+# their size has been checked against these bounds; larger ones are joined by
+# shuffle instead.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def exact_sum(col: str | Column) -> Column:
@@ -28,13 +29,33 @@ def exact_mean(col: str | Column) -> Column:
     return exact_sum(c).cast("double") / F.count(c)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hints a broadcast for ``df`` only when it has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate for ``df``, or ``None`` if unavailable.
 
-    Used for dimensions (stations, region members, targets). The check runs a
-    small count job; a dimension that turns out larger falls back to a
-    shuffle join chosen by the planner.
+    For scans, filters, projections and aggregates Catalyst's estimate is an
+    upper bound (filters and aggregates never raise it); it is the figure
+    Spark itself compares with ``spark.sql.autoBroadcastJoinThreshold``.
     """
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Hints a broadcast for ``df`` only when its size is proven small.
+
+    Used for dimensions (stations, region members, targets). The optimizer's
+    upper-bound estimate settles most cases without running anything; when it
+    is too coarse, a count job bounded at ``max_rows + 1`` rows decides. A
+    dimension that turns out larger falls back to a shuffle join chosen by the
+    planner.
+    """
+    size = estimated_bytes(df)
+    if size is not None and size <= max_bytes:
+        return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -22,7 +22,9 @@ size depends on the network, not on the history length:
   grouping sets yields per-band totals by station, by seasonal day and by
   hour (at most stations + 366 + 25 rows per band).
 * Product kernel (``a * b * c``): the weight does not split, so readings are
-  reduced to cells keyed by band, station, seasonal day and hour.
+  reduced to cells keyed by band, station, seasonal day and hour. Cells meet
+  the distinct target *sites* (place and date), and the hour weight is
+  applied last to at most 25 per-hour totals of each site.
 
 Only these aggregates meet the (size-checked, broadcast) targets, and the
 final sums are per-target aggregates.
@@ -225,20 +227,7 @@ def predict(
             .select("target_id", w.alias("w"), "sum_v", "n")
         )
     else:
-        season, season_names = _season_key(spec)
-        cells = (
-            banded.select("band_date", "station", *season, "hour", "value")
-            .groupBy("band_date", "station", *season_names, "hour")
-            .agg(
-                F.sum(F.col("value").cast("decimal(8,1)")).cast("double").alias("sum_v"),
-                F.count(F.lit(1)).alias("n"),
-            )
-        )
-        terms = (
-            cells.join(stations, "station")
-            .join(expanded, "band_date")
-            .select("target_id", (_distance_weight(spec) * date_w * hour_w).alias("w"), "sum_v", "n")
-        )
+        return _predict_product(banded, stations, targets, bands, spec, date_w, hour_w)
 
     sums = terms.groupBy("target_id").agg(
         F.sum(F.col("w") * F.col("sum_v")).alias("num"),
@@ -252,6 +241,62 @@ def predict(
     )
 
 
+def _predict_product(
+    banded: DataFrame,
+    stations: DataFrame,
+    targets: DataFrame,
+    bands: DataFrame,
+    spec: KernelSpec,
+    date_w: Column,
+    hour_w: Column,
+) -> DataFrame:
+    """Product kernel, factored by site.
+
+    Targets sharing a place and date (a *site*) differ only in the hour
+    weight, so ``sum(a * b * c * v)`` is computed as ``sum_h c(h) U_h`` with
+    ``U_h = sum a * b * v`` over the cells of hour ``h``: cells meet the
+    sites, not every target, and the hour weights apply to at most 25 totals
+    per site.
+    """
+    season, season_names = _season_key(spec)
+    cells = (
+        banded.select("band_date", "station", *season, "hour", "value")
+        .groupBy("band_date", "station", *season_names, "hour")
+        .agg(
+            F.sum(F.col("value").cast("decimal(8,1)")).cast("double").alias("sum_v"),
+            F.count(F.lit(1)).alias("n"),
+        )
+    )
+    site_cols = ["target_lat", "target_lon", "target_date"]
+    sites = targets.select(*site_cols).distinct()
+    site_bands = broadcast_if_small(
+        sites.join(F.broadcast(bands.select("band_date")), F.col("band_date") <= F.col("target_date"))
+    )
+    ab = _distance_weight(spec) * date_w
+    per_hour = (
+        cells.join(stations, "station")
+        .join(site_bands, "band_date")
+        .select(*site_cols, "hour", (ab * F.col("sum_v")).alias("u_v"), (ab * F.col("n")).alias("u_n"))
+        .groupBy(*site_cols, "hour")
+        .agg(F.sum("u_v").alias("u_v"), F.sum("u_n").alias("u_n"))
+    )
+    sums = (
+        targets.select("target_id", "target_hour", *site_cols)
+        .join(per_hour, site_cols)
+        .groupBy("target_id")
+        .agg(
+            F.sum(hour_w * F.col("u_v")).alias("num"),
+            F.sum(hour_w * F.col("u_n")).alias("den"),
+        )
+    )
+    prediction = F.when(F.col("den") != 0, F.col("num") / F.col("den"))
+    return (
+        targets.select("target_id")
+        .join(sums, "target_id", "left")
+        .select("target_id", prediction.alias("prediction"))
+    )
+
+
 def point_targets(
     spark: SparkSession, lat: float, lon: float, date: dt.date, hours: list[int]
 ) -> DataFrame:
