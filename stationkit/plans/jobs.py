@@ -14,7 +14,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationkit.operators import approx, precipitation, quality, regions, temperature, weights
+from stationkit.operators import (
+    approx,
+    evaluation,
+    precipitation,
+    quality,
+    regions,
+    temperature,
+    weights,
+)
 from stationkit.operators.common import order_report, top_rows
 from stationkit.operators.filters import sample_readings
 from stationkit.operators.forecast import (
@@ -503,6 +511,19 @@ def kernel_weight_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def kernel_bandwidth_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bandwidth triples ranked by leave-one-station-out forecast error."""
+    return evaluation.bandwidth_selection(_temps(spark, data_dir), _coords(spark, data_dir))
+
+
+def kernel_forecast_station_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast error at each station of one region, with its own readings withheld."""
+    holdout = regions.region_members(_region_stations(spark, data_dir), REGION)
+    return evaluation.station_holdout_errors(
+        _temps(spark, data_dir), _coords(spark, data_dir), holdout
+    )
+
+
 # ---------------------------------------------------------------- approximate statistics
 
 
