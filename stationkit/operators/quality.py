@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationkit.operators.common import broadcast_if_small
@@ -71,10 +71,10 @@ def region_list_problems(region_stations: DataFrame, stations: DataFrame) -> Dat
     pairs = region_stations.groupBy("region", "station").agg(
         F.count(F.lit(1)).alias("n_listed")
     )
-    shared = pairs.groupBy("station").agg(F.count(F.lit(1)).alias("n_regions"))
+    per_station = Window.partitionBy("station")
     known = stations.select("station", F.lit(True).alias("known"))
     return (
-        pairs.join(shared, "station")
+        pairs.withColumn("n_regions", F.count(F.lit(1)).over(per_station))
         .join(broadcast_if_small(known), "station", "left")
         .select(
             "region",

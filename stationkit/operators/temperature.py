@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationkit.functions.calendar import hour_of
-from stationkit.operators.common import exact_mean, exact_sum, top_rows
+from stationkit.operators.common import broadcast_if_small, exact_mean, exact_sum, top_rows
 from stationkit.operators.filters import filter_at_least, filter_years, with_values
 
 
@@ -37,20 +37,20 @@ def yearly_extreme_readings(
     """Every reading equal to its year's minimum (or maximum).
 
     Returns ``year, value, station`` with ties between stations and repeated
-    rows kept (a multiset). ``rank() == 1`` per year plans as a
-    ``WindowGroupLimit`` on both sides of the shuffle, so each map task only
-    forwards its own tied extremes and the readings are scanned once.
+    rows kept (a multiset). The yearly extremes are a partial aggregate (one
+    row per year), broadcast after a size check and equi-joined back on
+    ``(year, value)``: however many readings tie at an extreme, they are
+    matched in parallel by the scan tasks, never gathered into one group.
     """
     if extreme not in ("min", "max"):
         raise ValueError("extreme must be 'min' or 'max'")
-    order = F.col("value").asc() if extreme == "min" else F.col("value").desc()
-    w = Window.partitionBy("year").orderBy(order)
-    return (
-        with_values(filter_years(temps, years))
-        .select(F.year("date").alias("year"), "value", "station")
-        .withColumn("_rank", F.rank().over(w))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
+    readings = with_values(filter_years(temps, years)).select(
+        F.year("date").alias("year"), "value", "station"
+    )
+    pick = F.min("value") if extreme == "min" else F.max("value")
+    extremes = readings.groupBy("year").agg(pick.alias("value"))
+    return readings.join(broadcast_if_small(extremes), ["year", "value"]).select(
+        "year", "value", "station"
     )
 
 
@@ -175,15 +175,20 @@ def station_month_anomaly(temps: DataFrame) -> DataFrame:
     """Each station-month against the station's normal for that calendar month.
 
     The normal is the plain mean of the station's monthly means over all
-    years that have one. Both aggregation levels group on ``station``, so
-    Spark keeps one hash partitioning for the monthly means, the normals and
-    their join (no second shuffle of the monthly means).
+    years that have one, computed with a window over the monthly means
+    (one row per year in each station and calendar month), so the readings
+    are scanned and aggregated once.
     """
     monthly = station_monthly_mean(temps, years=None)
-    normals = monthly.groupBy("station", "month").agg(
-        F.avg("avg_temp").alias("normal_temp"), F.count(F.lit(1)).alias("n_years")
-    )
-    return monthly.join(normals, ["station", "month"]).select(
+    w = Window.partitionBy("station", "month")
+    return monthly.select(
+        "station",
+        "year",
+        "month",
+        "avg_temp",
+        F.avg("avg_temp").over(w).alias("normal_temp"),
+        F.count(F.lit(1)).over(w).alias("n_years"),
+    ).select(
         "station",
         "year",
         "month",

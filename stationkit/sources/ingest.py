@@ -1,22 +1,81 @@
-"""Landing parsed reading files: valid rows to a table, bad lines to quarantine."""
+"""Landing parsed reading files: valid rows and quarantined lines in one pass.
+
+Parsed lines are written once, partitioned by ``outcome``: the
+``outcome=valid`` folder is the typed readings table and
+``outcome=quarantine`` holds the rejected lines with their reason. One write
+means the delivered lines are read and parsed once, however large they are.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stationkit import schemas
-from stationkit.sources.reading_files import quarantined_lines, valid_readings
-from stationkit.sources.sinks import append_table
+
+READING_FIELDS = ["station", "date", "time", "value", "quality"]
+
+LANDED = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField("file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        *schemas.READINGS.fields,
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+
+def landed_rows(parsed: DataFrame) -> DataFrame:
+    """Parsed lines in landing layout; the raw line is kept only when rejected."""
+    bad = F.col("reason").isNotNull()
+    return parsed.select(
+        "kind",
+        "file",
+        "line_no",
+        *READING_FIELDS,
+        F.when(bad, F.col("line")).alias("line"),
+        "reason",
+        F.when(bad, F.lit("quarantine")).otherwise(F.lit("valid")).alias("outcome"),
+    )
+
+
+def write_landed(parsed: DataFrame, path: str, mode: str = "append") -> None:
+    landed_rows(parsed).write.mode(mode).partitionBy("outcome").parquet(path)
+
+
+def read_valid(spark: SparkSession, path: str) -> DataFrame:
+    """The typed readings of a landing folder."""
+    return (
+        spark.read.schema(LANDED)
+        .parquet(f"{path}/outcome=valid")
+        .select("kind", "file", "line_no", *READING_FIELDS)
+    )
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Rejected lines of a landing folder: ``file, line_no, line, reason``."""
+    return (
+        spark.read.schema(LANDED)
+        .parquet(f"{path}/outcome=quarantine")
+        .select("file", "line_no", "line", "reason")
+    )
 
 
 def ingest_parsed(spark: SparkSession, parsed: DataFrame, kind: str, base_path: str) -> DataFrame:
-    """Appends the valid rows of ``parsed`` to ``<base_path>/readings`` and the
-    invalid lines, with their reason, to ``<base_path>/quarantine``.
+    """Lands ``parsed`` below ``base_path`` and returns this kind's valid rows.
 
-    Returns the rows of the readings table as written. Parsing is a narrow
-    map, so each write is a single pass over the delivered lines.
+    Lines of other kinds' files are rejected with their reason, so valid and
+    quarantined lines together are all input lines.
     """
-    readings_path = f"{base_path}/readings"
-    append_table(valid_readings(parsed, kind), readings_path)
-    append_table(quarantined_lines(parsed, kind), f"{base_path}/quarantine")
-    return spark.read.schema(schemas.PARSED_READINGS).parquet(readings_path)
+    of_kind = parsed.withColumn(
+        "reason",
+        F.when(
+            F.col("reason").isNull() & (F.col("kind") != F.lit(kind)),
+            F.lit(f"not a {kind} file"),
+        ).otherwise(F.col("reason")),
+    )
+    write_landed(of_kind, base_path)
+    return read_valid(spark, base_path).drop("kind")

@@ -30,10 +30,16 @@ from stationkit import schemas
 from stationkit.operators.common import EXACT_TENTHS, broadcast_if_small
 from stationkit.operators.regions import region_members
 from stationkit.session import path_kind, state_path
+from stationkit.sources.ingest import LANDED, write_landed
 from stationkit.sources.reading_files import parse_reading_lines
 from stationkit.sources.tables import read_table, table_path
 
 STREAM_FILES_PER_BATCH = 1
+
+# Version of the checkpoint and result-table layout. It is part of every job
+# folder name, so a release that changes the layout starts fresh state
+# instead of resuming state it cannot read.
+STATE_LAYOUT_VERSION = 2
 REGION = "Lindmark"
 PRECIP_YEARS = (1993, 2016)
 WARM_THRESHOLD = 10.0
@@ -58,7 +64,7 @@ def read_table_stream(
 def _job_folder(spark: SparkSession, name: str, data_dir: str) -> str:
     """Stable per job and input, so a rerun resumes from its checkpoint."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return state_path(spark, "streams", f"{name}-{tag}")
+    return state_path(spark, "streams", f"{name}-v{STATE_LAYOUT_VERSION}-{tag}")
 
 
 def _upsert_batch(path: str):
@@ -194,28 +200,28 @@ INGEST_COLUMNS = ["kind", "file", "line_no", "station", "date", "time", "value",
 def streaming_reading_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parses delivered reading lines as they arrive.
 
-    Valid rows go to a readings table partitioned by kind, invalid lines with
-    their reason to a quarantine table; each batch overwrites only its own
-    folder, so a replayed batch never duplicates lines. Returns the readings
-    table: one row per valid line.
+    Each micro-batch is landed in one write, valid rows and quarantined lines
+    (with their reason) as two partitions; a batch overwrites only its own
+    folder, so a replayed batch never duplicates lines. Returns the valid
+    rows: one per valid line.
     """
     folder = _job_folder(spark, "reading_file_ingest", data_dir)
     lines = read_table_stream(spark, data_dir, "reading_lines", schemas.READING_LINES)
     parsed = parse_reading_lines(lines)
-    readings_path = f"{folder}/readings"
-    quarantine_path = f"{folder}/quarantine"
+    landed = f"{folder}/landed"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(F.col("reason").isNull()).select(*INGEST_COLUMNS)
-        bad = batch.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
-        valid.write.mode("overwrite").parquet(f"{readings_path}/batch={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        write_landed(batch, f"{landed}/batch={batch_id}", mode="overwrite")
 
     run_appends(parsed, write, f"{folder}/checkpoint")
     schema = T.StructType(
         [T.StructField("kind", T.StringType()), *schemas.PARSED_READINGS.fields]
     )
-    if path_kind(spark, readings_path) is None:
+    if path_kind(spark, landed) is None:
         return spark.createDataFrame([], schema)
-    full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-    return spark.read.schema(full).parquet(readings_path).select(*INGEST_COLUMNS)
+    return (
+        spark.read.schema(T.StructType([*LANDED.fields, T.StructField("outcome", T.StringType())]))
+        .parquet(landed)
+        .where(F.col("outcome") == "valid")
+        .select(*INGEST_COLUMNS)
+    )

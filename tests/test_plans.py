@@ -20,10 +20,11 @@ def test_year_range_reaches_the_parquet_scan(spark, small_dir):
     assert "ReadSchema: struct<date:date,value:double>" in p
 
 
-def test_tied_extremes_are_limited_before_the_shuffle(spark, small_dir):
+def test_tied_extremes_join_a_broadcast_of_yearly_extremes(spark, small_dir):
     temps = read_table(spark, small_dir, "temperature_readings")
     p = plan(temperature.yearly_extreme_readings(temps, "min"))
-    assert p.count("WindowGroupLimit") >= 2
+    assert "BroadcastHashJoin" in p
+    assert "Window" not in p
 
 
 def test_region_list_is_broadcast(spark, small_dir):
