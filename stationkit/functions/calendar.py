@@ -15,13 +15,14 @@ def hour_of(time: Column | str) -> Column:
     time is null or does not start with two digits.
     """
     t = F.col(time) if isinstance(time, str) else time
-    return F.when(t.rlike("^[0-9]{2}"), F.substring(t, 1, 2).cast("int"))
+    # No match extracts '', which the cast turns into null.
+    return F.regexp_extract(t, "^([0-9]{2})", 1).try_cast("int")
 
 
 def clock_hour(time: Column | str) -> Column:
     """Like :func:`hour_of`, but null outside 0-24, where hours have meaning."""
     h = hour_of(time)
-    return F.when(h.between(0, 24), h)
+    return F.when(h <= 24, h)
 
 
 def with_calendar(readings: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def estimated_bytes(df: DataFrame) -> int | None:
     Spark itself compares with ``spark.sql.autoBroadcastJoinThreshold``.
     """
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(str(size))
     except Exception:
         return None
 
@@ -47,15 +48,22 @@ def broadcast_if_small(
 ) -> DataFrame:
     """Hints a broadcast for ``df`` only when its size is proven small.
 
-    Used for dimensions (stations, region members, targets). The optimizer's
-    upper-bound estimate settles most cases without running anything; when it
-    is too coarse, a count job bounded at ``max_rows + 1`` rows decides. A
+    Used for dimensions (stations, region members, targets, per-year
+    extremes). The optimizer's upper-bound estimate settles most cases
+    without running anything. When it is too coarse (an aggregate over a
+    large table is estimated at the table's size), the dimension is
+    materialised once in the checkpoint folder and counted there, so the
+    count and the join read the same rows and nothing is computed twice. A
     dimension that turns out larger falls back to a shuffle join chosen by the
     planner.
     """
     size = estimated_bytes(df)
     if size is not None and size <= max_bytes:
         return F.broadcast(df)
+    from stationkit.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

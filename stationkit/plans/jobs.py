@@ -46,6 +46,7 @@ from stationkit.sources.stations import (
     parse_station_list,
     station_coordinates,
     station_list_conflicts,
+    unusable_station_lines,
 )
 from stationkit.sources.tables import read_table
 from stationkit.sources.views import register_views
@@ -322,6 +323,18 @@ def parse_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_station_list(_station_lines(spark, data_dir))
 
 
+def parse_station_list_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parses the station file and reports its unusable lines.
+
+    The unusable lines, with line number and reason, are written as a new
+    text report; the parsed stations are returned.
+    """
+    lines = _station_lines(spark, data_dir)
+    problems = order_report(unusable_station_lines(lines), ["line_no"], True)
+    write_report(problems, output_path(spark, "reports", "unusable_station_lines"))
+    return parse_station_list(lines)
+
+
 def station_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_list_conflicts(_station_lines(spark, data_dir))
 

@@ -41,7 +41,7 @@ CASES = [
     (jobs.date_weights_elapsed, sql.DATE_WEIGHTS_ELAPSED_1990_07_04),
     (jobs.nearest_stations, sql.NEAREST_5_STATIONS),
     (jobs.stations_within_radius, sql.STATIONS_WITHIN_100_KM),
-    (jobs.parse_stations, sql.PARSED_STATION_LIST),
+    (jobs.parse_station_list_report, sql.PARSED_STATION_LIST),
     (jobs.load_temperature_files, sql.VALID_TEMPERATURE_FILE_LINES),
     (jobs.load_precipitation_files, sql.VALID_PRECIPITATION_FILE_LINES),
     (jobs.region_station_list, sql.REGION_STATION_LIST),
