@@ -23,7 +23,7 @@ from stationkit.operators import (
     temperature,
     weights,
 )
-from stationkit.operators.common import order_report, top_rows
+from stationkit.operators.common import order_report
 from stationkit.operators.filters import sample_readings
 from stationkit.operators.forecast import (
     PRODUCT_KERNEL,
@@ -35,11 +35,7 @@ from stationkit.operators.forecast import (
     predict_hours,
 )
 from stationkit.session import output_path
-from stationkit.sources.reading_files import (
-    lines_of_kind,
-    parse_reading_lines,
-    valid_readings,
-)
+from stationkit.sources.reading_files import lines_of_kind, parse_reading_lines
 from stationkit.sources.ingest import ingest_parsed
 from stationkit.sources.sinks import read_report, write_and_reload_report, write_report
 from stationkit.sources.stations import (
@@ -555,5 +551,3 @@ def approx_daily_precip_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 def approx_yearly_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_yearly_percentiles(_temps(spark, data_dir))
 
-
-__all__ = [name for name in dir() if not name.startswith("_")]

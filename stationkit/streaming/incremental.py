@@ -23,6 +23,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,31 +75,43 @@ def _upsert_batch(path: str):
     return write
 
 
-def run_upserts(updates: DataFrame, table_path: str, checkpoint: str) -> None:
-    """Runs a streaming aggregate to the end of the available input.
+CATCH_UP = {"availableNow": True}
 
-    Changed groups of every micro-batch are written to ``table_path``.
-    """
-    query = (
+
+def _run(writer, trigger: dict | None) -> StreamingQuery:
+    """Starts a stream. With the default trigger it processes everything that
+    has arrived, then stops (a scheduled catch-up run); any other trigger,
+    such as ``{"processingTime": "1 minute"}``, leaves it running and
+    returns the query."""
+    query = writer.trigger(**(trigger or CATCH_UP)).start()
+    if trigger is None or trigger == CATCH_UP:
+        query.awaitTermination()
+    return query
+
+
+def run_upserts(
+    updates: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Runs a streaming aggregate; changed groups of every micro-batch are
+    written to ``table_path``."""
+    writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
         .foreachBatch(_upsert_batch(table_path))
-        .start()
     )
-    query.awaitTermination()
+    return _run(writer, trigger)
 
 
-def run_appends(rows: DataFrame, write_batch, checkpoint: str) -> None:
-    """Runs a stateless stream to the end of the available input."""
-    query = (
+def run_appends(
+    rows: DataFrame, write_batch, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Runs a stateless stream through ``write_batch``."""
+    writer = (
         rows.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
         .foreachBatch(write_batch)
-        .start()
     )
-    query.awaitTermination()
+    return _run(writer, trigger)
 
 
 def latest_rows(

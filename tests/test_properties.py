@@ -8,7 +8,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stationkit import schemas
 from stationkit.functions.kernels import date_gap_circular
 from stationkit.operators.filters import sample_readings
 from stationkit.operators.forecast import predict_hours

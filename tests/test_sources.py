@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from stationkit import schemas
 from stationkit.sources.sinks import read_report, write_report
 from stationkit.sources.stations import parse_station_list
 from stationkit.sources.tables import read_readings_text, read_station_text
