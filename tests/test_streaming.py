@@ -52,3 +52,31 @@ def test_stream_resumes_without_loss_or_double_counting(spark, small_dir):
     # A rerun with nothing new changes nothing.
     again = incremental.streaming_monthly_warm_counts(spark, folder)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_replayed_batches_replace_their_own_output(spark):
+    from stationkit.sources.ingest import read_quarantine, read_valid, write_landed
+    from stationkit.sources.reading_files import parse_reading_lines
+    from stationkit import schemas
+
+    folder = tempfile.mkdtemp(prefix="replay-")
+    upsert = incremental._upsert_batch(os.path.join(folder, "table"))
+    first = spark.createDataFrame([(2000, 5.0), (2001, 6.0)], "year INT, max_temp DOUBLE")
+    again = spark.createDataFrame([(2000, 7.0)], "year INT, max_temp DOUBLE")
+    upsert(first, 0)
+    upsert(first, 0)  # the same batch replayed after a failure
+    upsert(again, 1)
+    latest = incremental.latest_rows(spark, os.path.join(folder, "table"), ["year"], first.schema)
+    assert sorted(map(tuple, latest.collect())) == [(2000, 7.0), (2001, 6.0)]
+
+    # Made-up delivered lines: one valid, one rejected.
+    lines = spark.createDataFrame(
+        [("temperature-readings-1.csv", 1, "1;2000-01-01;12:00:00;1.5;G"),
+         ("temperature-readings-1.csv", 2, "header")],
+        schemas.READING_LINES,
+    )
+    landed = os.path.join(folder, "landed", "batch=0")
+    write_landed(parse_reading_lines(lines), landed, mode="overwrite")
+    write_landed(parse_reading_lines(lines), landed, mode="overwrite")
+    assert read_valid(spark, landed).count() == 1
+    assert read_quarantine(spark, landed).count() == 1
