@@ -15,14 +15,26 @@ def hour_of(time: Column | str) -> Column:
     time is null or does not start with two digits.
     """
     t = F.col(time) if isinstance(time, str) else time
-    # No match extracts '', which the cast turns into null.
-    return F.regexp_extract(t, "^([0-9]{2})", 1).try_cast("int")
+    return F.when(t.rlike("^[0-9]{2}"), F.substring(t, 1, 2).cast("int"))
+
+
+# A time of day whose hour is 00-24.
+CLOCK_HOUR_PATTERN = "^([01][0-9]|2[0-4])"
+
+
+def has_clock_hour(time: Column | str) -> Column:
+    """True when ``time`` starts with an hour 00-24 (null for a null time)."""
+    t = F.col(time) if isinstance(time, str) else time
+    return t.rlike(CLOCK_HOUR_PATTERN)
 
 
 def clock_hour(time: Column | str) -> Column:
-    """Like :func:`hour_of`, but null outside 0-24, where hours have meaning."""
-    h = hour_of(time)
-    return F.when(h <= 24, h)
+    """Like :func:`hour_of`, but null outside 0-24, where hours have meaning.
+
+    One anchored pattern test and one two-character cast per row.
+    """
+    t = F.col(time) if isinstance(time, str) else time
+    return F.when(has_clock_hour(t), F.substring(t, 1, 2).cast("int"))
 
 
 def with_calendar(readings: DataFrame) -> DataFrame:

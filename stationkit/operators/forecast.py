@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationkit.functions.calendar import clock_hour
+from stationkit.functions.calendar import has_clock_hour
 from stationkit.functions.geo import great_circle_km
 from stationkit.functions.kernels import date_gap, gaussian, hour_gap
 from stationkit.operators.common import broadcast_if_small
@@ -78,10 +78,13 @@ def kernel_history(temps: DataFrame, coords: DataFrame) -> DataFrame:
     broadcast into a semi-join after a size check.
     """
     known = broadcast_if_small(coords.select("station"))
+    # The filter tests the raw time string, so the hour below is derived once
+    # per row instead of being inlined into the filter as well.
     return (
-        temps.where(F.col("value").isNotNull() & F.col("time").isNotNull())
-        .select("station", "date", "time", clock_hour("time").alias("hour"), "value")
-        .where(F.col("hour").isNotNull())
+        temps.where(F.col("value").isNotNull() & has_clock_hour("time"))
+        .select(
+            "station", "date", "time", F.substring("time", 1, 2).cast("int").alias("hour"), "value"
+        )
         .join(known, "station", "left_semi")
     )
 
@@ -171,12 +174,12 @@ def _sum_kernel_parts(history: DataFrame, spec: KernelSpec) -> DataFrame:
     partial aggregation, so only the small totals are shuffled.
     """
     season, season_names = _season_key(spec)
-    keyed = history.select(
-        "band_date", "station", *season, "hour", F.col("value").cast("decimal(8,1)").alias("v")
-    )
+    keyed = history.select("band_date", "station", *season, "hour", "value")
     sets = [["band_date", "station"], ["band_date", *season_names], ["band_date", "hour"]]
+    # Plain double sums: they are multiplied by floating-point weights next,
+    # so exact decimal totals would buy nothing here.
     return keyed.groupingSets(sets, "band_date", "station", *season_names, "hour").agg(
-        F.sum("v").cast("double").alias("sum_v"),
+        F.sum("value").alias("sum_v"),
         F.count(F.lit(1)).alias("n"),
         F.grouping_id().alias("part"),
     )
@@ -262,10 +265,7 @@ def _predict_product(
     cells = (
         banded.select("band_date", "station", *season, "hour", "value")
         .groupBy("band_date", "station", *season_names, "hour")
-        .agg(
-            F.sum(F.col("value").cast("decimal(8,1)")).cast("double").alias("sum_v"),
-            F.count(F.lit(1)).alias("n"),
-        )
+        .agg(F.sum("value").alias("sum_v"), F.count(F.lit(1)).alias("n"))
     )
     site_cols = ["target_lat", "target_lon", "target_date"]
     sites = targets.select(*site_cols).distinct()
