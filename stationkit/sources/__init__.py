@@ -19,6 +19,7 @@ from stationkit.sources.tables import (
     read_readings,
     read_readings_text,
     read_region_stations,
+    read_region_text,
     read_station_lines,
     read_station_text,
     read_table,
@@ -38,6 +39,7 @@ __all__ = [
     "read_readings",
     "read_readings_text",
     "read_region_stations",
+    "read_region_text",
     "read_report",
     "read_station_lines",
     "read_station_text",

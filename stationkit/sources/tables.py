@@ -68,6 +68,28 @@ def read_region_stations(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.REGION_STATIONS).parquet(path)
 
 
+def read_region_text(spark: SparkSession, path: str, region: str) -> DataFrame:
+    """A region's station list delivered as text, as ``station, region, station_name``.
+
+    Lines are split on ``;``; field 0 (trimmed) is the station id and lines
+    whose field 0 is not a whole number are skipped. Field 1, when present,
+    is kept as the station name.
+    """
+    from pyspark.sql import functions as F
+
+    fields = F.split(F.col("value"), ";", -1)
+    raw_id = F.trim(F.try_element_at(fields, F.lit(1)))
+    return (
+        spark.read.text(path)
+        .select(
+            F.when(raw_id.rlike(r"^[0-9]+$"), raw_id.try_cast("bigint")).alias("station"),
+            F.lit(region).alias("region"),
+            F.try_element_at(fields, F.lit(2)).alias("station_name"),
+        )
+        .where(F.col("station").isNotNull())
+    )
+
+
 def read_prediction_targets(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.PREDICTION_TARGETS).parquet(path)
 

@@ -56,3 +56,17 @@ def test_registered_views_answer_sql(spark):
         "SELECT year(date) AS year, max(value) AS m FROM temperature_readings GROUP BY 1"
     ).where(F.col("year") == 2000)
     assert [tuple(r) for r in got.collect()] == [(2000, 25.0)]
+
+
+def test_region_text_list_feeds_the_regional_report(spark):
+    from stationkit.operators.regions import regional_monthly_precip
+    from stationkit.sources.tables import read_region_text
+
+    folder = tempfile.mkdtemp(prefix="region-")
+    with open(os.path.join(folder, "stations-testregion.csv"), "w") as fh:
+        # Made-up region list: a header, a repeated id and a blank line.
+        fh.write("id;name\n85250;Beta\n86340;Gamma\n85250;Beta again\n\n")
+    region = read_region_text(spark, folder, "Testregion")
+    assert sorted(r.station for r in region.collect()) == [85250, 85250, 86340]
+    got = sorted(map(tuple, regional_monthly_precip(fx.precipitation(spark), region, "Testregion", None).collect()))
+    assert got == [(2000, 7, 95.0), (2000, 8, 20.0)]
