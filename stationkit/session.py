@@ -63,3 +63,20 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     if not fs.exists(hpath):
         return None
     return "dir" if fs.getFileStatus(hpath).isDirectory() else "file"
+
+
+def numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of the sub-folders ``<path>/<prefix>=<n>``, if any."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            tail = name[len(prefix) + 1 :]
+            if tail.isdigit():
+                found.append(int(tail))
+    return sorted(found)

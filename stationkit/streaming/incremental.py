@@ -9,7 +9,9 @@ a result table. Progress lives in a checkpoint below the shared folder:
 - the sink is idempotent: batch ``n`` writes its changed rows to the folder
   ``batch=n`` with overwrite, so a batch replayed after a failure replaces
   its own earlier output instead of adding to it;
-- the current result is, per key, the row of the latest batch.
+- the current result is, per key, the row of the latest batch. Every
+  ``COMPACT_AFTER_BATCHES`` batches a snapshot of the latest rows is written,
+  and readers skip the batch folders it covers.
 
 No watermark is set: late rows, however old, update their own group and
 nothing is dropped. State holds one entry per group (station-day, station-
@@ -30,13 +32,17 @@ from pyspark.sql import types as T
 from stationkit import schemas
 from stationkit.operators.common import EXACT_TENTHS, broadcast_if_small
 from stationkit.operators.regions import region_members
-from stationkit.session import path_kind, state_path
+from stationkit.session import numbered_children, path_kind, state_path
 from stationkit.sources.ingest import LANDED, write_landed
 from stationkit.sources.reading_files import parse_reading_lines
 from stationkit.sources.tables import read_table, table_path
 
 STREAM_FILES_PER_BATCH = 1
 
+# A snapshot of the latest rows is written once this many batches have been
+# added since the previous one.
+COMPACT_AFTER_BATCHES = 32
+
 # Version of the checkpoint and result-table layout. It is part of every job
 # folder name, so a release that changes the layout starts fresh state
 # instead of resuming state it cannot read.
@@ -114,17 +120,63 @@ def run_appends(
     return _run(writer, trigger)
 
 
+def _snapshots(result_path: str) -> str:
+    return f"{result_path}_snapshots"
+
+
+def _latest_with_batch(
+    spark: SparkSession, result_path: str, keys: list[str], schema: T.StructType
+) -> DataFrame | None:
+    """Per key, the latest row and the batch that wrote it.
+
+    Reads the newest snapshot (if any) and only the batches written after
+    it; the batch filter prunes older batch folders at listing time.
+    """
+    full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    snaps = numbered_children(spark, _snapshots(result_path), "upto")
+    upto = snaps[-1] if snaps else -1
+    parts = []
+    if snaps:
+        parts.append(spark.read.schema(full).parquet(f"{_snapshots(result_path)}/upto={upto}"))
+    if path_kind(spark, result_path) is not None:
+        newer = spark.read.schema(full).parquet(result_path).where(F.col("batch") > F.lit(upto))
+        parts.append(newer)
+    if not parts:
+        return None
+    table = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    values = [c for c in schema.names if c not in keys]
+    best = F.max_by(F.struct(*values, "batch"), F.col("batch")).alias("row")
+    return table.groupBy(*keys).agg(best).select(
+        *keys, *[F.col(f"row.{c}").alias(c) for c in values], F.col("row.batch").alias("batch")
+    )
+
+
 def latest_rows(
     spark: SparkSession, result_path: str, keys: list[str], schema: T.StructType
 ) -> DataFrame:
     """Per key, the row written by the latest batch."""
-    full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-    if path_kind(spark, result_path) is None:
+    latest = _latest_with_batch(spark, result_path, keys, schema)
+    if latest is None:
         return spark.createDataFrame([], schema)
-    table = spark.read.schema(full).parquet(result_path)
-    values = [c for c in schema.names if c not in keys]
-    best = F.max_by(F.struct(*values), F.col("batch")).alias("row")
-    return table.groupBy(*keys).agg(best).select(*keys, *[F.col(f"row.{c}").alias(c) for c in values])
+    return latest.drop("batch")
+
+
+def compact_upserts(
+    spark: SparkSession, result_path: str, keys: list[str], schema: T.StructType
+) -> None:
+    """Writes a snapshot of the latest rows once enough batches have piled up.
+
+    The snapshot is a new folder named after the last batch it covers;
+    readers then skip every batch folder up to it. Nothing is deleted.
+    """
+    batches = numbered_children(spark, result_path, "batch")
+    snaps = numbered_children(spark, _snapshots(result_path), "upto")
+    upto = snaps[-1] if snaps else -1
+    newer = [b for b in batches if b > upto]
+    if len(newer) < COMPACT_AFTER_BATCHES:
+        return
+    latest = _latest_with_batch(spark, result_path, keys, schema)
+    latest.write.mode("errorifexists").parquet(f"{_snapshots(result_path)}/upto={newer[-1]}")
 
 
 def streaming_monthly_warm_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +193,7 @@ def streaming_monthly_warm_counts(spark: SparkSession, data_dir: str) -> DataFra
         .agg(F.count(F.lit(1)).alias("n"))
     )
     run_upserts(counts, f"{folder}/table", f"{folder}/checkpoint")
+    compact_upserts(spark, f"{folder}/table", ["year", "month", "station"], counts.schema)
     table = latest_rows(spark, f"{folder}/table", ["year", "month", "station"], counts.schema)
     return table.groupBy("year", "month").agg(
         F.sum("n").alias("n_readings"), F.count(F.lit(1)).alias("n_stations")
@@ -157,6 +210,7 @@ def streaming_yearly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max("value").alias("max_temp"), F.min("value").alias("min_temp"))
     )
     run_upserts(extremes, f"{folder}/table", f"{folder}/checkpoint")
+    compact_upserts(spark, f"{folder}/table", ["year"], extremes.schema)
     return latest_rows(spark, f"{folder}/table", ["year"], extremes.schema)
 
 
@@ -173,6 +227,7 @@ def streaming_station_daily_precipitation(spark: SparkSession, data_dir: str) ->
         )
     )
     run_upserts(daily, f"{folder}/table", f"{folder}/checkpoint")
+    compact_upserts(spark, f"{folder}/table", ["station", "date"], daily.schema)
     table = latest_rows(spark, f"{folder}/table", ["station", "date"], daily.schema)
     return table.select(
         "station", "date", F.col("total").cast("double").alias("daily_precip"), "n_readings"
@@ -201,6 +256,7 @@ def streaming_regional_monthly_precip(spark: SparkSession, data_dir: str) -> Dat
         .agg(F.sum(F.col("value").cast(EXACT_TENTHS)).alias("total"))
     )
     run_upserts(totals, f"{folder}/table", f"{folder}/checkpoint")
+    compact_upserts(spark, f"{folder}/table", ["station", "year", "month"], totals.schema)
     table = latest_rows(spark, f"{folder}/table", ["station", "year", "month"], totals.schema)
     return table.groupBy("year", "month").agg(
         (F.sum("total").cast("double") / F.count(F.lit(1))).alias("avg_precip")

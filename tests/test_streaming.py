@@ -80,3 +80,18 @@ def test_replayed_batches_replace_their_own_output(spark):
     write_landed(parse_reading_lines(lines), landed, mode="overwrite")
     assert read_valid(spark, landed).count() == 1
     assert read_quarantine(spark, landed).count() == 1
+
+
+def test_compaction_snapshots_keep_results(spark, monkeypatch):
+    monkeypatch.setattr(incremental, "COMPACT_AFTER_BATCHES", 2)
+    folder = tempfile.mkdtemp(prefix="compact-")
+    table = os.path.join(folder, "table")
+    schema = "year INT, max_temp DOUBLE"
+    upsert = incremental._upsert_batch(table)
+    upsert(spark.createDataFrame([(2000, 1.0), (2001, 2.0)], schema), 0)
+    upsert(spark.createDataFrame([(2000, 3.0)], schema), 1)
+    incremental.compact_upserts(spark, table, ["year"], spark.createDataFrame([], schema).schema)
+    assert os.path.isdir(os.path.join(folder, "table_snapshots", "upto=1"))
+    upsert(spark.createDataFrame([(2001, 4.0), (2002, 5.0)], schema), 2)
+    latest = incremental.latest_rows(spark, table, ["year"], spark.createDataFrame([], schema).schema)
+    assert sorted(map(tuple, latest.collect())) == [(2000, 3.0), (2001, 4.0), (2002, 5.0)]
