@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationkit.operators.common import exact_sum
+from stationkit.operators.common import broadcast_if_small, exact_sum
 from stationkit.operators.filters import filter_years, in_band, with_values
 from stationkit.operators.temperature import station_max_temp
 
@@ -91,6 +91,25 @@ def station_top_wet_days(precip: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def yearly_wettest_days(
+    precip: DataFrame, years: tuple[int, int] | None = None
+) -> DataFrame:
+    """``year, date, station, daily_precip``: each year's wettest station-days.
+
+    Daily totals are exact; every station-day equal to its year's largest
+    total is kept (ties between stations or days included). The yearly
+    maxima are one row per year, broadcast after a size check and joined
+    back to the daily totals on ``(year, total)``.
+    """
+    daily = _daily_totals_exact(filter_years(precip, years)).select(
+        F.year("date").alias("year"), "date", "station", "daily"
+    )
+    wettest = daily.groupBy("year").agg(F.max("daily").alias("daily"))
+    return daily.join(broadcast_if_small(wettest), ["year", "daily"]).select(
+        "year", "date", "station", F.col("daily").cast("double").alias("daily_precip")
+    )
+
+
 def station_peak_pairs(temps: DataFrame, precip: DataFrame) -> DataFrame:
     """``station, max_daily_precip, max_temp`` for stations in both tables.
 

@@ -271,6 +271,11 @@ def station_top_wet_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return precipitation.station_top_wet_days(_precip(spark, data_dir), TOP_WET_DAYS)
 
 
+def yearly_wettest_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's wettest station-days by daily precipitation total, ties kept."""
+    return precipitation.yearly_wettest_days(_precip(spark, data_dir))
+
+
 def station_peak_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return precipitation.station_peak_pairs(_temps(spark, data_dir), _precip(spark, data_dir))
 

@@ -316,6 +316,16 @@ SELECT station, CAST(rank AS INTEGER) AS rank, date, CAST(total AS DOUBLE) AS da
 FROM ranked WHERE rank <= 3
 """
 
+YEARLY_WETTEST_STATION_DAYS = """
+WITH daily AS (
+    SELECT CAST(year(date) AS INTEGER) AS year, date, station,
+           sum(CAST(value AS DECIMAL(8,1))) AS total
+    FROM precipitation_readings WHERE value IS NOT NULL GROUP BY 1, 2, 3),
+wettest AS (SELECT year, max(total) AS total FROM daily GROUP BY 1)
+SELECT d.year, d.date, d.station, CAST(d.total AS DOUBLE) AS daily_precip
+FROM daily d JOIN wettest w ON d.year = w.year AND d.total = w.total
+"""
+
 TOP_1000_STATION_MONTHLY_MEANS = f"""
 SELECT * FROM ({STATION_MONTHLY_MEAN_1960_2014}) means
 ORDER BY avg_temp DESC, year, month, station LIMIT 1000

@@ -62,6 +62,7 @@ CASES = [
     (jobs.reading_calendar_keys, sql.READING_CALENDAR_KEYS),
     (jobs.sample_temperature_readings, sql.SAMPLE_10_PERCENT_SEED_42),
     (jobs.station_peak_pairs, sql.STATION_PEAK_PAIRS),
+    (jobs.yearly_wettest_days, sql.YEARLY_WETTEST_STATION_DAYS),
     (jobs.regional_monthly_precip_inner_join, sql.REGION_MONTHLY_PRECIP_LINDMARK_INNER_JOIN),
     (jobs.readings_with_coordinates, sql.READINGS_WITH_COORDINATES),
     (jobs.station_max_temperature, sql.STATION_MAX_TEMPERATURE),
