@@ -3,6 +3,7 @@
 from stationkit.operators import (
     approx,
     common,
+    evaluation,
     filters,
     forecast,
     precipitation,
@@ -15,6 +16,7 @@ from stationkit.operators import (
 __all__ = [
     "approx",
     "common",
+    "evaluation",
     "filters",
     "forecast",
     "precipitation",
