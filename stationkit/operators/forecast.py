@@ -155,7 +155,7 @@ def _season_gap(spec: KernelSpec, target_date: Column) -> Column:
 def _expanded_targets(targets: DataFrame, bands: DataFrame) -> DataFrame:
     """Each target once per band it draws history from (band date <= its date)."""
     pairs = targets.select(*TARGET_COLUMNS).join(
-        F.broadcast(bands.select("band_date")), F.col("band_date") <= F.col("target_date")
+        broadcast_if_small(bands.select("band_date")), F.col("band_date") <= F.col("target_date")
     )
     return broadcast_if_small(pairs)
 
@@ -270,7 +270,7 @@ def _predict_product(
     site_cols = ["target_lat", "target_lon", "target_date"]
     sites = targets.select(*site_cols).distinct()
     site_bands = broadcast_if_small(
-        sites.join(F.broadcast(bands.select("band_date")), F.col("band_date") <= F.col("target_date"))
+        sites.join(broadcast_if_small(bands.select("band_date")), F.col("band_date") <= F.col("target_date"))
     )
     ab = _distance_weight(spec) * date_w
     per_hour = (
