@@ -33,6 +33,7 @@ final sums are per-target aggregates.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -40,10 +41,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationkit.functions.calendar import has_clock_hour
-from stationkit.functions.geo import great_circle_km
+from stationkit.functions.geo import EARTH_RADIUS_KM, great_circle_km
 from stationkit.functions.kernels import date_gap, gaussian, hour_gap
 from stationkit.operators.common import broadcast_if_small
 from stationkit.operators.filters import sample_readings
+from stationkit.session import shared_dir
 
 TARGET_COLUMNS = ["target_id", "target_lat", "target_lon", "target_date", "target_hour"]
 
@@ -160,6 +162,31 @@ def _expanded_targets(targets: DataFrame, bands: DataFrame) -> DataFrame:
     return broadcast_if_small(pairs)
 
 
+# exp(-x^2) is exactly 0.0 in double precision once x exceeds about 27.297,
+# so a station farther than this many distance bandwidths from a target
+# contributes exactly nothing.
+ZERO_WEIGHT_BANDWIDTHS = 27.3
+KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180.0
+
+
+def _near_pairs(rows: DataFrame, targets: DataFrame, spec: KernelSpec) -> DataFrame:
+    """Pairs of station rows and targets that can carry a non-zero distance weight.
+
+    An equi-join on ``band_date`` and on latitude bands as wide as the
+    distance beyond which the weight underflows to exactly 0: a latitude
+    difference is a lower bound on the great-circle distance, so stations
+    two or more bands away are exactly weightless and are never paired.
+    With ``swap_axes`` the distance reads longitudes as latitudes, and the
+    bands follow.
+    """
+    band_deg = ZERO_WEIGHT_BANDWIDTHS * spec.h_distance / KM_PER_DEGREE
+    station_axis, target_axis = ("longitude", "target_lon") if spec.swap_axes else ("latitude", "target_lat")
+    banded_rows = rows.withColumn("lat_band", F.floor(F.col(station_axis) / F.lit(band_deg)))
+    centre = F.floor(F.col(target_axis) / F.lit(band_deg))
+    near = targets.select("*", F.explode(F.sequence(centre - 1, centre + 1)).alias("lat_band"))
+    return banded_rows.join(near, ["band_date", "lat_band"])
+
+
 def _distance_weight(spec: KernelSpec) -> Column:
     km = great_circle_km(
         "latitude", "longitude", "target_lat", "target_lon", swap_axes=spec.swap_axes
@@ -204,6 +231,7 @@ def predict(
     """
     if spec.combine not in ("sum", "product"):
         raise ValueError("combine must be 'sum' or 'product'")
+    shared_dir(temps.sparkSession)  # checkpoint() below needs the shared folder
     if sample_fraction is not None:
         temps = sample_readings(temps, sample_fraction, seed)
     history = kernel_history(temps, coords)
@@ -215,20 +243,21 @@ def predict(
     date_w = gaussian(_season_gap(spec, F.col("target_date")), spec.h_date)
 
     if spec.combine == "sum":
-        # One pass over the marginal totals: each row is weighted by the
-        # dimension of its grouping set (station, season or hour).
-        parts = _sum_kernel_parts(banded, spec)
+        # The marginal totals are small (stations + 391 rows per band);
+        # materialised once, they feed the distance part and the season and
+        # hour parts without scanning the readings again.
+        parts = _sum_kernel_parts(banded, spec).checkpoint()
         season_names = _season_key(spec)[1]
-        w = (
-            F.when(F.col("station").isNotNull(), _distance_weight(spec))
-            .when(F.col(season_names[0]).isNotNull(), date_w)
-            .otherwise(hour_w)
-        )
-        terms = (
-            parts.join(stations, "station", "left")
+        by_station = _near_pairs(
+            parts.where(F.col("station").isNotNull()).join(stations, "station"), expanded, spec
+        ).select("target_id", _distance_weight(spec).alias("w"), "sum_v", "n")
+        w = F.when(F.col(season_names[0]).isNotNull(), date_w).otherwise(hour_w)
+        others = (
+            parts.where(F.col("station").isNull())
             .join(expanded, "band_date")
             .select("target_id", w.alias("w"), "sum_v", "n")
         )
+        terms = by_station.unionByName(others)
     else:
         return _predict_product(banded, stations, targets, bands, spec, date_w, hour_w)
 
@@ -274,8 +303,7 @@ def _predict_product(
     )
     ab = _distance_weight(spec) * date_w
     per_hour = (
-        cells.join(stations, "station")
-        .join(site_bands, "band_date")
+        _near_pairs(cells.join(stations, "station"), site_bands, spec)
         .select(*site_cols, "hour", (ab * F.col("sum_v")).alias("u_v"), (ab * F.col("n")).alias("u_n"))
         .groupBy(*site_cols, "hour")
         .agg(F.sum("u_v").alias("u_v"), F.sum("u_n").alias("u_n"))

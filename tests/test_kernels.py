@@ -122,3 +122,50 @@ def test_targets_on_several_dates_see_only_their_own_history(spark):
     for i, d in enumerate(dates):
         alone = predict_hours(temps, coords, 59.0, 16.0, d, [12]).first().prediction
         assert together[i] == pytest.approx(alone, rel=1e-12)
+
+
+def test_far_stations_are_pruned_without_changing_the_forecast(spark):
+    import math
+
+    from stationkit import schemas
+    from stationkit.functions.kernels import MONTH_START_OFFSETS
+
+    # Made-up network: two nearby stations and one about 1,800 km north,
+    # beyond the distance at which a 50 km weight underflows to zero.
+    places = {1: (59.0, 16.0), 2: (59.3, 16.4), 3: (75.0, 16.0)}
+    rows = [
+        (1, D(2000, 6, 30), "12:00:00", 14.0, "G"),
+        (2, D(2000, 6, 28), "09:00:00", 11.5, "G"),
+        (3, D(2000, 6, 30), "12:00:00", -2.0, "G"),
+        (3, D(1999, 7, 1), "13:00:00", 1.0, "G"),
+    ]
+    temps = spark.createDataFrame(rows, schemas.READINGS)
+    coords = spark.createDataFrame(
+        [(s, la, lo) for s, (la, lo) in places.items()], "station BIGINT, latitude DOUBLE, longitude DOUBLE"
+    )
+    for spec in (KernelSpec(), KernelSpec(combine="product", h_date=3.0)):
+        got = predict_hours(temps, coords, 59.1, 16.1, D(2000, 7, 1), [12], spec).first().prediction
+
+        def km(a, b):
+            p1, p2 = math.radians(a[0]), math.radians(b[0])
+            h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(
+                (math.radians(b[1]) - math.radians(a[1])) / 2
+            ) ** 2
+            return 2 * 6367.0 * math.asin(math.sqrt(h))
+
+        def day(d):
+            return MONTH_START_OFFSETS[d.month - 1] + d.day
+
+        num = den = 0.0
+        for st, d, t, v, _ in rows:
+            gd = abs(day(d) - day(D(2000, 7, 1)))
+            gd = 366 - gd if gd > 183 else gd
+            gh = abs(int(t[:2]) - 12)
+            gh = min(gh, 24 - gh)
+            a = math.exp(-((km(places[st], (59.1, 16.1)) / spec.h_distance) ** 2))
+            b = math.exp(-((gd / spec.h_date) ** 2))
+            c = math.exp(-((gh / spec.h_time) ** 2))
+            w = a + b + c if spec.combine == "sum" else a * b * c
+            num += w * v
+            den += w
+        assert got == pytest.approx(num / den, rel=1e-12)

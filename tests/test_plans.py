@@ -50,6 +50,10 @@ def test_no_python_evaluation_in_jobs(spark, small_dir, job):
         assert node not in p
 
 
-def test_forecast_reads_the_history_once(spark, small_dir):
+def test_forecast_reads_the_history_at_most_once(spark, small_dir):
+    # The marginal totals are materialised from one scan; the final plan
+    # reads them, not the readings.
     p = plan(jobs.kernel_forecast_targets_sum(spark, small_dir))
-    assert p.count("temperature_readings.parquet") == 1
+    assert p.count("temperature_readings.parquet") <= 1
+    p = plan(jobs.kernel_forecast_targets_product(spark, small_dir))
+    assert p.count("temperature_readings.parquet") <= 1
