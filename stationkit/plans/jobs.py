@@ -213,38 +213,47 @@ def named_view_yearly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_yearly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest and lowest temperature per station and year, with the count of valid readings."""
     return temperature.station_yearly_extremes(_temps(spark, data_dir))
 
 
 def station_daily_temperature_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily lowest, highest and plain mean temperature per station."""
     return temperature.station_daily_range(_temps(spark, data_dir))
 
 
 def monthly_warm_reading_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's temperature readings at or above 10 degrees."""
     return temperature.monthly_warm_share(_temps(spark, data_dir), WARM_THRESHOLD)
 
 
 def station_month_temperature_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station-month against the station's normal for that calendar month."""
     return temperature.station_month_anomaly(_temps(spark, data_dir))
 
 
 def station_reading_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings, valid readings, distinct days and date span per station and year."""
     return temperature.station_reading_coverage(_temps(spark, data_dir))
 
 
 def reading_calendar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every temperature reading with year, month, day and hour derived."""
     return temperature.reading_calendar_keys(_temps(spark, data_dir))
 
 
 def station_max_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time highest temperature per station."""
     return temperature.station_max_temp(_temps(spark, data_dir))
 
 
 def top_station_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1000 warmest station-months of 1960-2014 by plain mean temperature."""
     return temperature.top_station_monthly_means(_temps(spark, data_dir), TOP_MONTHS, MEAN_YEARS)
 
 
 def sample_temperature_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable 10% sample of temperature readings (seed 42), kept by reading key."""
     return sample_readings(_temps(spark, data_dir), SAMPLE_FRACTION, SAMPLE_SEED)
 
 
@@ -252,22 +261,27 @@ def sample_temperature_readings(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def station_daily_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact precipitation total per station and day, with the number of readings summed."""
     return precipitation.station_daily_precip(_precip(spark, data_dir))
 
 
 def station_max_daily_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest daily precipitation total per station and the earliest date it fell."""
     return precipitation.station_max_daily_precip(_precip(spark, data_dir))
 
 
 def station_total_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact all-time precipitation total per station."""
     return precipitation.station_total_precip(_precip(spark, data_dir))
 
 
 def station_monthly_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact precipitation total per station and month, 1993-2016."""
     return precipitation.station_monthly_precip(_precip(spark, data_dir), PRECIP_YEARS)
 
 
 def station_top_wet_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's three wettest days by daily total."""
     return precipitation.station_top_wet_days(_precip(spark, data_dir), TOP_WET_DAYS)
 
 
@@ -277,10 +291,12 @@ def yearly_wettest_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_peak_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's all-time highest temperature beside its wettest daily total."""
     return precipitation.station_peak_pairs(_temps(spark, data_dir), _precip(spark, data_dir))
 
 
 def screening_band_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stations pass the peak screening for each pair of bands."""
     return precipitation.screening_band_sweep(
         _temps(spark, data_dir), _precip(spark, data_dir), SWEEP_TEMP_BANDS, SWEEP_PRECIP_BANDS
     )
@@ -290,28 +306,33 @@ def screening_band_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_station_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct stations listed under each region, with how often each is listed."""
     return regions.region_station_list(_region_stations(spark, data_dir))
 
 
 def region_monthly_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean monthly temperature over one region's stations, each station weighted equally."""
     return regions.region_monthly_mean_temperature(
         _temps(spark, data_dir), _region_stations(spark, data_dir), REGION
     )
 
 
 def regional_precip_all_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean monthly precipitation over each region's stations, every region at once."""
     return regions.regional_precip_all_regions(
         _precip(spark, data_dir), _region_stations(spark, data_dir), PRECIP_YEARS
     )
 
 
 def region_yearly_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean yearly precipitation total over one region's stations."""
     return regions.region_yearly_precip(
         _precip(spark, data_dir), _region_stations(spark, data_dir), REGION, PRECIP_YEARS
     )
 
 
 def regional_monthly_precip_inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regional monthly precipitation through an inner join: a station listed twice weighs twice."""
     return regions.regional_monthly_precip_inner_join(
         _precip(spark, data_dir), _region_stations(spark, data_dir), REGION, PRECIP_YEARS
     )
@@ -321,6 +342,7 @@ def regional_monthly_precip_inner_join(spark: SparkSession, data_dir: str) -> Da
 
 
 def parse_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station ids, names and coordinates from the raw station file (earliest usable line wins)."""
     return parse_station_list(_station_lines(spark, data_dir))
 
 
@@ -337,24 +359,29 @@ def parse_station_list_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station ids on two or more usable lines of the station file."""
     return station_list_conflicts(_station_lines(spark, data_dir))
 
 
 def readings_unknown_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of stations missing from the station list, per table and station."""
     return quality.readings_unknown_station(
         _temps(spark, data_dir), _precip(spark, data_dir), parse_stations(spark, data_dir)
     )
 
 
 def repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings stored more than once, with their number of copies."""
     return quality.repeated_readings(_temps(spark, data_dir), _precip(spark, data_dir))
 
 
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station, date and time keys that carry two or more different values."""
     return quality.conflicting_readings(_temps(spark, data_dir), _precip(spark, data_dir))
 
 
 def region_list_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region list entries that are repeated, unknown or shared between regions."""
     return quality.region_list_problems(
         _region_stations(spark, data_dir), parse_stations(spark, data_dir)
     )
@@ -373,10 +400,12 @@ def load_reading_files(spark: SparkSession, data_dir: str, kind: str) -> DataFra
 
 
 def load_temperature_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed readings from delivered temperature files; bad lines are quarantined."""
     return load_reading_files(spark, data_dir, "temperature")
 
 
 def load_precipitation_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed readings from delivered precipitation files; bad lines are quarantined."""
     return load_reading_files(spark, data_dir, "precipitation")
 
 
@@ -384,48 +413,59 @@ def load_precipitation_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Great-circle distance from every station to the forecast point."""
     return weights.station_distances(_coords(spark, data_dir), *POINT)
 
 
 def station_distance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian distance weight of every station for the forecast point (h = 50 km)."""
     return weights.distance_weights(_coords(spark, data_dir), *POINT, SUM_KERNEL.h_distance)
 
 
 def hour_weights_circular(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clock-distance weight of every temperature reading for hour 12."""
     return weights.hour_weights(_temps(spark, data_dir), WEIGHT_HOUR, SUM_KERNEL.h_time, "circular")
 
 
 def hour_weights_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-sided hour weight of every temperature reading, counting forward from hour 12."""
     return weights.hour_weights(_temps(spark, data_dir), WEIGHT_HOUR, SUM_KERNEL.h_time, "forward")
 
 
 def date_weights_circular(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal day-gap weight of every temperature reading for 4 June, year ignored."""
     return weights.date_weights(_temps(spark, data_dir), CIRCULAR_DATE, SUM_KERNEL.h_date, "circular")
 
 
 def date_weights_month31(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal weight on 31 * month + day, no wrap at New Year, for 4 July."""
     return weights.date_weights(_temps(spark, data_dir), DRAFT_DATE, SUM_KERNEL.h_date, "month31")
 
 
 def date_weights_leap_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal weight with both dates placed in the year 2000, for 4 July."""
     return weights.date_weights(_temps(spark, data_dir), DRAFT_DATE, SUM_KERNEL.h_date, "leap_year")
 
 
 def date_weights_elapsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency weight by real elapsed days to 4 July 1990."""
     return weights.date_weights(_temps(spark, data_dir), ELAPSED_DATE, SUM_KERNEL.h_date, "elapsed")
 
 
 def readings_with_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature readings of known stations with their coordinates attached."""
     return weights.readings_with_coordinates(_temps(spark, data_dir), _coords(spark, data_dir))
 
 
 def stations_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations within 100 km of the forecast point, with their reading counts."""
     return weights.stations_within_radius(
         _coords(spark, data_dir), _temps(spark, data_dir), *POINT, RADIUS_KM
     )
 
 
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five stations nearest to each prediction target."""
     targets = read_table(spark, data_dir, "prediction_targets")
     return weights.nearest_stations(_coords(spark, data_dir), targets, NEAREST_K)
 
@@ -462,12 +502,14 @@ def _forecast_report(
 
 
 def kernel_forecast_sum_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum-kernel forecast through one day at one place, written as a text report."""
     return _forecast_report(
         spark, data_dir, "kernel_forecast_sum", POINT, SUM_REPORT_DATE, SUM_REPORT_HOURS, SUM_KERNEL
     )
 
 
 def kernel_forecast_product_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product-kernel forecast through one day in Stockholm, written as a text report."""
     return _forecast_report(
         spark,
         data_dir,
@@ -480,6 +522,7 @@ def kernel_forecast_product_report(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def kernel_forecast_month31_sampled_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum-kernel forecast on a 10% sample with the month-times-31 seasonal gap."""
     return _forecast_report(
         spark,
         data_dir,
@@ -493,6 +536,7 @@ def kernel_forecast_month31_sampled_report(spark: SparkSession, data_dir: str) -
 
 
 def kernel_forecast_forward_sampled_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum-kernel forecast on a 10% sample with leap-year day gaps and forward hour gaps."""
     return _forecast_report(
         spark,
         data_dir,
@@ -506,20 +550,24 @@ def kernel_forecast_forward_sampled_report(spark: SparkSession, data_dir: str) -
 
 
 def kernel_forecast_targets_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum-kernel prediction for every row of the targets table, in one pass."""
     targets = read_table(spark, data_dir, "prediction_targets")
     return predict(_temps(spark, data_dir), _coords(spark, data_dir), targets, SUM_KERNEL)
 
 
 def kernel_forecast_targets_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product-kernel prediction for every row of the targets table."""
     targets = read_table(spark, data_dir, "prediction_targets")
     return predict(_temps(spark, data_dir), _coords(spark, data_dir), targets, PRODUCT_KERNEL)
 
 
 def kernel_forecast_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum-kernel map of predicted temperature over a latitude-longitude grid."""
     return forecast_grid(_temps(spark, data_dir), _coords(spark, data_dir), GRID_DATE, GRID_HOUR)
 
 
 def kernel_weight_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and mean kernel weight per distance, hour and day gap from one target."""
     return kernel_weight_profile(
         _temps(spark, data_dir), _coords(spark, data_dir), *POINT, PROFILE_DATE, PROFILE_HOUR
     )
@@ -542,17 +590,21 @@ def kernel_forecast_station_holdout(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_monthly_warm_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct warm stations per month (HyperLogLog sketch)."""
     return approx.approx_monthly_warm_stations(_temps(spark, data_dir), WARM_THRESHOLD, WARM_YEARS)
 
 
 def approx_station_monthly_median_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median temperature per station and month."""
     return approx.approx_station_monthly_median(_temps(spark, data_dir))
 
 
 def approx_daily_precip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of each station's daily totals."""
     return approx.approx_daily_precip_quantiles(_precip(spark, data_dir))
 
 
 def approx_yearly_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 1st and 99th percentile temperature of each year."""
     return approx.approx_yearly_percentiles(_temps(spark, data_dir))
 
