@@ -136,6 +136,14 @@ WHERE value IS NOT NULL AND date BETWEEN DATE '1960-01-01' AND DATE '2014-12-31'
 GROUP BY 1, 2, 3
 """
 
+STATION_MONTHLY_MEAN_ALL_YEARS = """
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, station,
+       CAST(sum(CAST(value AS DECIMAL(8,1))) AS DOUBLE) / count(value) AS avg_temp
+FROM temperature_readings
+WHERE value IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
 STATION_PEAK_PAIRS = """
 WITH daily AS (
     SELECT station, date, sum(CAST(value AS DECIMAL(8,1))) AS total

@@ -234,6 +234,32 @@ def streaming_station_daily_precipitation(spark: SparkSession, data_dir: str) ->
     )
 
 
+def streaming_station_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``year, month, station, avg_temp`` kept current from a stream of readings.
+
+    State holds an exact decimal sum and a count per station-month, so the
+    mean is the plain mean of every stored reading, as in the batch report,
+    here over all years. Late rows update their own month.
+    """
+    folder = _job_folder(spark, "station_monthly_mean", data_dir)
+    readings = read_table_stream(spark, data_dir, "temperature_readings", schemas.READINGS)
+    sums = (
+        readings.where(F.col("value").isNotNull())
+        .groupBy(F.year("date").alias("year"), F.month("date").alias("month"), "station")
+        .agg(
+            F.sum(F.col("value").cast(EXACT_TENTHS)).alias("total"),
+            F.count(F.lit(1)).alias("n"),
+        )
+    )
+    keys = ["year", "month", "station"]
+    run_upserts(sums, f"{folder}/table", f"{folder}/checkpoint")
+    compact_upserts(spark, f"{folder}/table", keys, sums.schema)
+    table = latest_rows(spark, f"{folder}/table", keys, sums.schema)
+    return table.select(
+        *keys, (F.col("total").cast("double") / F.col("n")).alias("avg_temp")
+    )
+
+
 def streaming_regional_monthly_precip(spark: SparkSession, data_dir: str) -> DataFrame:
     """``year, month, avg_precip`` for one region, maintained from a stream.
 

@@ -76,6 +76,7 @@ CASES = [
     (incremental.streaming_station_daily_precipitation, sql.STATION_DAILY_PRECIPITATION),
     (incremental.streaming_reading_file_ingest, sql.VALID_READING_FILE_LINES),
     (incremental.streaming_regional_monthly_precip, sql.REGION_MONTHLY_PRECIP_LINDMARK),
+    (incremental.streaming_station_monthly_mean, sql.STATION_MONTHLY_MEAN_ALL_YEARS),
 ]
 
 
