@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationkit.operators.common import broadcast_if_small
+from stationkit.session import shared_dir
 
 READING_COLUMNS = ["station", "date", "time", "value", "quality"]
 
@@ -51,18 +52,35 @@ def repeated_readings(temps: DataFrame, precip: DataFrame) -> DataFrame:
 
 
 def conflicting_readings(temps: DataFrame, precip: DataFrame) -> DataFrame:
-    """``(source, station, date, time)`` keys holding two or more distinct values."""
-    return (
-        _tagged(temps, precip)
-        .where(F.col("time").isNotNull() & F.col("value").isNotNull())
-        .groupBy("source", "station", "date", "time")
+    """``(source, station, date, time)`` keys holding two or more distinct values.
+
+    A key holds two distinct values exactly when its smallest and largest
+    value differ, so one aggregate (count, min, max) finds the conflicting
+    keys with a single shuffle of per-key partials. Only the rows of those
+    keys are then read again for the exact number of distinct values; the
+    conflicting keys, usually few, are materialised once and joined back
+    (broadcast after a size check).
+    """
+    shared_dir(temps.sparkSession)  # checkpoint() below needs the shared folder
+    keys = ["source", "station", "date", "time"]
+    rows = _tagged(temps, precip).where(F.col("time").isNotNull() & F.col("value").isNotNull())
+    summary = (
+        rows.groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("value").alias("n_values"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
-        .where(F.col("n_values") >= 2)
+        .where(F.col("min_value") < F.col("max_value"))
+        .checkpoint()
+    )
+    distinct_values = (
+        rows.join(broadcast_if_small(summary.select(*keys)), keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.count_distinct("value").alias("n_values"))
+    )
+    return summary.join(distinct_values, keys).select(
+        *keys, "n_rows", "n_values", "min_value", "max_value"
     )
 
 
