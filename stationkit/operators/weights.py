@@ -19,7 +19,6 @@ from stationkit.functions.calendar import clock_hour
 from stationkit.functions.geo import EARTH_RADIUS_KM, great_circle_km
 from stationkit.functions.kernels import date_gap, gaussian, hour_gap
 from stationkit.operators.common import broadcast_if_small
-from stationkit.session import shared_dir
 
 
 def station_distances(
@@ -113,39 +112,26 @@ def stations_within_radius(
 KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180.0
 
 
-def _guaranteed_km(target_lat: F.Column, ring: int, cell_deg: float) -> F.Column:
-    """A distance within which every station lies in the searched cells.
-
-    The searched cells reach at least ``d = ring * cell_deg`` degrees past
-    the target in latitude and in longitude. A station outside them is
-    either ``d`` degrees of latitude away (at least ``d`` degrees of arc), or
-    ``d`` degrees of longitude away, which from a target at latitude ``phi``
-    is at least ``asin(sin d cos phi)`` of arc (its distance to the nearest
-    such meridian).
-    """
-    span = ring * cell_deg
-    lat_km = F.lit(span * KM_PER_DEGREE)
-    lon_rad = math.radians(min(span, 90.0))
-    lon_km = F.lit(EARTH_RADIUS_KM) * F.asin(
-        F.lit(math.sin(lon_rad)) * F.cos(F.radians(target_lat))
-    )
-    return F.least(lat_km, lon_km)
-
-
 def nearest_stations(
     stations: DataFrame, targets: DataFrame, k: int = 5, cell_deg: float = 1.0
 ) -> DataFrame:
     """``target_id, rank, station, km``: the ``k`` nearest stations per target.
 
-    Ties go to the smaller station id. Stations are bucketed into
-    ``cell_deg`` latitude-longitude cells and each target is equi-joined to
-    the cells around it, so no target is paired with the whole station
-    list. The ring of searched cells doubles for a target until its k-th
-    distance lies inside the radius the ring is known to cover, or the ring
-    spans the globe, which makes the answer exact.
+    Ties go to the smaller station id. Exact, in two passes, without pairing
+    any target with the whole station list:
+
+    1. Stations are bucketed into ``cell_deg`` latitude-longitude cells; each
+       target meets the stations of its 3 x 3 cells. The k-th nearest of
+       those is an upper bound ``r`` on the true k-th distance (no bound when
+       fewer than k are found).
+    2. Every station within ``r`` differs from the target by at most ``r``
+       in latitude, so the target meets the stations of the latitude bands
+       covering ``[lat - r, lat + r]`` (one spare band each side against
+       rounding), keeps those within ``r`` and ranks them.
     """
-    shared_dir(stations.sparkSession)  # checkpoint() below needs the shared folder
     ncols = int(math.ceil(360.0 / cell_deg))
+    lowest = int(math.floor(-90.0 / cell_deg)) - 1
+    highest = int(math.floor(90.0 / cell_deg)) + 1
     cell = F.lit(cell_deg)
     st = stations.select(
         "station",
@@ -154,60 +140,57 @@ def nearest_stations(
         F.floor(F.col("latitude") / cell).cast("int").alias("cy"),
         F.pmod(F.floor(F.col("longitude") / cell).cast("int"), F.lit(ncols)).alias("cx"),
     )
-    pending = targets.select(
+    tg = targets.select(
         "target_id",
         "target_lat",
         "target_lon",
         F.floor(F.col("target_lat") / cell).cast("int").alias("ty"),
         F.floor(F.col("target_lon") / cell).cast("int").alias("tx"),
     )
-    found: DataFrame | None = None
-    ring = 1
-    while True:
-        whole_globe = ring * cell_deg >= 180.0
-        dys = F.sequence(F.lit(-ring), F.lit(ring))
-        if 2 * ring + 1 >= ncols:
-            dxs = F.sequence(F.lit(0), F.lit(ncols - 1))
-        else:
-            dxs = F.sequence(F.lit(-ring), F.lit(ring))
-        around = (
-            pending.select("*", F.explode(dys).alias("dy"))
-            .select("*", F.explode(dxs).alias("dx"))
-            .select(
-                "target_id",
-                "target_lat",
-                "target_lon",
-                (F.col("ty") + F.col("dy")).alias("cy"),
-                F.pmod(F.col("tx") + F.col("dx"), F.lit(ncols)).alias("cx"),
-            )
-        )
-        cand = around.join(st, ["cy", "cx"])
-        km = great_circle_km("latitude", "longitude", "target_lat", "target_lon")
-        w = Window.partitionBy("target_id").orderBy(F.col("km"), F.col("station"))
-        ranked = (
-            cand.select("target_id", "target_lat", "station", km.alias("km"))
-            .withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= k)
-        )
-        if whole_globe:
-            done = ranked.select("target_id", "rank", "station", "km")
-            found = done if found is None else found.unionByName(done)
-            break
-        status = ranked.groupBy("target_id", "target_lat").agg(
-            F.count(F.lit(1)).alias("n"), F.max("km").alias("kth_km")
-        )
-        covered = _guaranteed_km(F.col("target_lat"), ring, cell_deg)
-        settled = status.where((F.col("n") >= k) & (F.col("kth_km") <= covered))
-        # Each round is materialised in the checkpoint folder, which cuts the
-        # lineage so later rounds do not recompute earlier ones.
-        done = (
-            ranked.join(settled.select("target_id"), "target_id", "left_semi")
-            .select("target_id", "rank", "station", "km")
-            .checkpoint()
+    km = great_circle_km("latitude", "longitude", "target_lat", "target_lon")
+    by_distance = Window.partitionBy("target_id").orderBy(F.col("km"), F.col("station"))
+
+    # Pass 1: an upper bound on each target's k-th distance from nearby cells.
+    steps = F.sequence(F.lit(-1), F.lit(1))
+    around = (
+        tg.select("*", F.explode(steps).alias("dy"))
+        .select("*", F.explode(steps).alias("dx"))
+        .select(
+            "target_id",
+            "target_lat",
+            "target_lon",
+            (F.col("ty") + F.col("dy")).alias("cy"),
+            F.pmod(F.col("tx") + F.col("dx"), F.lit(ncols)).alias("cx"),
         )
-        found = done if found is None else found.unionByName(done)
-        pending = pending.join(settled.select("target_id"), "target_id", "left_anti").checkpoint()
-        if pending.isEmpty():
-            break
-        ring *= 2
-    return found
+    )
+    bound = (
+        around.join(st, ["cy", "cx"])
+        .select("target_id", "station", km.alias("km"))
+        .withColumn("rank", F.row_number().over(by_distance))
+        .where(F.col("rank") <= k)
+        .groupBy("target_id")
+        .agg(F.count(F.lit(1)).alias("found"), F.max("km").alias("reach"))
+        .select("target_id", F.when(F.col("found") >= k, F.col("reach")).alias("reach"))
+    )
+
+    # Pass 2: every station within the bound, through latitude bands.
+    span = F.col("reach") / F.lit(KM_PER_DEGREE)
+    low = F.coalesce(F.floor((F.col("target_lat") - span) / cell).cast("int") - 1, F.lit(lowest))
+    high = F.coalesce(F.floor((F.col("target_lat") + span) / cell).cast("int") + 1, F.lit(highest))
+    bands = tg.join(bound, "target_id", "left").select(
+        "target_id",
+        "target_lat",
+        "target_lon",
+        "reach",
+        F.explode(
+            F.sequence(F.greatest(low, F.lit(lowest)), F.least(high, F.lit(highest)))
+        ).alias("cy"),
+    )
+    return (
+        bands.join(st.drop("cx"), "cy")
+        .select("target_id", "station", "reach", km.alias("km"))
+        .where(F.col("reach").isNull() | (F.col("km") <= F.col("reach")))
+        .withColumn("rank", F.row_number().over(by_distance))
+        .where(F.col("rank") <= k)
+        .select("target_id", "rank", "station", "km")
+    )
