@@ -37,7 +37,9 @@ from stationkit.sources.ingest import LANDED, write_landed
 from stationkit.sources.reading_files import parse_reading_lines
 from stationkit.sources.tables import read_table, table_path
 
-STREAM_FILES_PER_BATCH = 1
+# Files taken per micro-batch: large enough that a big delivery runs as few
+# batches (each commits state once), small enough to bound a batch's size.
+STREAM_FILES_PER_BATCH = 256
 
 # A snapshot of the latest rows is written once this many batches have been
 # added since the previous one.
@@ -55,7 +57,7 @@ WARM_THRESHOLD = 10.0
 def read_table_stream(
     spark: SparkSession, data_dir: str, table: str, schema: T.StructType
 ) -> DataFrame:
-    """A table's Parquet files as a stream, one file per micro-batch.
+    """A table's Parquet files as a stream, in micro-batches of files.
 
     A table stored as a folder streams its files as they land in it; a table
     stored as a single ``<table>.parquet`` file is picked out of the data

@@ -22,7 +22,9 @@ def _split(df, n):
     return df.randomSplit(weights, seed=7)
 
 
-def test_stream_resumes_without_loss_or_double_counting(spark, small_dir):
+def test_stream_resumes_without_loss_or_double_counting(spark, small_dir, monkeypatch):
+    # One file per micro-batch, so each run spans several batches.
+    monkeypatch.setattr(incremental, "STREAM_FILES_PER_BATCH", 1)
     temps = read_table(spark, small_dir, "temperature_readings")
     precip = read_table(spark, small_dir, "precipitation_readings")
     folder = tempfile.mkdtemp(prefix="stream-input-")
