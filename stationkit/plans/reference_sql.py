@@ -605,6 +605,21 @@ KERNEL_FORECAST_TARGETS_PRODUCT = (
     + ") f"
 )
 
+_GRID_TARGETS = (
+    "SELECT i * 27 + j AS target_id, CAST(55.5 + 0.5 * i AS DOUBLE) AS target_lat, "
+    "CAST(11.0 + 0.5 * j AS DOUBLE) AS target_lon, "
+    "DATE '2010-06-04' AS target_date, 12 AS target_hour "
+    "FROM range(28) a(i) CROSS JOIN range(27) b(j)"
+)
+
+KERNEL_FORECAST_GRID_2010_06_04_12H = (
+    "SELECT round(t.target_lat, 6) AS lat, round(t.target_lon, 6) AS lon, f.prediction FROM ("
+    + _kernel_forecast(_GRID_TARGETS, "sum", 7.0, _season_gap, _hour_gap_circular)
+    + ") f JOIN ("
+    + _GRID_TARGETS
+    + ") t ON f.target_id = t.target_id"
+)
+
 KERNEL_WEIGHT_PROFILE_1990_07_04_22H = f"""
 WITH {STATIONS_CTE},
 history AS (

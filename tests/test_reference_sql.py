@@ -58,6 +58,7 @@ CASES = [
     (jobs.kernel_forecast_forward_sampled_report, sql.KERNEL_FORECAST_FORWARD_SAMPLED_2013_07_04),
     (jobs.kernel_forecast_targets_sum, sql.KERNEL_FORECAST_TARGETS_SUM),
     (jobs.kernel_forecast_targets_product, sql.KERNEL_FORECAST_TARGETS_PRODUCT),
+    (jobs.kernel_forecast_grid, sql.KERNEL_FORECAST_GRID_2010_06_04_12H),
     (jobs.kernel_weight_profile_job, sql.KERNEL_WEIGHT_PROFILE_1990_07_04_22H),
     (jobs.reading_calendar_keys, sql.READING_CALENDAR_KEYS),
     (jobs.sample_temperature_readings, sql.SAMPLE_10_PERCENT_SEED_42),
