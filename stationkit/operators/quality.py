@@ -41,10 +41,28 @@ def repeated_readings(temps: DataFrame, precip: DataFrame) -> DataFrame:
     """Stored rows that occur at least twice, with ``copies``.
 
     Grouping treats nulls as equal, so two rows with the same null time are
-    copies.
+    copies. Two passes keep the wide shuffle small: first a 64-bit hash of
+    each row is counted (a fixed-width key), and only rows whose hash occurs
+    at least twice are then grouped on their actual columns. Hash collisions
+    can only add candidates, never hide a repeat; ``-0.0`` is hashed as
+    ``0.0`` because grouping treats them as equal.
     """
+    shared_dir(temps.sparkSession)  # checkpoint() below needs the shared folder
+    rows = _tagged(temps, precip)
+    row_hash = F.xxhash64(
+        "source", "station", "date", "time", F.col("value") + F.lit(0.0), "quality"
+    )
+    candidates = (
+        rows.select(row_hash.alias("row_hash"))
+        .groupBy("row_hash")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= 2)
+        .select("row_hash")
+        .checkpoint()
+    )
     return (
-        _tagged(temps, precip)
+        rows.withColumn("row_hash", row_hash)
+        .join(broadcast_if_small(candidates), "row_hash", "left_semi")
         .groupBy("source", *READING_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
