@@ -73,32 +73,35 @@ def conflicting_readings(temps: DataFrame, precip: DataFrame) -> DataFrame:
     """``(source, station, date, time)`` keys holding two or more distinct values.
 
     A key holds two distinct values exactly when its smallest and largest
-    value differ, so one aggregate (count, min, max) finds the conflicting
-    keys with a single shuffle of per-key partials. Only the rows of those
-    keys are then read again for the exact number of distinct values; the
-    conflicting keys, usually few, are materialised once and joined back
-    (broadcast after a size check).
+    value differ. A first pass takes the minimum and maximum per 64-bit hash
+    of the key (a fixed-width key, one shuffle of small partials): keys
+    sharing a hash only widen that range, so no conflicting key is missed.
+    The rows of the candidate hashes, usually few, are then aggregated on
+    their real key for the exact counts.
     """
     shared_dir(temps.sparkSession)  # checkpoint() below needs the shared folder
     keys = ["source", "station", "date", "time"]
     rows = _tagged(temps, precip).where(F.col("time").isNotNull() & F.col("value").isNotNull())
-    summary = (
-        rows.groupBy(*keys)
+    key_hash = F.xxhash64(*keys)
+    candidates = (
+        rows.select(key_hash.alias("key_hash"), "value")
+        .groupBy("key_hash")
+        .agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+        .where(F.col("lo") < F.col("hi"))
+        .select("key_hash")
+        .checkpoint()
+    )
+    return (
+        rows.withColumn("key_hash", key_hash)
+        .join(broadcast_if_small(candidates), "key_hash", "left_semi")
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
+            F.count_distinct("value").alias("n_values"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
-        .where(F.col("min_value") < F.col("max_value"))
-        .checkpoint()
-    )
-    distinct_values = (
-        rows.join(broadcast_if_small(summary.select(*keys)), keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct("value").alias("n_values"))
-    )
-    return summary.join(distinct_values, keys).select(
-        *keys, "n_rows", "n_values", "min_value", "max_value"
+        .where(F.col("n_values") >= 2)
     )
 
 
