@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from stationkit.llm import (
     byte_bpe,
     html_text,
+    line_dedup,
     mixing,
+    near_duplicates,
     quality,
     surrogates,
     token_counts,
@@ -87,3 +89,14 @@ def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataF
     key = spark.conf.get("spark.stationkit.surrogateKey", "stationkit")
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return surrogates.with_surrogates(docs, key, "n_replaced")
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to, by three-word shingles."""
+    return near_duplicates.near_duplicate_groups(read(spark, data_dir, "documents"), 3, 90)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, and how many it lost."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(docs, "n_removed")
