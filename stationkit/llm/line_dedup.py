@@ -22,11 +22,11 @@ from stationkit.llm.common import fresh, let, small_side, stored
 from stationkit.llm.linking import SMALL_ROWS, linked_groups
 
 MIN_WORDS = 5
-#: Edit distance allowed, as a share of the longer line.
+#: Words that may be added, dropped or replaced, as a share of the longer line.
 MAX_EDITS = 0.2
 
 BITS, BLOCKS = 56, 5
-#: Lines whose hashes differ in more bits aren't worth comparing letter by letter.
+#: Lines whose hashes differ in more bits aren't worth comparing word by word.
 MAX_BITS = 10
 
 
@@ -72,12 +72,18 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.where(F.substring_index("line", " ", MIN_WORDS - 1) != F.col("line"))
 
 
+def _spelled(line: Column) -> Column:
+    """The line with one character for each word, so that edit distance counts words."""
+    code = lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(0x8000)) + 0x3000)
+    return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-16BE")
+
+
 def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` of line hashes whose lines are near by edit distance."""
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-lines")
     hashed = _lines(docs).select(F.xxhash64("line").alias("id"), "line")
     texts = hashed.join(small_side(ids, SMALL_ROWS), "id", "left_semi").groupBy("id").agg(F.min("line").alias("line"))
-    texts = stored(texts, "line-texts")
+    texts = stored(texts.select("id", _spelled(F.col("line")).alias("line")), "line-texts")
     side = lambda x: texts.select(F.col("id").alias(x), F.col("line").alias(f"line_{x}"))
     most = f"int({MAX_EDITS} * greatest(char_length(line_a), char_length(line_b)))"
     near = F.expr(f"levenshtein(line_a, line_b, {most}) >= 0")
