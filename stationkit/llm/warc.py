@@ -33,6 +33,8 @@ MIN_SHARED_BYTES = 1000
 #: A frame is closed once its records have this many bytes.
 FRAME_BYTES = 256 * 1024
 LEVEL = 3
+#: A task reads about so many bytes of records.
+TASK_BYTES = 16 * 1024 * 1024
 
 #: Marks of the seekable Zstandard format: skippable frame, and end of the seek table.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -237,5 +239,7 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
                     [pa.array([x[n] for x in rows], kinds[k]) for n, k in wanted], [n for n, _ in wanted]
                 )
 
-    by_frame = index.repartition("archive", "frame").sortWithinPartitions("archive", "frame", "start")
+    # The index is small but its records aren't: their size sets the number of tasks.
+    size = index.agg(F.sum("size")).first()[0] or 0
+    by_frame = index.repartition(size // TASK_BYTES + 1, "archive", "frame").sortWithinPartitions("archive", "frame", "start")
     return by_frame.mapInArrow(read, ", ".join(f"{n} {k}" for n, k in wanted))
