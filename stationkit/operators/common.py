@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Readings carry one decimal. Summing them as DECIMAL(8,1) is exact and keeps
-# Spark's sum buffer at DECIMAL(18,1), which is backed by a 64-bit integer
-# (fast path, no BigDecimal). Only the final result becomes a double.
-EXACT_TENTHS = "decimal(8,1)"
+# Readings are summed as whole millionths in 64-bit integers: exact for values
+# of up to six decimals, in any order of addition, and as fast as plain sums.
+MILLIONTHS = 1_000_000
 
 # Dimension tables (stations, region lists, targets) are broadcast only after
 # their size has been checked against these bounds; larger ones are joined by
@@ -18,9 +17,10 @@ BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def exact_sum(col: str | Column) -> Column:
-    """Sum of a one-decimal column, computed exactly in tenths, as a decimal."""
+    """Exact sum of a column with up to six decimals, as a decimal."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(EXACT_TENTHS))
+    total = F.sum(F.round(c * MILLIONTHS).cast("long"))
+    return total.cast("decimal(19,0)") * F.lit("0.000001").cast("decimal(6,6)")
 
 
 def exact_mean(col: str | Column) -> Column:

@@ -73,7 +73,7 @@ def holdout_cells(
         season_day("date").alias("n"),
         F.month("date").alias("m"),
         "hour",
-        F.col("value").cast("decimal(8,1)").alias("v"),
+        F.col("value").alias("v"),
         "value",
     )
     marg = (
@@ -85,7 +85,7 @@ def holdout_cells(
             "hour",
         )
         .agg(
-            F.sum("v").cast("double").alias("tot"),
+            F.sum("v").alias("tot"),
             F.count(F.lit(1)).alias("cnt"),
             F.sum(F.col("value") * F.col("value")).alias("sq"),
         )

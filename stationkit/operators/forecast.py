@@ -259,7 +259,7 @@ def predict(
         )
         terms = by_station.unionByName(others)
     else:
-        return _predict_product(banded, stations, targets, bands, spec, date_w, hour_w)
+        return _predict_product(banded, stations, targets, bands, spec, hour_w)
 
     sums = terms.groupBy("target_id").agg(
         F.sum(F.col("w") * F.col("sum_v")).alias("num"),
@@ -273,13 +273,17 @@ def predict(
     )
 
 
+# Product-kernel weights are multiplied by exp(WEIGHT_LIFT): every weight that is
+# not zero as a double is then a normal number, and sums stay finite.
+WEIGHT_LIFT = 600.0
+
+
 def _predict_product(
     banded: DataFrame,
     stations: DataFrame,
     targets: DataFrame,
     bands: DataFrame,
     spec: KernelSpec,
-    date_w: Column,
     hour_w: Column,
 ) -> DataFrame:
     """Product kernel, factored by site.
@@ -301,12 +305,20 @@ def _predict_product(
     site_bands = broadcast_if_small(
         sites.join(broadcast_if_small(bands.select("band_date")), F.col("band_date") <= F.col("target_date"))
     )
-    ab = _distance_weight(spec) * date_w
+    # Far from any data, weights come close to the smallest double and lose their
+    # digits. A common factor keeps them precise and cancels in the end.
+    km = great_circle_km("latitude", "longitude", "target_lat", "target_lon", swap_axes=spec.swap_axes)
+    exponent = F.pow(km / spec.h_distance, 2) + F.pow(_season_gap(spec, F.col("target_date")) / spec.h_date, 2)
+    ab = F.exp(F.lit(WEIGHT_LIFT) - F.col("exponent"))
     per_hour = (
         _near_pairs(cells.join(stations, "station"), site_bands, spec)
-        .select(*site_cols, "hour", (ab * F.col("sum_v")).alias("u_v"), (ab * F.col("n")).alias("u_n"))
+        .select(*site_cols, "hour", "sum_v", "n", exponent.alias("exponent"))
         .groupBy(*site_cols, "hour")
-        .agg(F.sum("u_v").alias("u_v"), F.sum("u_n").alias("u_n"))
+        .agg(
+            F.sum(ab * F.col("sum_v")).alias("u_v"),
+            F.sum(ab * F.col("n")).alias("u_n"),
+            F.min("exponent").alias("exponent"),
+        )
     )
     sums = (
         targets.select("target_id", "target_hour", *site_cols)
@@ -315,9 +327,10 @@ def _predict_product(
         .agg(
             F.sum(hour_w * F.col("u_v")).alias("num"),
             F.sum(hour_w * F.col("u_n")).alias("den"),
+            F.max(hour_w * F.exp(-F.col("exponent"))).alias("largest"),
         )
     )
-    prediction = F.when(F.col("den") != 0, F.col("num") / F.col("den"))
+    prediction = F.when(F.col("largest") != 0, F.col("num") / F.col("den"))
     return (
         targets.select("target_id")
         .join(sums, "target_id", "left")

@@ -2,7 +2,7 @@
 
 Each statement runs over the tables registered as views under their own
 names and is an independent, plain statement of a job's result: tests run
-both and compare the rows. Sums of one-decimal values are exact decimal sums
+both and compare the rows. Sums of values are exact decimal sums
 in both engines; year and month are cast to INTEGER as in Spark.
 """
 
@@ -130,7 +130,7 @@ GROUP BY 1, 2
 
 STATION_MONTHLY_MEAN_1960_2014 = """
 SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, station,
-       CAST(sum(CAST(value AS DECIMAL(8,1))) AS DOUBLE) / count(value) AS avg_temp
+       CAST(sum(CAST(value AS DECIMAL(18,6))) AS DOUBLE) / count(value) AS avg_temp
 FROM temperature_readings
 WHERE value IS NOT NULL AND date BETWEEN DATE '1960-01-01' AND DATE '2014-12-31'
 GROUP BY 1, 2, 3
@@ -138,7 +138,7 @@ GROUP BY 1, 2, 3
 
 STATION_MONTHLY_MEAN_ALL_YEARS = """
 SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, station,
-       CAST(sum(CAST(value AS DECIMAL(8,1))) AS DOUBLE) / count(value) AS avg_temp
+       CAST(sum(CAST(value AS DECIMAL(18,6))) AS DOUBLE) / count(value) AS avg_temp
 FROM temperature_readings
 WHERE value IS NOT NULL
 GROUP BY 1, 2, 3
@@ -146,7 +146,7 @@ GROUP BY 1, 2, 3
 
 STATION_PEAK_PAIRS = """
 WITH daily AS (
-    SELECT station, date, sum(CAST(value AS DECIMAL(8,1))) AS total
+    SELECT station, date, sum(CAST(value AS DECIMAL(18,6))) AS total
     FROM precipitation_readings WHERE value IS NOT NULL GROUP BY 1, 2),
 p AS (SELECT station, CAST(max(total) AS DOUBLE) AS max_daily_precip FROM daily GROUP BY 1),
 t AS (SELECT station, max(value) AS max_temp FROM temperature_readings
@@ -174,7 +174,7 @@ FROM tb CROSS JOIN pb
 REGION_MONTHLY_PRECIP_LINDMARK = """
 WITH members AS (SELECT DISTINCT station FROM region_stations WHERE region = 'Lindmark'),
 totals AS (
-    SELECT station, year(date) AS y, month(date) AS m, sum(CAST(value AS DECIMAL(8,1))) AS total
+    SELECT station, year(date) AS y, month(date) AS m, sum(CAST(value AS DECIMAL(18,6))) AS total
     FROM precipitation_readings
     WHERE value IS NOT NULL AND date BETWEEN DATE '1993-01-01' AND DATE '2016-12-31'
       AND station IN (SELECT station FROM members)
@@ -188,7 +188,7 @@ REGION_MONTHLY_PRECIP_LINDMARK_INNER_JOIN = """
 WITH listing AS (SELECT station FROM region_stations WHERE region = 'Lindmark'),
 totals AS (
     SELECT r.station, year(r.date) AS y, month(r.date) AS m,
-           sum(CAST(r.value AS DECIMAL(8,1))) AS total
+           sum(CAST(r.value AS DECIMAL(18,6))) AS total
     FROM precipitation_readings r JOIN listing l ON r.station = l.station
     WHERE r.value IS NOT NULL AND r.date BETWEEN DATE '1993-01-01' AND DATE '2016-12-31'
     GROUP BY 1, 2, 3)
@@ -200,7 +200,7 @@ FROM totals GROUP BY 1, 2
 REGION_MONTHLY_PRECIP_ALL_REGIONS = """
 WITH pairs AS (SELECT DISTINCT region, station FROM region_stations),
 totals AS (
-    SELECT station, year(date) AS y, month(date) AS m, sum(CAST(value AS DECIMAL(8,1))) AS total
+    SELECT station, year(date) AS y, month(date) AS m, sum(CAST(value AS DECIMAL(18,6))) AS total
     FROM precipitation_readings
     WHERE value IS NOT NULL AND date BETWEEN DATE '1993-01-01' AND DATE '2016-12-31'
     GROUP BY 1, 2, 3)
@@ -213,7 +213,7 @@ GROUP BY 1, 2, 3
 REGION_YEARLY_PRECIP_LINDMARK = """
 WITH members AS (SELECT DISTINCT station FROM region_stations WHERE region = 'Lindmark'),
 totals AS (
-    SELECT station, year(date) AS y, sum(CAST(value AS DECIMAL(8,1))) AS total
+    SELECT station, year(date) AS y, sum(CAST(value AS DECIMAL(18,6))) AS total
     FROM precipitation_readings
     WHERE value IS NOT NULL AND date BETWEEN DATE '1993-01-01' AND DATE '2016-12-31'
       AND station IN (SELECT station FROM members)
@@ -227,7 +227,7 @@ REGION_MONTHLY_MEAN_TEMPERATURE_LINDMARK = """
 WITH members AS (SELECT DISTINCT station FROM region_stations WHERE region = 'Lindmark'),
 means AS (
     SELECT station, year(date) AS y, month(date) AS m,
-           CAST(sum(CAST(value AS DECIMAL(8,1))) AS DOUBLE) / count(*) AS station_mean
+           CAST(sum(CAST(value AS DECIMAL(18,6))) AS DOUBLE) / count(*) AS station_mean
     FROM temperature_readings
     WHERE value IS NOT NULL AND station IN (SELECT station FROM members)
     GROUP BY 1, 2, 3)
@@ -244,7 +244,7 @@ FROM temperature_readings WHERE value IS NOT NULL GROUP BY 1, 2
 
 STATION_DAILY_TEMPERATURE_RANGE = """
 SELECT station, date, min(value) AS min_temp, max(value) AS max_temp,
-       CAST(sum(CAST(value AS DECIMAL(8,1))) AS DOUBLE) / count(*) AS avg_temp, count(*) AS n_valid
+       CAST(sum(CAST(value AS DECIMAL(18,6))) AS DOUBLE) / count(*) AS avg_temp, count(*) AS n_valid
 FROM temperature_readings WHERE value IS NOT NULL GROUP BY 1, 2
 """
 
@@ -258,7 +258,7 @@ FROM temperature_readings WHERE value IS NOT NULL GROUP BY 1, 2
 STATION_MONTH_TEMPERATURE_ANOMALY = """
 WITH monthly AS (
     SELECT station, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
-           CAST(sum(CAST(value AS DECIMAL(8,1))) AS DOUBLE) / count(*) AS avg_temp
+           CAST(sum(CAST(value AS DECIMAL(18,6))) AS DOUBLE) / count(*) AS avg_temp
     FROM temperature_readings WHERE value IS NOT NULL GROUP BY 1, 2, 3),
 normals AS (SELECT station, month, avg(avg_temp) AS normal_temp, count(*) AS n_years
             FROM monthly GROUP BY 1, 2)
@@ -286,14 +286,14 @@ WHERE value IS NOT NULL GROUP BY 1
 """
 
 STATION_DAILY_PRECIPITATION = """
-SELECT station, date, CAST(sum(CAST(value AS DECIMAL(8,1))) AS DOUBLE) AS daily_precip,
+SELECT station, date, CAST(sum(CAST(value AS DECIMAL(18,6))) AS DOUBLE) AS daily_precip,
        count(*) AS n_readings
 FROM precipitation_readings WHERE value IS NOT NULL GROUP BY 1, 2
 """
 
 STATION_MAX_DAILY_PRECIPITATION = """
 WITH daily AS (
-    SELECT station, date, sum(CAST(value AS DECIMAL(8,1))) AS total
+    SELECT station, date, sum(CAST(value AS DECIMAL(18,6))) AS total
     FROM precipitation_readings WHERE value IS NOT NULL GROUP BY 1, 2),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY station ORDER BY total DESC, date) AS rn
            FROM daily)
@@ -302,13 +302,13 @@ FROM ranked WHERE rn = 1
 """
 
 STATION_TOTAL_PRECIPITATION = """
-SELECT station, CAST(sum(CAST(value AS DECIMAL(8,1))) AS DOUBLE) AS total_precip
+SELECT station, CAST(sum(CAST(value AS DECIMAL(18,6))) AS DOUBLE) AS total_precip
 FROM precipitation_readings WHERE value IS NOT NULL GROUP BY 1
 """
 
 STATION_MONTHLY_PRECIPITATION_1993_2016 = """
 SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, station,
-       CAST(sum(CAST(value AS DECIMAL(8,1))) AS DOUBLE) AS monthly_precip
+       CAST(sum(CAST(value AS DECIMAL(18,6))) AS DOUBLE) AS monthly_precip
 FROM precipitation_readings
 WHERE value IS NOT NULL AND date BETWEEN DATE '1993-01-01' AND DATE '2016-12-31'
 GROUP BY 1, 2, 3
@@ -316,7 +316,7 @@ GROUP BY 1, 2, 3
 
 STATION_TOP_3_WET_DAYS = """
 WITH daily AS (
-    SELECT station, date, sum(CAST(value AS DECIMAL(8,1))) AS total
+    SELECT station, date, sum(CAST(value AS DECIMAL(18,6))) AS total
     FROM precipitation_readings WHERE value IS NOT NULL GROUP BY 1, 2),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY station ORDER BY total DESC, date) AS rank
            FROM daily)
@@ -327,7 +327,7 @@ FROM ranked WHERE rank <= 3
 YEARLY_WETTEST_STATION_DAYS = """
 WITH daily AS (
     SELECT CAST(year(date) AS INTEGER) AS year, date, station,
-           sum(CAST(value AS DECIMAL(8,1))) AS total
+           sum(CAST(value AS DECIMAL(18,6))) AS total
     FROM precipitation_readings WHERE value IS NOT NULL GROUP BY 1, 2, 3),
 wettest AS (SELECT year, max(total) AS total FROM daily GROUP BY 1)
 SELECT d.year, d.date, d.station, CAST(d.total AS DOUBLE) AS daily_precip

@@ -46,11 +46,16 @@ def write_landed(parsed: DataFrame, path: str, mode: str = "append") -> None:
     landed_rows(parsed).write.mode(mode).partitionBy("outcome").parquet(path)
 
 
+def _landed(spark: SparkSession, path: str, outcome: str) -> DataFrame:
+    """Rows of one outcome; none if no line had it."""
+    schema = T.StructType([*LANDED.fields, T.StructField("outcome", T.StringType())])
+    return spark.read.schema(schema).parquet(path).where(F.col("outcome") == outcome)
+
+
 def read_valid(spark: SparkSession, path: str) -> DataFrame:
     """The typed readings of a landing folder."""
     return (
-        spark.read.schema(LANDED)
-        .parquet(f"{path}/outcome=valid")
+        _landed(spark, path, "valid")
         .select("kind", "file", "line_no", *READING_FIELDS)
     )
 
@@ -58,8 +63,7 @@ def read_valid(spark: SparkSession, path: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Rejected lines of a landing folder: ``file, line_no, line, reason``."""
     return (
-        spark.read.schema(LANDED)
-        .parquet(f"{path}/outcome=quarantine")
+        _landed(spark, path, "quarantine")
         .select("file", "line_no", "line", "reason")
     )
 

@@ -20,7 +20,8 @@ def write_report(df: DataFrame, path: str) -> None:
         df.write.mode("errorifexists")
         .option("sep", ";")
         .option("header", "false")
-        .option("quote", "")
+        .option("quote", '"')
+        .option("escape", '"')
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
@@ -32,7 +33,8 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         spark.read.schema(schema)
         .option("sep", ";")
         .option("header", "false")
-        .option("quote", "")
+        .option("quote", '"')
+        .option("escape", '"')
         .option("dateFormat", "yyyy-MM-dd")
         .option("mode", "FAILFAST")
         .csv(path)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationkit import schemas
-from stationkit.operators.common import EXACT_TENTHS, broadcast_if_small
+from stationkit.operators.common import broadcast_if_small, exact_sum
 from stationkit.operators.regions import region_members
 from stationkit.session import numbered_children, path_kind, state_path
 from stationkit.sources.ingest import LANDED, write_landed
@@ -48,7 +48,7 @@ COMPACT_AFTER_BATCHES = 32
 # Version of the checkpoint and result-table layout. It is part of every job
 # folder name, so a release that changes the layout starts fresh state
 # instead of resuming state it cannot read.
-STATE_LAYOUT_VERSION = 2
+STATE_LAYOUT_VERSION = 3
 REGION = "Lindmark"
 PRECIP_YEARS = (1993, 2016)
 WARM_THRESHOLD = 10.0
@@ -126,6 +126,21 @@ def _snapshots(result_path: str) -> str:
     return f"{result_path}_snapshots"
 
 
+def _finished_snapshots(spark: SparkSession, result_path: str) -> dict[int, str]:
+    """Last covered batch and folder of every snapshot that was written to its end.
+
+    Each attempt has its own folder, so one that a stop cut short is ignored
+    and the next run writes the snapshot anew.
+    """
+    found = {}
+    for upto in numbered_children(spark, _snapshots(result_path), "upto"):
+        folder = f"{_snapshots(result_path)}/upto={upto}"
+        for attempt in numbered_children(spark, folder, "attempt"):
+            if path_kind(spark, f"{folder}/attempt={attempt}/_SUCCESS"):
+                found[upto] = f"{folder}/attempt={attempt}"
+    return found
+
+
 def _latest_with_batch(
     spark: SparkSession, result_path: str, keys: list[str], schema: T.StructType
 ) -> DataFrame | None:
@@ -135,11 +150,11 @@ def _latest_with_batch(
     it; the batch filter prunes older batch folders at listing time.
     """
     full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-    snaps = numbered_children(spark, _snapshots(result_path), "upto")
-    upto = snaps[-1] if snaps else -1
+    snaps = _finished_snapshots(spark, result_path)
+    upto = max(snaps, default=-1)
     parts = []
     if snaps:
-        parts.append(spark.read.schema(full).parquet(f"{_snapshots(result_path)}/upto={upto}"))
+        parts.append(spark.read.schema(full).parquet(snaps[upto]))
     if path_kind(spark, result_path) is not None:
         newer = spark.read.schema(full).parquet(result_path).where(F.col("batch") > F.lit(upto))
         parts.append(newer)
@@ -172,13 +187,14 @@ def compact_upserts(
     readers then skip every batch folder up to it. Nothing is deleted.
     """
     batches = numbered_children(spark, result_path, "batch")
-    snaps = numbered_children(spark, _snapshots(result_path), "upto")
-    upto = snaps[-1] if snaps else -1
+    upto = max(_finished_snapshots(spark, result_path), default=-1)
     newer = [b for b in batches if b > upto]
     if len(newer) < COMPACT_AFTER_BATCHES:
         return
     latest = _latest_with_batch(spark, result_path, keys, schema)
-    latest.write.mode("errorifexists").parquet(f"{_snapshots(result_path)}/upto={newer[-1]}")
+    folder = f"{_snapshots(result_path)}/upto={newer[-1]}"
+    attempts = numbered_children(spark, folder, "attempt")
+    latest.write.mode("errorifexists").parquet(f"{folder}/attempt={max(attempts, default=0) + 1}")
 
 
 def streaming_monthly_warm_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +240,7 @@ def streaming_station_daily_precipitation(spark: SparkSession, data_dir: str) ->
         readings.where(F.col("value").isNotNull())
         .groupBy("station", "date")
         .agg(
-            F.sum(F.col("value").cast(EXACT_TENTHS)).alias("total"),
+            exact_sum("value").alias("total"),
             F.count(F.lit(1)).alias("n_readings"),
         )
     )
@@ -249,7 +265,7 @@ def streaming_station_monthly_mean(spark: SparkSession, data_dir: str) -> DataFr
         readings.where(F.col("value").isNotNull())
         .groupBy(F.year("date").alias("year"), F.month("date").alias("month"), "station")
         .agg(
-            F.sum(F.col("value").cast(EXACT_TENTHS)).alias("total"),
+            exact_sum("value").alias("total"),
             F.count(F.lit(1)).alias("n"),
         )
     )
@@ -281,7 +297,7 @@ def streaming_regional_monthly_precip(spark: SparkSession, data_dir: str) -> Dat
         )
         .join(broadcast_if_small(members), "station", "left_semi")
         .groupBy("station", F.year("date").alias("year"), F.month("date").alias("month"))
-        .agg(F.sum(F.col("value").cast(EXACT_TENTHS)).alias("total"))
+        .agg(exact_sum("value").alias("total"))
     )
     run_upserts(totals, f"{folder}/table", f"{folder}/checkpoint")
     compact_upserts(spark, f"{folder}/table", ["station", "year", "month"], totals.schema)
