@@ -3,7 +3,9 @@
 Lines are compared in lower case without outer white space. Equal ones fall
 together first. The rest are near if their SimHashes share blocks of bits: of
 ``BLOCKS`` blocks two must agree, as they do whenever the hashes differ in at
-most ``BLOCKS - 2`` bits, and often beyond. Edit similarity then decides. Each
+most ``BLOCKS - 2`` bits, and often beyond. Lines must also have about the same
+number of words, which keeps chance meetings rare in a large corpus. Edit
+similarity then decides. Each
 connected group of lines keeps its first occurrence, in order of ``doc_id``
 and place. Short lines are left alone, as headings and list items repeat
 naturally.
@@ -26,6 +28,8 @@ MIN_WORDS = 5
 MAX_EDITS = 0.2
 
 BITS, BLOCKS = 56, 5
+#: Only lines of about equal length are compared: word counts fall into bands of so many.
+BAND_WORDS = 8
 #: Lines whose hashes differ in more bits aren't worth comparing word by word.
 MAX_BITS = 10
 
@@ -93,13 +97,15 @@ def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, at``: lines of ``docs`` that repeat an earlier one, counted from 0 in each text."""
     lines = stored(
-        _lines(docs).select("doc_id", "at", F.xxhash64("line").alias("id"), simhash(F.col("line")).alias("bits")),
+        _lines(docs).select("doc_id", "at", F.xxhash64("line").alias("id"), simhash(F.col("line")).alias("bits"),
+            F.floor(F.size(F.split("line", " ")) / BAND_WORDS).alias("band"),
+        ),
         "lines",
     )
     edges = [BITS * i // BLOCKS for i in range(BLOCKS + 1)]
     masks = [sum(1 << b for i in pair for b in range(edges[i], edges[i + 1])) for pair in combinations(range(BLOCKS), 2)]
-    keys = F.array(*[F.col("bits").bitwiseAND(F.lit(m)).bitwiseOR(F.lit(i << BITS)) for i, m in enumerate(masks)])
-    distinct = stored(lines.select("id", "bits").distinct(), "distinct-lines")
+    keys = F.array(*[F.xxhash64(F.lit(i), "band", F.col("bits").bitwiseAND(F.lit(m))) for i, m in enumerate(masks)])
+    distinct = stored(lines.select("id", "bits", "band").distinct(), "distinct-lines")
     postings = distinct.select(F.explode(keys).alias("key"), "id", F.struct("bits").alias("about"))
     near = lambda a, b: F.bit_count(a["bits"].bitwiseXOR(b["bits"])) <= MAX_BITS
     groups = stored(linked_groups(postings, near, lambda pairs: _similar(docs, pairs)), "line-groups")
