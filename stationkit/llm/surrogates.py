@@ -27,7 +27,7 @@ _GIVEN, _FAMILY = r"(\p{Lu}[\p{Ll}'-]+ )?+", r"(\p{Lu}[\p{Ll}'-]+)"
 
 #: Pattern groups in order. Kinds that start with "keep" are found but not replaced.
 FINDS = {
-    ("email",): r"([\p{L}\p{N}_%+-]++(?:\.[\p{L}\p{N}_%+-]++)*+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++)",
+    ("email",): r"(?<![\p{L}\p{N}])([\p{L}\p{N}_%+-]++(?:\.[\p{L}\p{N}_%+-]++)*+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++)",
     ("secret",): r"(?<![\p{L}\p{N}])([0-9a-f]{32,128}|[0-9A-F]{32,128})(?![\p{L}\p{N}])",
     ("ip",): r"(?<![\p{L}\p{N}.])(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})(?![\p{L}\p{N}]|\.\d)",
     ("card",): r"(?<![\p{L}\p{N}])(\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4})(?![\p{L}\p{N}])",
@@ -189,7 +189,9 @@ def with_surrogates(docs: DataFrame, key: str, count: str | None = None) -> Data
     secret. Null texts stay null.
     """
     row, parts, n = fresh(docs, "_row"), fresh(docs, "_parts"), count or fresh(docs, "_found")
-    found = F.coalesce(docs["text"].rlike(PATTERN), F.lit(False))
+    # Most texts lack what every finding needs, and a quick look tells.
+    likely = docs["text"].rlike("[@0-9]") | docs["text"].rlike(rf"(?:{MALE}|{FEMALE})\.? \p{{Lu}}")
+    found = F.coalesce(likely & docs["text"].rlike(PATTERN), F.lit(False))
     clean = docs.where(~found).withColumn(n, F.lit(0))
     hits = stored(
         docs.where(found).withColumn(parts, _segments(docs["text"])).drop("text").withColumn(row, F.monotonically_increasing_id()),
