@@ -20,52 +20,53 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationkit.llm.common import fresh, let, small_side, stored
+from stationkit.llm.common import fresh, small_side, stored
 from stationkit.llm.linking import SMALL_ROWS, linked_groups
 
 MIN_WORDS = 5
 #: Words that may be added, dropped or replaced, as a share of the longer line.
 MAX_EDITS = 0.2
 
-BITS, BLOCKS = 56, 5
+BITS, BLOCKS = 63, 5
 #: Only lines of about equal length are compared: word counts fall into bands of so many.
 BAND_WORDS = 8
 #: Lines whose hashes differ in more bits aren't worth comparing word by word.
-MAX_BITS = 10
+MAX_BITS = 11
 
+#: Bits are counted in packed counters of so many bits. A line with more words than
+#: one can hold, over a million, is only compared for equality.
+COUNTER = 21
+MOST_WORDS = 1 << (COUNTER - 1)
 
-def _votes(hashes: Column, sums: int) -> Column:
-    """SimHash of a line: each bit is the majority of that bit over all hashes.
 
-    ``sums`` numbers count all bits at once: each has a counter every ``sums``
-    bits, so a line may have up to ``2 ** (sums - 1) - 1`` words.
+def with_simhash(lines: DataFrame) -> DataFrame:
+    """``lines`` with the 63-bit SimHash ``bits`` of the column ``line``, which is dropped.
+
+    Each bit is the majority of that bit over the hashes of all word pairs.
+    Single words won't do: all lines of a language share its commonest ones, so
+    their SimHashes would agree in many bits.
+
+    The word pairs become rows, so that counting runs in generated code. Those
+    of a line lie in one task, which sends on a single row for it.
     """
-    mask = sum(1 << at for at in range(0, BITS - sums + 1, sums))
+    keys = [c for c in lines.columns if c != "line"]
+    words = F.split("line", " ")
+    words = F.when(F.size(words) < MOST_WORDS, words).otherwise(F.array("line"))
+    split = lines.select(*keys, F.monotonically_increasing_id().alias("row"), words.alias("words"))
+    following = F.slice("words", F.lit(2), F.size("words"))
+    pairs = split.select(*keys, "row", F.explode(F.arrays_zip(F.col("words").alias("a"), following.alias("b"))).alias("pair"))
+    hashed = pairs.select(*keys, "row", F.xxhash64("pair.a", "pair.b").alias("h"))
+
+    ones = F.lit(sum(1 << at for at in range(0, BITS, COUNTER)))
+    packed = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(ones)).alias(f"count_{i}") for i in range(COUNTER)]
+    counted = hashed.groupBy(*keys, "row").agg(F.count(F.lit(1)).alias("n"), *packed)
     # Raised by this, a counter reaches its highest bit if it holds a majority.
-    lift = (F.lit((1 << (sums - 1)) - 1) - F.floor(F.size(hashes) / 2)) * F.lit(mask)
+    lift = (F.lit(MOST_WORDS - 1) - F.floor(F.col("n") / 2)) * ones
     bits = F.lit(0).cast("long")
-    for i in range(sums):
-        votes = F.aggregate(
-            hashes, lift, lambda n, h: n + F.shiftrightunsigned(h, i).bitwiseAND(F.lit(mask))
-        )
-        won = F.shiftrightunsigned(votes, sums - 1).bitwiseAND(F.lit(mask))
+    for i in range(COUNTER):
+        won = F.shiftrightunsigned(F.col(f"count_{i}") + lift, COUNTER - 1).bitwiseAND(ones)
         bits = bits.bitwiseOR(F.shiftleft(won, i))
-    return bits
-
-
-def simhash(line: Column) -> Column:
-    """56-bit SimHash of the word pairs of ``line``.
-
-    Single words won't do: all lines of a language share its commonest ones, so
-    their hashes would agree in many bits.
-    """
-    pairs = let(F.split(line, " "), lambda x: F.transform(x, lambda w, i: F.xxhash64(w, F.get(x, i + 1))))
-    return let(
-        pairs,
-        lambda h: F.when(F.size(h) < 128, _votes(h, 8))
-        .when(F.size(h) < 8192, _votes(h, 14))
-        .otherwise(_votes(h, 28)),
-    )
+    return counted.select(*keys, bits.alias("bits"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -96,12 +97,9 @@ def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, at``: lines of ``docs`` that repeat an earlier one, counted from 0 in each text."""
-    lines = stored(
-        _lines(docs).select("doc_id", "at", F.xxhash64("line").alias("id"), simhash(F.col("line")).alias("bits"),
-            F.floor(F.size(F.split("line", " ")) / BAND_WORDS).alias("band"),
-        ),
-        "lines",
-    )
+    band = F.floor(F.size(F.split("line", " ")) / BAND_WORDS).alias("band")
+    lines = _lines(docs).select("doc_id", "at", F.xxhash64("line").alias("id"), band, "line")
+    lines = stored(with_simhash(lines), "lines")
     edges = [BITS * i // BLOCKS for i in range(BLOCKS + 1)]
     masks = [sum(1 << b for i in pair for b in range(edges[i], edges[i + 1])) for pair in combinations(range(BLOCKS), 2)]
     keys = F.array(*[F.xxhash64(F.lit(i), "band", F.col("bits").bitwiseAND(F.lit(m))) for i, m in enumerate(masks)])
