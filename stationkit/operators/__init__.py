@@ -2,6 +2,7 @@
 
 from stationkit.operators import (
     approx,
+    climatology,
     common,
     evaluation,
     filters,
@@ -15,6 +16,7 @@ from stationkit.operators import (
 
 __all__ = [
     "approx",
+    "climatology",
     "common",
     "evaluation",
     "filters",

@@ -32,9 +32,8 @@ def exact_mean(col: str | Column) -> Column:
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate for ``df``, or ``None`` if unavailable.
 
-    For scans, filters, projections and aggregates Catalyst's estimate is an
-    upper bound (filters and aggregates never raise it); it is the figure
-    Spark itself compares with ``spark.sql.autoBroadcastJoinThreshold``.
+    It can be far too low for compressed files and exploded rows, so it only
+    decides how to measure, never whether to broadcast.
     """
     try:
         size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -43,29 +42,34 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
+def is_small(df: DataFrame, max_rows: int, max_bytes: int) -> bool:
+    """Whether the rows of ``df``, counted and measured, stay within both limits."""
+    width = F.lit(8 * len(df.columns))
+    for name, kind in df.dtypes:
+        if kind == "string" or "<" in kind:
+            width = width + F.coalesce(F.octet_length(F.col(f"`{name}`").cast("string")), F.lit(0))
+    n, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(width)).first()
+    return n <= max_rows and (size or 0) <= max_bytes
+
+
 def broadcast_if_small(
     df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
 ) -> DataFrame:
-    """Hints a broadcast for ``df`` only when its size is proven small.
+    """Hints a broadcast for ``df`` only when its size is measured to be small.
 
     Used for dimensions (stations, region members, targets, per-year
-    extremes). The optimizer's upper-bound estimate settles most cases
-    without running anything. When it is too coarse (an aggregate over a
-    large table is estimated at the table's size), the dimension is
-    materialised once in the checkpoint folder and counted there, so the
-    count and the join read the same rows and nothing is computed twice. A
-    dimension that turns out larger falls back to a shuffle join chosen by the
-    planner.
+    extremes). One that may be costly to compute, such as an aggregate over a
+    large table, is first materialised in the checkpoint folder, so nothing
+    is computed twice. A dimension that turns out larger falls back to a
+    shuffle join chosen by the planner.
     """
     size = estimated_bytes(df)
-    if size is not None and size <= max_bytes:
-        return F.broadcast(df)
-    from stationkit.session import shared_dir
-
-    shared_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if size is None or size > max_bytes:
+        from stationkit.session import shared_dir
+
+        shared_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
 
 
 def order_report(df: DataFrame, by: list[str], ascending: list[bool] | bool = True) -> DataFrame:

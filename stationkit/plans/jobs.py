@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stationkit.operators import (
     approx,
+    climatology,
     evaluation,
     precipitation,
     quality,
@@ -608,3 +609,29 @@ def approx_yearly_temperature_percentiles(spark: SparkSession, data_dir: str) ->
     """Approximate 1st and 99th percentile temperature of each year."""
     return approx.approx_yearly_percentiles(_temps(spark, data_dir))
 
+
+
+def station_seasonal_normals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's normal temperature on every calendar day, smoothed over a week."""
+    return climatology.seasonal_normals(_temps(spark, data_dir))
+
+
+def region_warming_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each region has warmed or cooled, in degrees per decade."""
+    return climatology.warming_trends(_temps(spark, data_dir), _region_stations(spark, data_dir))
+
+
+def clean_reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every measurement of both kinds once, as a new table.
+
+    Incomplete and contradictory rows go to a ``quarantine`` table beside it,
+    with their reason.
+    """
+    temps, precip = _temps(spark, data_dir), _precip(spark, data_dir)
+    folder = output_path(spark, "tables", "clean-readings")
+    found = climatology.measurements(temps, precip)
+    found.write.partitionBy("conflicting").parquet(f"{folder}/measurements")
+    stored = spark.read.schema(found.schema).parquet(f"{folder}/measurements")
+    rejected = climatology.rejected_readings(climatology.all_readings(temps, precip), stored.where("conflicting"))
+    rejected.write.parquet(f"{folder}/quarantine")
+    return stored.where("not conflicting").drop("conflicting")

@@ -641,3 +641,42 @@ SELECT dimension, CAST(gap_bucket AS INTEGER) AS gap_bucket, count(*) AS n_readi
        avg(w) AS avg_weight
 FROM rows GROUP BY 1, 2
 """
+
+
+STATION_SEASONAL_NORMALS_7_DAYS = f"""
+WITH days AS (
+  SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '2000-01-01', DATE '2000-12-31', INTERVAL 1 DAY) t(d)
+), totals AS (
+  SELECT station, make_date(2000, month(date), day(date)) AS read_on, sum(value) AS total, count(*) AS n
+  FROM temperature_readings WHERE value IS NOT NULL GROUP BY ALL
+), weighted AS (
+  SELECT station, day, total, n, exp(-pow({_season_gap("read_on", "day")} / 7.0, 2)) AS w FROM totals, days
+)
+SELECT station, CAST(month(day) AS INT) AS month, CAST(day(day) AS INT) AS day,
+  sum(w * total) / sum(w * n) AS normal_temp, sum(w * n) AS weight
+FROM weighted GROUP BY station, weighted.day
+"""
+
+REGION_WARMING_TREND = """
+WITH means AS (
+  SELECT station, year(date) AS y, month(date) AS m, avg(value) AS v
+  FROM temperature_readings WHERE value IS NOT NULL GROUP BY ALL
+), gaps AS (
+  SELECT station, v - avg(v) OVER same AS dv, y - avg(y) OVER same AS dt, count(*) OVER same AS years
+  FROM means WINDOW same AS (PARTITION BY station, m)
+)
+SELECT region, 10 * sum(dv * dt) / sum(dt * dt) AS trend_per_decade,
+  count(DISTINCT station) AS n_stations, count(*) AS n_months
+FROM gaps JOIN (SELECT DISTINCT region, station FROM region_stations) USING (station)
+WHERE years > 1 GROUP BY region
+"""
+
+CLEAN_READING_HISTORY = """
+SELECT source, station, date, time, min(value) AS value, max(quality) AS quality, count(*) AS copies
+FROM (
+  SELECT 'temperature' AS source, * FROM temperature_readings
+  UNION ALL SELECT 'precipitation', * FROM precipitation_readings
+)
+WHERE time IS NOT NULL AND value IS NOT NULL
+GROUP BY source, station, date, time HAVING min(value) = max(value)
+"""
