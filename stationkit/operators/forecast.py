@@ -38,7 +38,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stationkit.functions.calendar import has_clock_hour
 from stationkit.functions.geo import EARTH_RADIUS_KM, great_circle_km
@@ -341,18 +340,15 @@ def _predict_product(
 def point_targets(
     spark: SparkSession, lat: float, lon: float, date: dt.date, hours: list[int]
 ) -> DataFrame:
-    """Targets for one place and date at several hours, ids in list order."""
-    schema = T.StructType(
-        [
-            T.StructField("target_id", T.LongType(), False),
-            T.StructField("target_lat", T.DoubleType(), False),
-            T.StructField("target_lon", T.DoubleType(), False),
-            T.StructField("target_date", T.DateType(), False),
-            T.StructField("target_hour", T.IntegerType(), False),
-        ]
+    """Targets for one place and date at several hours, ids in list order.
+
+    Made from a range, whose size the optimizer knows, unlike that of a list.
+    """
+    hour = F.get(F.array(*[F.lit(int(h)) for h in hours]), F.col("id").cast("int"))
+    return spark.range(len(hours)).select(
+        F.col("id").alias("target_id"), F.lit(float(lat)).alias("target_lat"), F.lit(float(lon)).alias("target_lon"),
+        F.lit(date).alias("target_date"), hour.alias("target_hour"),
     )
-    rows = [(i, float(lat), float(lon), date, int(h)) for i, h in enumerate(hours)]
-    return spark.createDataFrame(rows, schema)
 
 
 def predict_hours(
