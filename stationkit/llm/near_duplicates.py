@@ -218,11 +218,25 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> Dat
 
 
 def _linked(docs: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFrame:
-    """The ``pairs`` whose whole sets overlap enough."""
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
-    wanted = docs.join(small_side(ids, SMALL_ROWS), docs["doc_id"] == F.col("id"), "left_semi")
-    sets = stored(_map_sets(wanted, k, lambda s: (s.tobytes(),), "shingles binary"), "candidate-sets")
-    side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}"))
+    """The ``pairs`` whose whole sets overlap enough.
+
+    Sets are large. The document of a pair that is in fewer pairs sends its set
+    to the other one, so most sets travel once however large a group is.
+    """
+    counts = pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    counts = stored(counts, "candidate-ids")
+    rank = lambda x: small_side(counts.select(F.col("id").alias(x), F.struct("n", "id").alias(f"rank_{x}")), SMALL_ROWS)
+    ranked = pairs.join(rank("a"), "a").join(rank("b"), "b")
+    ends = stored(
+        ranked.select(F.least("rank_a", "rank_b")["id"].alias("a"), F.greatest("rank_a", "rank_b")["id"].alias("b")),
+        "candidate-ends",
+    )
+
+    def side(x: str) -> DataFrame:
+        ids = small_side(ends.select(F.col(x).alias("id")).distinct(), SMALL_ROWS)
+        wanted = docs.join(ids, docs["doc_id"] == ids["id"], "left_semi")
+        sets = _map_sets(wanted, k, lambda s: (s.tobytes(),), "shingles binary")
+        return sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -233,7 +247,7 @@ def _linked(docs: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFram
                 good.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b")
+    joined = side("a").join(small_side(ends, SMALL_ROWS), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b")
     return joined.mapInArrow(verify, "a long, b long")
 
 
