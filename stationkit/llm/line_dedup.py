@@ -1,11 +1,9 @@
 """Removing lines that repeat, exactly or nearly, anywhere in the corpus.
 
 Lines are compared in lower case without outer white space. Equal ones fall
-together first. The rest are near if their SimHashes share blocks of bits: of
-``BLOCKS`` blocks two must agree, as they do whenever the hashes differ in at
-most ``BLOCKS - 2`` bits, and often beyond. Lines must also have about the same
-number of words, which keeps chance meetings rare in a large corpus. Edit
-similarity then decides. Each
+together first. The rest are near if few words must be added, dropped or
+replaced to turn one into the other. Such lines always share one of the runs
+of three words that :func:`with_keys` picks, so none is missed. Each
 connected group of lines keeps its first occurrence, in order of ``doc_id``
 and place. Short lines are left alone, as headings and list items repeat
 naturally.
@@ -15,58 +13,63 @@ Everything is made of DataFrame functions.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationkit.llm.common import fresh, small_side, stored
+from stationkit.llm.common import fresh, let, small_side, stored, words
 from stationkit.llm.linking import SMALL_ROWS, linked_groups
 
 MIN_WORDS = 5
-#: Words that may be added, dropped or replaced, as a share of the longer line.
-MAX_EDITS = 0.2
+#: One in so many words of the longer line may be added, dropped or replaced.
+WORDS_PER_EDIT = 5
 
-BITS, BLOCKS = 63, 5
-#: Only lines of about equal length are compared: word counts fall into bands of so many.
-BAND_WORDS = 8
-#: Lines whose hashes differ in more bits aren't worth comparing word by word.
-MAX_BITS = 11
 
-#: Bits are counted in packed counters of so many bits. A line with more words than
-#: one can hold, over a million, is only compared for equality.
-COUNTER = 21
-MOST_WORDS = 1 << (COUNTER - 1)
+def with_keys(lines: DataFrame) -> DataFrame:
+    """``id, about, keys`` for the rows ``id, line``: near lines share a key and have like ``about``.
 
+    Each word is the middle of one run of three words, and an edit changes three
+    runs at most. A line of ``5 k`` words thus loses at most ``3 k`` of its runs,
+    and one of ``5 k + r`` words at most ``3 k + max(0, r - 2)``, also to a
+    longer line that allows more edits. If every line takes one run more than
+    that, in an order common to all lines, near lines have the first run that
+    they share among those taken. The longest runs come first, since they are
+    the rarest.
 
-def with_simhash(lines: DataFrame) -> DataFrame:
-    """``lines`` with the 63-bit SimHash ``bits`` of the column ``line``, which is dropped.
+    ``about`` has the number of words ``n`` and, in 128 bits, whether an odd
+    number of words fell on each bit. An edit changes two bits at most.
+    """
+    h = lambda w: F.transform(w, lambda x: F.xxhash64(x))
 
-    Each bit is the majority of that bit over the hashes of all word pairs.
-    Single words won't do: all lines of a language share its commonest ones, so
-    their SimHashes would agree in many bits.
+    def runs(w: Column) -> Column:
+        padded = F.concat(F.array(F.lit("")), w, F.array(F.lit("")))
 
-    The word pairs become rows, so that counting runs in generated code. Those
-    of a line lie in one task, which sends on a single row for it.
-    """
-    keys = [c for c in lines.columns if c != "line"]
-    words = F.split("line", " ")
-    words = F.when(F.size(words) < MOST_WORDS, words).otherwise(F.array("line"))
-    split = lines.select(*keys, F.monotonically_increasing_id().alias("row"), words.alias("words"))
-    following = F.slice("words", F.lit(2), F.size("words"))
-    pairs = split.select(*keys, "row", F.explode(F.arrays_zip(F.col("words").alias("a"), following.alias("b"))).alias("pair"))
-    hashed = pairs.select(*keys, "row", F.xxhash64("pair.a", "pair.b").alias("h"))
-
-    ones = F.lit(sum(1 << at for at in range(0, BITS, COUNTER)))
-    packed = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(ones)).alias(f"count_{i}") for i in range(COUNTER)]
-    counted = hashed.groupBy(*keys, "row").agg(F.count(F.lit(1)).alias("n"), *packed)
-    # Raised by this, a counter reaches its highest bit if it holds a majority.
-    lift = (F.lit(MOST_WORDS - 1) - F.floor(F.col("n") / 2)) * ones
-    bits = F.lit(0).cast("long")
-    for i in range(COUNTER):
-        won = F.shiftrightunsigned(F.col(f"count_{i}") + lift, COUNTER - 1).bitwiseAND(ones)
-        bits = bits.bitwiseOR(F.shiftleft(won, i))
-    return counted.select(*keys, bits.alias("bits"))
+        def run(x: Column, i: Column) -> Column:
+            three = [x if k == 0 else F.get(padded, i + 1 + k) for k in (-1, 0, 1)]
+            size = F.least(F.lit(63), sum((F.octet_length(t) for t in three), F.lit(0)))
+            return F.shiftleft((63 - size).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*three), 7))
+
+        n = F.size(w)
+        lost = 3 * F.floor(n / WORDS_PER_EDIT) + F.greatest(F.lit(0), n % WORDS_PER_EDIT - 2)
+        return F.slice(F.sort_array(F.array_distinct(F.transform(w, run))), F.lit(1), (lost + 1).cast("int"))
+
+    def odd(hashes: Column, half: int) -> Column:
+        chosen = lambda x: F.shiftrightunsigned(x, 6).bitwiseAND(F.lit(1)).bitwiseXOR(F.lit(half)).cast("long")
+        bit = lambda x: F.call_function("shiftleft", chosen(x), x.bitwiseAND(F.lit(63)).cast("int"))
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(bit(x)))
+
+    def described(w: Column) -> Column:
+        bits = let(h(w), lambda x: F.struct(odd(x, 0).alias("a"), odd(x, 1).alias("b")))
+        return F.struct(F.size(w).alias("n"), bits.alias("bits"), runs(w).alias("keys"))
+
+    found = lines.select("id", let(words(F.col("line")), described).alias("x"))
+    return found.select("id", F.struct("x.n", "x.bits.a", "x.bits.b").alias("about"), "x.keys")
+
+
+def _may_be_near(a: Column, b: Column) -> Column:
+    """Whether lines with these ``about`` can be near."""
+    most = F.floor(F.greatest(a["n"], b["n"]) / WORDS_PER_EDIT)
+    changed = F.bit_count(a["a"].bitwiseXOR(b["a"])) + F.bit_count(a["b"].bitwiseXOR(b["b"]))
+    return (F.abs(a["n"] - b["n"]) <= most) & (changed <= 2 * most)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _spelled(line: Column) -> Column:
     """The line with one character for each word, so that edit distance counts words."""
     code = lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(0x8000)) + 0x3000)
-    return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-16BE")
+    return F.decode(F.unhex(F.array_join(F.transform(words(line), code), "")), "UTF-16BE")
 
 
 def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -90,23 +93,18 @@ def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     texts = hashed.join(small_side(ids, SMALL_ROWS), "id", "left_semi").groupBy("id").agg(F.min("line").alias("line"))
     texts = stored(texts.select("id", _spelled(F.col("line")).alias("line")), "line-texts")
     side = lambda x: texts.select(F.col("id").alias(x), F.col("line").alias(f"line_{x}"))
-    most = f"int({MAX_EDITS} * greatest(char_length(line_a), char_length(line_b)))"
-    near = F.expr(f"levenshtein(line_a, line_b, {most}) >= 0")
+    most = f"greatest(char_length(line_a), char_length(line_b)) div {WORDS_PER_EDIT}"
+    near = F.expr(f"levenshtein(line_a, line_b, int({most})) >= 0")
     return pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, at``: lines of ``docs`` that repeat an earlier one, counted from 0 in each text."""
-    band = F.floor(F.size(F.split("line", " ")) / BAND_WORDS).alias("band")
-    lines = _lines(docs).select("doc_id", "at", F.xxhash64("line").alias("id"), band, "line")
-    lines = stored(with_simhash(lines), "lines")
-    edges = [BITS * i // BLOCKS for i in range(BLOCKS + 1)]
-    masks = [sum(1 << b for i in pair for b in range(edges[i], edges[i + 1])) for pair in combinations(range(BLOCKS), 2)]
-    keys = F.array(*[F.xxhash64(F.lit(i), "band", F.col("bits").bitwiseAND(F.lit(m))) for i, m in enumerate(masks)])
-    distinct = stored(lines.select("id", "bits", "band").distinct(), "distinct-lines")
-    postings = distinct.select(F.explode(keys).alias("key"), "id", F.struct("bits").alias("about"))
-    near = lambda a, b: F.bit_count(a["bits"].bitwiseXOR(b["bits"])) <= MAX_BITS
-    groups = stored(linked_groups(postings, near, lambda pairs: _similar(docs, pairs)), "line-groups")
+    hashed = _lines(docs).select("doc_id", "at", F.xxhash64("line").alias("id"), "line")
+    lines = stored(hashed.drop("line"), "lines")
+    distinct = stored(with_keys(hashed.groupBy("id").agg(F.min("line").alias("line"))), "distinct-lines")
+    postings = distinct.select(F.explode("keys").alias("key"), "id", "about")
+    groups = stored(linked_groups(postings, _may_be_near, lambda pairs: _similar(docs, pairs)), "line-groups")
 
     placed = lines.join(small_side(groups, SMALL_ROWS), "id", "left").select(
         "doc_id", "at", F.coalesce("component", "id").alias("line")
