@@ -6,7 +6,8 @@ replaced to turn one into the other. Such lines always share one of the runs
 of three words that :func:`with_keys` picks, so none is missed. Each
 connected group of lines keeps its first occurrence, in order of ``doc_id``
 and place. Short lines are left alone, as headings and list items repeat
-naturally.
+naturally. In scripts without spaces between words, such as Chinese or Thai,
+each character counts as a word, but a line needs more of them.
 
 Everything is made of DataFrame functions.
 """
@@ -16,13 +17,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationkit.llm.common import fresh, let, small_side, stored, words
+from stationkit.llm.common import fresh, let, small_side, stored
 from stationkit.llm.linking import SMALL_ROWS, linked_groups
 
 MIN_WORDS = 5
+#: A line with so many characters of scripts without spaces is long enough, too.
+MIN_UNSPACED = 12
 #: One in so many words of the longer line may be added, dropped or replaced.
 WORDS_PER_EDIT = 5
 
+GAP = r"\s\p{Z}"
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
+def _words(line: Column) -> Column:
+    """What lies between white space, with characters of scripts without spaces one by one."""
+    apart = F.when(line.rlike(UNSPACED), F.regexp_replace(line, f"({UNSPACED})", " $1 ")).otherwise(line)
+    return F.array_remove(F.split(apart, f"[{GAP}]+"), "")
+
 
 def with_keys(lines: DataFrame) -> DataFrame:
     """``id, about, keys`` for the rows ``id, line``: near lines share a key and have like ``about``.
@@ -61,7 +73,7 @@ def with_keys(lines: DataFrame) -> DataFrame:
         bits = let(h(w), lambda x: F.struct(odd(x, 0).alias("a"), odd(x, 1).alias("b")))
         return F.struct(F.size(w).alias("n"), bits.alias("bits"), runs(w).alias("keys"))
 
-    found = lines.select("id", let(words(F.col("line")), described).alias("x"))
+    found = lines.select("id", let(_words(F.col("line")), described).alias("x"))
     return found.select("id", F.struct("x.n", "x.bits.a", "x.bits.b").alias("about"), "x.keys")
 
 
@@ -73,17 +85,18 @@ def _may_be_near(a: Column, b: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, at, line`` of every line with enough words, in the form that is compared."""
+    """``doc_id, at, line`` of every line that is long enough, in the form that is compared."""
     rows = docs.where("doc_id is not null and text is not null")
     rows = rows.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     rows = rows.select("doc_id", "at", F.trim(F.lower("line")).alias("line"))
-    return rows.where(F.substring_index("line", " ", MIN_WORDS - 1) != F.col("line"))
+    spaced = F.col("line").rlike(f"^[{GAP}]*+(?:[^{GAP}]++[{GAP}]++){{{MIN_WORDS - 1}}}[^{GAP}]")
+    return rows.where(spaced | F.col("line").rlike(f"(?:{UNSPACED}.*?){{{MIN_UNSPACED}}}"))
 
 
 def _spelled(line: Column) -> Column:
     """The line with one character for each word, so that edit distance counts words."""
     code = lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(0x8000)) + 0x3000)
-    return F.decode(F.unhex(F.array_join(F.transform(words(line), code), "")), "UTF-16BE")
+    return F.decode(F.unhex(F.array_join(F.transform(_words(line), code), "")), "UTF-16BE")
 
 
 def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
