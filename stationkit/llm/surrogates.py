@@ -23,7 +23,7 @@ from stationkit.llm.common import fresh, let, stored
 
 MALE = "Mr|Herr|Monsieur|Señor|Sr|Господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mademoiselle|Mme|Señora|Señorita|Sra|Госпожа"
-_GIVEN, _FAMILY = r"(\p{Lu}[\p{Ll}'-]+ )?+", r"(\p{Lu}[\p{Ll}'-]+)"
+_GIVEN, _FAMILY = r"(\p{Lu}[\p{Ll}'-]+ )?", r"(\p{Lu}[\p{Ll}'-]+)"
 
 #: Pattern groups in order. Kinds that start with "keep" are found but not replaced.
 FINDS = {
@@ -31,7 +31,7 @@ FINDS = {
     ("secret",): r"(?<![\p{L}\p{N}])([0-9a-f]{32,128}|[0-9A-F]{32,128})(?![\p{L}\p{N}])",
     ("ip",): r"(?<![\p{L}\p{N}.])(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})(?![\p{L}\p{N}]|\.\d)",
     ("card",): r"(?<![\p{L}\p{N}])(\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4})(?![\p{L}\p{N}])",
-    ("keep_country", "phone"): r"(?<![\p{L}\p{N}])(\+\d{1,3}[ .-]?)?+((?:\(\d{3}\) ?|\d{3}[ .-])?+\d{3}[ .-]\d{4})(?![\p{L}\p{N}])",
+    ("keep_country", "phone"): r"(?<![\p{L}\p{N}])(\+\d{1,3}[ .-]?)?((?:\(\d{3}\) ?|\d{3}[ .-])?\d{3}[ .-]\d{4})(?![\p{L}\p{N}])",
     ("keep_mr", "given_m", "family"): rf"(?<!\p{{L}})((?:{MALE})\.? ){_GIVEN}{_FAMILY}",
     ("keep_mrs", "given_f", "family"): rf"(?<!\p{{L}})((?:{FEMALE})\.? ){_GIVEN}{_FAMILY}",
 }
