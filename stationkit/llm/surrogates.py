@@ -1,7 +1,9 @@
 """Replacing personal data by surrogates of the same kind and form.
 
 E-mail and IP addresses, phone and card numbers, access tokens and names after
-a title are found by pattern. Each distinct one gets a surrogate made with a
+a title are found by pattern, and such a name also where the same document
+repeats it without the title. Nine digits in groups of three may be a quantity,
+so they need a country code or a word like "tel" to be a phone number. Each distinct one gets a surrogate made with a
 secret key: digits become digits, vowels vowels and consonants consonants of
 the same script, punctuation and capitals stay where they are, parts of an IP
 address stay valid, and given names keep an ending that suits the gender of
@@ -23,17 +25,34 @@ from stationkit.llm.common import fresh, let, stored
 
 MALE = "Mr|Herr|Monsieur|Señor|Sr|Господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mademoiselle|Mme|Señora|Señorita|Sra|Госпожа"
-_GIVEN, _FAMILY = r"(\p{Lu}[\p{Ll}'-]+ )?", r"(\p{Lu}[\p{Ll}'-]+)"
+_NAME = r"(\p{Lu}[\p{L}'’-]*\p{L}(?<!['’]s))"
+_NAMES = rf"(?:{_NAME}( ))?{_NAME}"
+NAMES = ["given_m", "given_f", "family"]
+_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+_COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_HEXTETS = r"[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})"
 
 #: Pattern groups in order. Kinds that start with "keep" are found but not replaced.
 FINDS = {
     ("email",): r"(?<![\p{L}\p{N}])([\p{L}\p{N}_%+-]++(?:\.[\p{L}\p{N}_%+-]++)*+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++)",
     ("secret",): r"(?<![\p{L}\p{N}])([0-9a-f]{32,128}|[0-9A-F]{32,128})(?![\p{L}\p{N}])",
+    ("keep_issuer", "token"): _START
+    + r"(gh[a-z]_|github_pat_|glpat-|xox[a-z]-|[spr]k[-_]|hf_|npm_|AKIA|ASIA|AIza|eyJ)((?=[\w.-]*\d)[\w-]{16,}+(?:\.[\w-]{8,}+)*+)" + _END,
+    ("token",): _START
+    + r"((?=[A-Za-z]*+\d)(?=[A-Z0-9]*+[a-z])(?=[a-z0-9]*+[A-Z])[A-Za-z0-9]{24,}+"
+    + r"|(?=[A-Za-z+/]*+\d)(?=[A-Z0-9+/]*+[a-z])(?=[a-z0-9+/]*+[A-Z])[A-Za-z0-9+/]{40}(?![+/]))" + _END,
+    ("ip6",): r"(?<![\p{L}\p{N}:.])"
+    + rf"({_HEXTETS}{{7}}|(?=[A-Fa-f:]*+\d)(?=(?::*[0-9A-Fa-f]){{4}})(?:{_HEXTETS}{{0,6}})?::(?:{_HEXTETS}{{0,6}})?)(?![\p{{L}}\p{{N}}:])",
     ("ip",): r"(?<![\p{L}\p{N}.])(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})(?![\p{L}\p{N}]|\.\d)",
     ("card",): r"(?<![\p{L}\p{N}])(\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4})(?![\p{L}\p{N}])",
     ("keep_country", "phone"): r"(?<![\p{L}\p{N}])(\+\d{1,3}[ .-]?)?((?:\(\d{3}\) ?|\d{3}[ .-])?\d{3}[ .-]\d{4})(?![\p{L}\p{N}])",
-    ("keep_mr", "given_m", "family"): rf"(?<!\p{{L}})((?:{MALE})\.? ){_GIVEN}{_FAMILY}",
-    ("keep_mrs", "given_f", "family"): rf"(?<!\p{{L}})((?:{FEMALE})\.? ){_GIVEN}{_FAMILY}",
+    ("keep_code", "phone"): rf"{_START}({_COUNTRY}[ .-]?(?:\(0\) ?)?)"
+    + r"((?=(?:[ ()./-]{0,2}\d){6})\(?\d{1,12}\)?(?:[ ./-]?\d{2,8}){0,5})" + _END,
+    ("phone",): r"(?<![\p{L}\p{N}]|\d[.,-])"
+    + r"(0\d(?:[ .-]?\d\d){4}|\(?0\d{2,4}\)?(?: ?[/-] ?| )\d{2,8}(?:[ -]?\d{2,5}){1,3}|[679]\d\d(?: \d\d){3}"
+    + r"|(?<=(?i:tel|tél|tlf|fono|móvil|phone|mobile|mobil|fon)\p{L}{0,4}[.:]{0,2} {0,2})\d{3}[ .-]?\d{3}[ .-]?\d{3})" + _END,
+    ("keep_mr", "given_m", "keep_space", "family"): rf"(?<!\p{{L}})((?:{MALE})\.? ){_NAMES}",
+    ("keep_mrs", "given_f", "keep_space", "family"): rf"(?<!\p{{L}})((?:{FEMALE})\.? ){_NAMES}",
 }
 PATTERN = "|".join(FINDS.values())
 KINDS = [kind for group in FINDS for kind in group]
@@ -89,6 +108,27 @@ def _segments(text: Column) -> Column:
     )
 
 
+def _with_mentions(segments: Column) -> Column:
+    """``segments`` with the names found in them also taken out of the text between."""
+    piece = lambda kind, value: F.struct(kind.alias("kind"), value.alias("value"))
+
+    def taken(all_: Column, names: Column) -> Column:
+        any_name = F.concat(F.lit(r"(?<!\p{L})("), F.array_join(F.transform(names, lambda n: n["value"]), "|"), F.lit(r")(?!\p{L})"))
+        kind = lambda v: F.get(F.filter(names, lambda n: n["value"] == v), F.lit(0))["kind"]
+        # Every second part is a name.
+        parts = lambda v: F.split(F.regexp_replace(v, any_name, F.lit(f"{OPEN}$1{OPEN}")), OPEN)
+        apart = lambda v: F.transform(parts(v), lambda x, i: piece(F.when(i % 2 == 1, kind(x)).otherwise("keep"), x))
+        return F.flatten(F.transform(all_, lambda s: F.when(s["kind"] == "keep", apart(s["value"])).otherwise(F.array(s))))
+
+    return let(
+        segments,
+        lambda s: let(
+            F.array_distinct(F.filter(s, lambda x: x["kind"].isin(NAMES))),
+            lambda names: F.when(F.size(names) > 0, taken(s, names)).otherwise(s),
+        ),
+    )
+
+
 def _entity(kind: Column, value: Column) -> Column:
     """What different spellings of one entity have in common."""
     numbers = F.regexp_replace(value, r"\D", "")
@@ -101,7 +141,7 @@ def _surrogate(key: str, kind: Column, entity: Column, attempt: Column) -> Colum
     draw = lambda i, n: F.pmod(F.xxhash64(secret, i), F.lit(n)).cast("int")
 
     def letter(c: Column, i: Column) -> Column:
-        new = F.when(kind == "secret", F.substring(F.lit(HEX), draw(i, 16) + 1, F.lit(1)))
+        new = F.when((kind == "secret") | ((kind == "ip6") & (c != ":")), F.substring(F.lit(HEX), draw(i, 16) + 1, F.lit(1)))
         for row in ALPHABETS:
             new = new.when(F.instr(F.lit(row), c) > 0, F.substring(F.lit(row), draw(i, len(row)) + 1, F.lit(1)))
         return new.otherwise(c)
@@ -116,15 +156,15 @@ def _surrogate(key: str, kind: Column, entity: Column, attempt: Column) -> Colum
     head = F.substring(entity, F.lit(1), F.length(entity) - F.length(tail))
     spelled = F.array_join(F.transform(F.split(head, ""), letter), "")
     cyrillic = entity.rlike(r"\p{IsCyrillic}")
-    ending = F.when(kind == "given_f", F.when(cyrillic, "а ").otherwise("a ")).when(
-        kind == "given_m", F.when(cyrillic, "н ").otherwise("n ")
+    ending = F.when(kind == "given_f", F.when(cyrillic, "а").otherwise("a")).when(
+        kind == "given_m", F.when(cyrillic, "н").otherwise("n")
     )
-    stem = F.substring(spelled, F.lit(1), F.length(spelled) - 2)
+    stem = F.substring(spelled, F.lit(1), F.length(spelled) - 1)
     longer = F.when(attempt > TRIES, F.substring(F.translate(secret, HEX, "aeioubdfgklmnrst"), F.lit(1), F.lit(12))).otherwise("")
     return (
         F.when(kind == "ip", F.array_join(F.transform(F.split(entity, r"\."), number), "."))
         .when(ending.isNotNull(), F.concat(stem, longer, ending))
-        .when(kind.isin("phone", "card", "secret"), spelled)
+        .when(kind.isin("phone", "card", "secret", "ip6"), spelled)
         .otherwise(F.concat(longer, spelled, tail))
     )
 
@@ -190,11 +230,11 @@ def with_surrogates(docs: DataFrame, key: str, count: str | None = None) -> Data
     """
     row, parts, n = fresh(docs, "_row"), fresh(docs, "_parts"), count or fresh(docs, "_found")
     # Most texts lack what every finding needs, and a quick look tells.
-    likely = docs["text"].rlike("[@0-9]") | docs["text"].rlike(rf"(?:{MALE}|{FEMALE})\.? \p{{Lu}}")
+    likely = docs["text"].rlike("[@0-9]|:[0-9A-Fa-f]{0,4}:") | docs["text"].rlike(rf"(?:{MALE}|{FEMALE})\.? \p{{Lu}}")
     found = F.coalesce(likely & docs["text"].rlike(PATTERN), F.lit(False))
     clean = docs.where(~found).withColumn(n, F.lit(0))
     hits = stored(
-        docs.where(found).withColumn(parts, _segments(docs["text"])).drop("text").withColumn(row, F.monotonically_increasing_id()),
+        docs.where(found).withColumn(parts, _with_mentions(_segments(docs["text"]))).drop("text").withColumn(row, F.monotonically_increasing_id()),
         "findings",
     )
     pieces = hits.select(F.col(row).alias("row"), F.posexplode(parts).alias("at", "part")).select(
