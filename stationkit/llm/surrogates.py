@@ -18,6 +18,8 @@ and only documents with findings are taken apart.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,7 +76,8 @@ HEX = "0123456789abcdef"
 #: Marks around a finding and between its groups: code points that no text uses.
 OPEN, NEXT, CLOSE = "﷐", "﷑", "﷒"
 
-#: After so many colliding tries the surrogate gets longer.
+#: After so many colliding tries surrogates come from a wider space: they get longer,
+#: and parts of an IP address may have any length.
 TRIES = 12
 
 
@@ -149,7 +152,7 @@ def _surrogate(key: str, kind: Column, entity: Column, attempt: Column) -> Colum
     def number(part: Column, i: Column) -> Column:
         n = F.length(part)
         return (
-            F.when(n == 1, draw(i, 10)).when(n == 2, draw(i, 90) + 10).otherwise(draw(i, 156) + 100).cast("string")
+            F.when(attempt > TRIES, draw(i, 256)).when(n == 1, draw(i, 10)).when(n == 2, draw(i, 90) + 10).otherwise(draw(i, 156) + 100).cast("string")
         )
 
     tail = F.when(kind == "email", F.regexp_extract(entity, r"\.[^.]*$", 0)).otherwise(F.lit(""))
@@ -161,10 +164,13 @@ def _surrogate(key: str, kind: Column, entity: Column, attempt: Column) -> Colum
     )
     stem = F.substring(spelled, F.lit(1), F.length(spelled) - 1)
     longer = F.when(attempt > TRIES, F.substring(F.translate(secret, HEX, "aeioubdfgklmnrst"), F.lit(1), F.lit(12))).otherwise("")
+    digits = F.when(attempt > TRIES, F.substring(F.translate(secret, HEX, "0123456789012345"), F.lit(1), F.lit(12))).otherwise("")
+    whole = F.regexp_replace(F.substring(secret, F.lit(1), F.lit(32)), r"(.{4})(?=.)", "$1:")
     return (
-        F.when(kind == "ip", F.array_join(F.transform(F.split(entity, r"\."), number), "."))
+        F.when((kind == "ip6") & (attempt > TRIES), whole)
+        .when(kind == "ip", F.array_join(F.transform(F.split(entity, r"\."), number), "."))
         .when(ending.isNotNull(), F.concat(stem, longer, ending))
-        .when(kind.isin("phone", "card", "secret", "ip6"), spelled)
+        .when(kind.isin("phone", "card", "secret", "ip6"), F.concat(spelled, digits))
         .otherwise(F.concat(longer, spelled, tail))
     )
 
@@ -195,13 +201,12 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
 
     Each round proposes a surrogate for what is left. A proposal fails if it
     is an entity itself, was given before, or goes to another entity that comes
-    first in order. Phone numbers and the like can fill their space; after
-    ``TRIES`` rounds the rest keeps its last proposal for numbers and gets
-    longer surrogates for words.
+    first in order. Phone numbers and the like can fill their space, so after
+    ``TRIES`` rounds proposals come from a wider one, until none fails.
     """
     entities = stored(entities.distinct(), "entities")
     left, done = entities, None
-    for attempt in range(TRIES + 2):
+    for attempt in count():
         proposal = _surrogate(key, F.col("kind"), F.col("entity"), F.lit(attempt))
         order = Window.partitionBy("kind", "surrogate").orderBy("entity")
         tried = left.withColumn("surrogate", proposal).withColumn("place", F.row_number().over(order))
@@ -211,8 +216,6 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
         taken = taken.distinct().withColumn("taken", F.lit(True))
         tried = tried.join(taken, ["kind", "surrogate"], "left")
         good = (F.col("place") == 1) & F.col("taken").isNull()
-        if attempt == TRIES + 1:
-            good = F.lit(True)
         tried = stored(tried.select("kind", "entity", "surrogate", good.alias("good")), "surrogates")
         given = tried.where("good").drop("good")
         done = given if done is None else done.unionByName(given)
