@@ -50,19 +50,18 @@ def with_keys(lines: DataFrame) -> DataFrame:
     ``about`` has the number of words ``n`` and, in 128 bits, whether an odd
     number of words fell on each bit. An edit changes two bits at most.
     """
-    h = lambda w: F.transform(w, lambda x: F.xxhash64(x))
 
     def runs(w: Column) -> Column:
-        padded = F.concat(F.array(F.lit("")), w, F.array(F.lit("")))
-
-        def run(x: Column, i: Column) -> Column:
-            three = [x if k == 0 else F.get(padded, i + 1 + k) for k in (-1, 0, 1)]
+        def run(padded: Column, x: Column, i: Column) -> Column:
+            three = [F.get(padded, i), x, F.get(padded, i + 2)]
             size = F.least(F.lit(63), sum((F.octet_length(t) for t in three), F.lit(0)))
             return F.shiftleft((63 - size).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*three), 7))
 
+        padded = F.concat(F.array(F.lit("")), w, F.array(F.lit("")))
+        all_runs = let(padded, lambda p: F.transform(w, lambda x, i: run(p, x, i)))
         n = F.size(w)
         lost = 3 * F.floor(n / WORDS_PER_EDIT) + F.greatest(F.lit(0), n % WORDS_PER_EDIT - 2)
-        return F.slice(F.sort_array(F.array_distinct(F.transform(w, run))), F.lit(1), (lost + 1).cast("int"))
+        return F.slice(F.sort_array(F.array_distinct(all_runs)), F.lit(1), (lost + 1).cast("int"))
 
     def odd(hashes: Column, half: int) -> Column:
         chosen = lambda x: F.shiftrightunsigned(x, 6).bitwiseAND(F.lit(1)).bitwiseXOR(F.lit(half)).cast("long")
@@ -70,7 +69,7 @@ def with_keys(lines: DataFrame) -> DataFrame:
         return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(bit(x)))
 
     def described(w: Column) -> Column:
-        bits = let(h(w), lambda x: F.struct(odd(x, 0).alias("a"), odd(x, 1).alias("b")))
+        bits = let(F.transform(w, lambda x: F.xxhash64(x)), lambda x: F.struct(odd(x, 0).alias("a"), odd(x, 1).alias("b")))
         return F.struct(F.size(w).alias("n"), bits.alias("bits"), runs(w).alias("keys"))
 
     found = lines.select("id", let(_words(F.col("line")), described).alias("x"))
