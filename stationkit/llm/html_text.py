@@ -44,6 +44,8 @@ ODD = re.compile(
 )
 NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 SPACE = re.compile(r"\s+")
+#: Characters that make a container beside the article a part of it.
+LEAST_TEXT = 100
 
 
 def _step(name: str, attributes: str) -> tuple[str, bool]:
@@ -54,19 +56,20 @@ def _step(name: str, attributes: str) -> tuple[str, bool]:
     return ".".join([name, *classes]), odd
 
 
-def blocks(page: str) -> Iterator[tuple[str, str, int]]:
-    """The page's text blocks outside boilerplate: path of the container, text, characters in links."""
+def blocks(page: str) -> Iterator[tuple[str, str, int, bool]]:
+    """The page's text blocks outside boilerplate: path of the container, text, characters in links, whether a headline."""
     open_: list[tuple[str, str, bool]] = []  # name, path, whether boilerplate
     text: list[str] = []
     linked = in_link = at = 0
+    headline = False
     size = len(page)
 
-    def closed() -> tuple[str, str, int] | None:
+    def closed() -> tuple[str, str, int, bool] | None:
         if not text:
             return None
         joined = SPACE.sub(" ", html.unescape("".join(text))).strip()
         text.clear()
-        return (open_[-1][1] if open_ else "", joined, linked) if joined else None
+        return (open_[-1][1] if open_ else "", joined, linked, headline) if joined else None
 
     while at < size:
         m = MARKUP.search(page, at)
@@ -92,6 +95,7 @@ def blocks(page: str) -> Iterator[tuple[str, str, int]]:
             if found := closed():
                 yield found
             linked = in_link = 0
+            headline = name == "h1" and not closing
             if name not in CONTAINERS:
                 continue
             if closing:
@@ -106,14 +110,14 @@ def blocks(page: str) -> Iterator[tuple[str, str, int]]:
         yield found
 
 
-def scores(found: list[tuple[str, str, int]]) -> dict[str, float]:
+def scores(found: list[tuple[str, str, int, bool]]) -> dict[str, float]:
     """How much text each container holds, without that in links.
 
     Text counts fully for an article or main element around it, else for its
     own container and half for the one above.
     """
     out: dict[str, float] = defaultdict(float)
-    for path, text, linked in found:
+    for path, text, linked, _ in found:
         steps, gain = path.split(">"), max(0, len(text) - 2 * linked)
         whole = [i for i, s in enumerate(steps) if s.split(".")[0] in ("article", "main")]
         if whole:
@@ -125,13 +129,45 @@ def scores(found: list[tuple[str, str, int]]) -> dict[str, float]:
     return out
 
 
-def main_text(found: list[tuple[str, str, int]], path: str | None) -> str:
-    """The blocks at ``path`` and below, or at the page's own best container."""
-    inside = lambda p: [t for q, t, _ in found if q == p or q.startswith(f"{p}>")]
-    if path is not None and (texts := inside(path)):
-        return "\n\n".join(texts)
-    own = scores(found)
-    return "\n\n".join(inside(max(own, key=own.get))) if own else ""
+def _inside(path: str, outer: str) -> bool:
+    return path == outer or path.startswith(f"{outer}>")
+
+
+def _with_neighbours(found: list[tuple[str, str, int, bool]], path: str) -> list[str]:
+    """The blocks at ``path`` and below, and what belongs to the same article beside it.
+
+    An article or main element is whole. Else the headline, lead or further
+    sections may lie in other containers under the one above, or higher up if
+    only that holds the headline. Containers with many links or little text
+    are left out.
+    """
+    steps = path.split(">")
+    whole = any(s.split(".")[0] in ("article", "main") for s in steps) or steps[-1].split(".")[0] in ("html", "body")
+    if whole or len(steps) == 1:
+        return [t for q, t, _, _ in found if _inside(q, path)]
+    above = steps[:-1]
+    headlines = [q for q, _, _, headline in found if headline]
+    while len(above) > 1 and headlines and not any(_inside(q, ">".join(above)) for q in headlines):
+        above.pop()
+    outer, depth = ">".join(above), len(above) + 1
+    # Blocks directly in the outer container stand for themselves.
+    part = lambda i, q: i if q == outer else ">".join(q.split(">")[:depth])
+    size: dict[int | str, list[int]] = defaultdict(lambda: [0, 0])
+    for i, (q, text, linked, headline) in enumerate(found):
+        if _inside(q, outer) and not _inside(q, path):
+            total = size[part(i, q)]
+            total[0] += len(text) + headline * LEAST_TEXT
+            total[1] += linked
+    beside = {k for k, (n, linked) in size.items() if 4 * linked <= n and (n >= LEAST_TEXT or isinstance(k, int))}
+    return [t for i, (q, t, _, _) in enumerate(found) if _inside(q, path) or _inside(q, outer) and part(i, q) in beside]
+
+
+def main_text(found: list[tuple[str, str, int, bool]], path: str | None) -> str:
+    """The article at ``path``, or at the page's own best container."""
+    if path is None or not any(_inside(q, path) for q, _, _, _ in found):
+        own = scores(found)
+        path = max(own, key=own.get) if own else None
+    return "\n\n".join(_with_neighbours(found, path)) if path is not None else ""
 
 
 def extracted(pages: DataFrame) -> DataFrame:
