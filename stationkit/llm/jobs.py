@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from stationkit.llm import (
     byte_bpe,
+    centroids,
     html_text,
+    languages,
     line_dedup,
     mixing,
     near_duplicates,
@@ -62,6 +64,19 @@ def token_digests(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "digest.*")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document by its text. A quarter of them, ``held_out``, teaches nothing."""
+    docs = read(spark, data_dir, "documents")
+    docs = docs.select("doc_id", F.coalesce(languages.held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "text", "lang")
+    model = languages.learned(docs.where("not held_out"))
+    return languages.with_language(docs, model, ["doc_id", "held_out"])
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster of 16, its distance, and the inertia of the clustering."""
+    return centroids.clusters(read(spark, data_dir, "embeddings"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes every page to WARC archives and lists the records read back from them."""
     index = warc.write_archives(read(spark, data_dir, "pages"))
