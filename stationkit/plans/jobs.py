@@ -10,14 +10,17 @@ folder named by ``spark.checkpoint.dir`` and return the rows as written.
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationkit.operators import (
     approx,
+    backtest,
     climatology,
     evaluation,
+    neighbours,
     precipitation,
     quality,
     regions,
@@ -37,7 +40,7 @@ from stationkit.operators.forecast import (
 )
 from stationkit.session import output_path
 from stationkit.sources.reading_files import lines_of_kind, parse_reading_lines
-from stationkit.sources.ingest import ingest_parsed
+from stationkit.sources.ingest import append_new_lines, delivered_readings_path, ingest_parsed, read_valid
 from stationkit.sources.sinks import read_report, write_and_reload_report, write_report
 from stationkit.sources.stations import (
     parse_station_list,
@@ -87,6 +90,9 @@ ELAPSED_DATE = dt.date(1990, 7, 4)
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 42
 
+NEIGHBOUR_KM = 100.0
+BACKTEST_KERNELS = [SUM_KERNEL, KernelSpec(h_date=3.0)]
+
 MONTH31_KERNEL = KernelSpec(date_gap="month31")
 FORWARD_KERNEL = KernelSpec(date_gap="leap_year", hour_gap="forward")
 
@@ -126,10 +132,47 @@ def _report(
 # ---------------------------------------------------------------- reports
 
 
+class ReadingTables(NamedTuple):
+    """The tables that the climate reports are made from."""
+
+    temperature: DataFrame
+    precipitation: DataFrame
+    region_stations: DataFrame
+
+
+#: The climate reports: rows, columns to sort by, and whether ascending.
+CLIMATE_REPORTS = {
+    "yearly_extremes": (lambda t: temperature.yearly_extremes(t.temperature, EXTREMES_YEARS), ["max_temp"], False),
+    "monthly_warm_readings": (
+        lambda t: temperature.monthly_warm_readings(t.temperature, WARM_THRESHOLD, WARM_YEARS), ["n_readings"], False
+    ),
+    "monthly_warm_stations": (
+        lambda t: temperature.monthly_warm_stations(t.temperature, WARM_THRESHOLD, WARM_YEARS), ["n_stations"], False
+    ),
+    "station_monthly_mean": (lambda t: temperature.station_monthly_mean(t.temperature, MEAN_YEARS), ["avg_temp"], False),
+    "station_screening": (
+        lambda t: precipitation.screen_stations(t.temperature, t.precipitation, TEMP_BAND, PRECIP_BAND),
+        ["max_daily_precip"], False,
+    ),
+    "regional_monthly_precip": (
+        lambda t: regions.regional_monthly_precip(t.precipitation, t.region_stations, REGION, PRECIP_YEARS),
+        ["year", "month"], True,
+    ),
+}
+
+
+def _reading_tables(spark: SparkSession, data_dir: str) -> ReadingTables:
+    return ReadingTables(_temps(spark, data_dir), _precip(spark, data_dir), _region_stations(spark, data_dir))
+
+
+def _climate_report(spark: SparkSession, name: str, tables: ReadingTables) -> DataFrame:
+    rows, by, ascending = CLIMATE_REPORTS[name]
+    return _report(spark, name, rows(tables), by, ascending)
+
+
 def yearly_extremes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly highest and lowest temperature, 1950-2014, as a text report."""
-    df = temperature.yearly_extremes(_temps(spark, data_dir), EXTREMES_YEARS)
-    return _report(spark, "yearly_extremes", df, ["max_temp"], False)
+    return _climate_report(spark, "yearly_extremes", _reading_tables(spark, data_dir))
 
 
 def yearly_extremes_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,14 +195,12 @@ def yearly_warmest_stations_report(spark: SparkSession, data_dir: str) -> DataFr
 
 def monthly_warm_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings at or above 10 degrees per month of 1950-2014."""
-    df = temperature.monthly_warm_readings(_temps(spark, data_dir), WARM_THRESHOLD, WARM_YEARS)
-    return _report(spark, "monthly_warm_readings", df, ["n_readings"], False)
+    return _climate_report(spark, "monthly_warm_readings", _reading_tables(spark, data_dir))
 
 
 def monthly_warm_stations_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stations with a reading at or above 10 degrees per month."""
-    df = temperature.monthly_warm_stations(_temps(spark, data_dir), WARM_THRESHOLD, WARM_YEARS)
-    return _report(spark, "monthly_warm_stations", df, ["n_stations"], False)
+    return _climate_report(spark, "monthly_warm_stations", _reading_tables(spark, data_dir))
 
 
 def monthly_warm_counts_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,24 +211,47 @@ def monthly_warm_counts_all_years(spark: SparkSession, data_dir: str) -> DataFra
 
 def station_monthly_mean_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain mean temperature per station and month, 1960-2014."""
-    df = temperature.station_monthly_mean(_temps(spark, data_dir), MEAN_YEARS)
-    return _report(spark, "station_monthly_mean", df, ["avg_temp"], False)
+    return _climate_report(spark, "station_monthly_mean", _reading_tables(spark, data_dir))
 
 
 def station_screening_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations with peak temperature 25-30 and wettest day 100-200 mm."""
-    df = precipitation.screen_stations(
-        _temps(spark, data_dir), _precip(spark, data_dir), TEMP_BAND, PRECIP_BAND
-    )
-    return _report(spark, "station_screening", df, ["max_daily_precip"], False)
+    return _climate_report(spark, "station_screening", _reading_tables(spark, data_dir))
 
 
 def regional_monthly_precip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean monthly precipitation over one region's stations, 1993-2016."""
-    df = regions.regional_monthly_precip(
-        _precip(spark, data_dir), _region_stations(spark, data_dir), REGION, PRECIP_YEARS
+    return _climate_report(spark, "regional_monthly_precip", _reading_tables(spark, data_dir))
+
+
+def climate_reports_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads delivered files and makes all climate reports over old and new readings.
+
+    New lines are added to the lasting readings tables first. Each report is then
+    written as a new text folder over the stored readings and all delivered ones.
+    Returns one row for every value in the reports, ``year``, ``month`` and
+    ``station`` being 0 where a report has no such column.
+    """
+    path = delivered_readings_path(spark, data_dir)
+    append_new_lines(spark, parse_reading_lines(read_table(spark, data_dir, "reading_lines")), path)
+    stored = _reading_tables(spark, data_dir)
+    delivered = lambda kind: read_valid(spark, path, kind).select(*stored.temperature.columns)
+    tables = ReadingTables(
+        stored.temperature.unionByName(delivered("temperature")),
+        stored.precipitation.unionByName(delivered("precipitation")),
+        stored.region_stations,
     )
-    return _report(spark, "regional_monthly_precip", df, ["year", "month"], True)
+    found = None
+    for name in CLIMATE_REPORTS:
+        report = _climate_report(spark, name, tables)
+        measures = [c for c in report.columns if c not in {"year", "month", "station"}]
+        key = lambda c, kind: (F.col(c) if c in report.columns else F.lit(0)).cast(kind).alias(c)
+        values = F.explode(F.array(*(F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in measures)))
+        rows = report.select(
+            F.lit(f"{name}_report").alias("report"), key("year", "int"), key("month", "int"), key("station", "long"), values.alias("x")
+        ).select("report", "x.measure", "year", "month", "station", "x.value")
+        found = rows if found is None else found.unionByName(rows)
+    return found
 
 
 def named_view_yearly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,6 +445,11 @@ def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.conflicting_readings(_temps(spark, data_dir), _precip(spark, data_dir))
 
 
+def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's temperature beside what stations within 100 km measured at the same time."""
+    return neighbours.neighbour_check(_temps(spark, data_dir), _coords(spark, data_dir), NEIGHBOUR_KM)
+
+
 def region_list_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region list entries that are repeated, unknown or shared between regions."""
     return quality.region_list_problems(
@@ -389,15 +458,13 @@ def region_list_problems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_reading_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """Valid readings of one kind's delivered files; bad lines are quarantined.
+    """Adds one kind's delivered files to its lasting readings table and returns the table.
 
-    Valid rows are appended to a readings table and invalid lines, with
-    their reason, to a quarantine table, both below the shared folder.
-    The returned rows are the valid ones of this run.
+    Invalid lines go to a quarantine table beside it, with their reason. Lines
+    that an earlier load already added are not added again.
     """
     lines = lines_of_kind(read_table(spark, data_dir, "reading_lines"), kind)
-    parsed = parse_reading_lines(lines)
-    return ingest_parsed(spark, parsed, kind, output_path(spark, "ingest", f"{kind}_files"))
+    return ingest_parsed(spark, parse_reading_lines(lines), kind, delivered_readings_path(spark, data_dir))
 
 
 def load_temperature_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -587,6 +654,11 @@ def kernel_forecast_station_holdout(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def kernel_forecast_leave_out_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast error per station when every reading is forecast from earlier days only."""
+    return backtest.backtest_errors(_temps(spark, data_dir), _coords(spark, data_dir), BACKTEST_KERNELS)
+
+
 # ---------------------------------------------------------------- approximate statistics
 
 

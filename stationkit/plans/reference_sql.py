@@ -395,6 +395,21 @@ SELECT r.station, r.date, r.time, r.value, r.quality, s.latitude, s.longitude
 FROM temperature_readings r JOIN stations s ON r.station = s.station
 """
 
+NEIGHBOUR_TEMPERATURES_100_KM = f"""
+WITH {STATIONS_CTE},
+r AS (
+    SELECT t.station, t.date, t.time, any_value(s.latitude) AS lat, any_value(s.longitude) AS lon,
+           CAST(sum(CAST(t.value AS DECIMAL(18,6))) AS DOUBLE) / count(*) AS value
+    FROM temperature_readings t JOIN stations s ON t.station = s.station
+    WHERE t.value IS NOT NULL AND t.time IS NOT NULL GROUP BY 1, 2, 3),
+pairs AS (
+    SELECT a.station, a.date, a.time, a.value, b.value AS other, {_km('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS km
+    FROM r a JOIN r b ON a.date = b.date AND a.time = b.time AND a.station <> b.station)
+SELECT station, date, time, value,
+       sum(exp(-pow(km / 50, 2)) * other) / sum(exp(-pow(km / 50, 2))) AS expected, count(*) AS n_neighbours
+FROM pairs WHERE km <= 100 GROUP BY 1, 2, 3, 4
+"""
+
 READINGS_OF_UNKNOWN_STATIONS = f"""
 WITH {STATIONS_CTE}, tagged AS (
     SELECT 'temperature' AS source, station, date FROM temperature_readings
@@ -505,6 +520,32 @@ VALID_TEMPERATURE_FILE_LINES = _reading_lines_sql("temperature-")
 VALID_PRECIPITATION_FILE_LINES = _reading_lines_sql("precipitation-")
 VALID_READING_FILE_LINES = _reading_lines_sql("", with_kind=True)
 
+_CLIMATE_REPORTS = [
+    ("yearly_extremes_report", YEARLY_EXTREMES_1950_2014, "year, 0, 0", ["max_temp", "min_temp"]),
+    ("monthly_warm_readings_report", MONTHLY_WARM_READINGS_1950_2014, "year, month, 0", ["n_readings"]),
+    ("monthly_warm_stations_report", MONTHLY_WARM_STATIONS_1950_2014, "year, month, 0", ["n_stations"]),
+    ("station_monthly_mean_report", STATION_MONTHLY_MEAN_1960_2014, "year, month, station", ["avg_temp"]),
+    ("station_screening_report", STATION_SCREENING_25_30_100_200, "0, 0, station", ["max_daily_precip", "max_temp"]),
+    ("regional_monthly_precip_report", REGION_MONTHLY_PRECIP_LINDMARK, "year, month, 0", ["avg_precip"]),
+]
+
+CLIMATE_REPORTS_WITH_DELIVERED_FILES = f"""
+WITH temperature_readings AS (
+    SELECT station, date, time, value, quality FROM main.temperature_readings
+    UNION ALL SELECT station, date, time, value, quality FROM ({VALID_TEMPERATURE_FILE_LINES})),
+precipitation_readings AS (
+    SELECT station, date, time, value, quality FROM main.precipitation_readings
+    UNION ALL SELECT station, date, time, value, quality FROM ({VALID_PRECIPITATION_FILE_LINES})),
+found(report, measure, year, month, station, value) AS (
+""" + "UNION ALL\n".join(
+    f"SELECT '{name}', '{measure}', {keys}, CAST({measure} AS DOUBLE) FROM ({rows})\n"
+    for name, rows, keys, measures in _CLIMATE_REPORTS
+    for measure in measures
+) + """)
+SELECT report, measure, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
+       CAST(station AS BIGINT) AS station, value FROM found
+"""
+
 
 def _kernel_forecast(
     targets: str,

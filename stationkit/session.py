@@ -7,6 +7,7 @@ wrote and a restarted job finds its progress again.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,6 +52,11 @@ def state_path(spark: SparkSession, kind: str, name: str) -> str:
     return f"{shared_dir(spark)}/{kind}/{name}"
 
 
+def folder_tag(data_dir: str) -> str:
+    """A short name for a data folder, the same in every run."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def path_kind(spark: SparkSession, path: str) -> str | None:
     """``"dir"``, ``"file"`` or ``None`` (missing), through the Hadoop file system.
 

@@ -1,29 +1,23 @@
 """Reports kept up to date as readings arrive (Structured Streaming).
 
-Each job reads a table as a file stream, keeps running aggregates in Spark's
-state store and, after every micro-batch, upserts the keys that changed into
-a result table. Progress lives in a checkpoint below the shared folder:
+Each job reads a table as a file stream and keeps running aggregates in Spark's
+state store. Every micro-batch writes the whole current result as a plain Parquet
+table. Progress lives in a checkpoint below the shared folder:
 
 - a restart resumes from the last committed batch, so rows are neither lost
   nor counted twice;
-- the sink is idempotent: batch ``n`` writes its changed rows to the folder
-  ``batch=n`` with overwrite, so a batch replayed after a failure replaces
-  its own earlier output instead of adding to it;
-- the current result is, per key, the row of the latest batch. Every
-  ``COMPACT_AFTER_BATCHES`` batches a snapshot of the latest rows is written,
-  and readers skip the batch folders it covers.
+- batch ``n`` writes to the folder ``batch=n``, so a batch replayed after a
+  failure replaces its own earlier output; the result is the latest folder.
 
 No watermark is set: late rows, however old, update their own group and
 nothing is dropped. State holds one entry per group (station-day, station-
 month or year), which is bounded by the network and the calendar, not by the
 number of readings. For large networks run these jobs with the RocksDB
-state store provider.
+state store provider. Folders of earlier batches may be deleted at any time.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
@@ -32,8 +26,8 @@ from pyspark.sql import types as T
 from stationkit import schemas
 from stationkit.operators.common import broadcast_if_small, exact_sum
 from stationkit.operators.regions import region_members
-from stationkit.session import numbered_children, path_kind, state_path
-from stationkit.sources.ingest import LANDED, write_landed
+from stationkit.session import folder_tag, numbered_children, path_kind, state_path
+from stationkit.sources.ingest import append_new_lines, delivered_readings_path, read_valid
 from stationkit.sources.reading_files import parse_reading_lines
 from stationkit.sources.tables import read_table, table_path
 
@@ -41,14 +35,10 @@ from stationkit.sources.tables import read_table, table_path
 # batches (each commits state once), small enough to bound a batch's size.
 STREAM_FILES_PER_BATCH = 256
 
-# A snapshot of the latest rows is written once this many batches have been
-# added since the previous one.
-COMPACT_AFTER_BATCHES = 32
-
 # Version of the checkpoint and result-table layout. It is part of every job
 # folder name, so a release that changes the layout starts fresh state
 # instead of resuming state it cannot read.
-STATE_LAYOUT_VERSION = 3
+STATE_LAYOUT_VERSION = 4
 REGION = "Lindmark"
 PRECIP_YEARS = (1993, 2016)
 WARM_THRESHOLD = 10.0
@@ -72,15 +62,7 @@ def read_table_stream(
 
 def _job_folder(spark: SparkSession, name: str, data_dir: str) -> str:
     """Stable per job and input, so a rerun resumes from its checkpoint."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return state_path(spark, "streams", f"{name}-v{STATE_LAYOUT_VERSION}-{tag}")
-
-
-def _upsert_batch(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    return write
+    return state_path(spark, "streams", f"{name}-v{STATE_LAYOUT_VERSION}-{folder_tag(data_dir)}")
 
 
 CATCH_UP = {"availableNow": True}
@@ -97,17 +79,32 @@ def _run(writer, trigger: dict | None) -> StreamingQuery:
     return query
 
 
-def run_upserts(
-    updates: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Runs a streaming aggregate; changed groups of every micro-batch are
-    written to ``table_path``."""
+def write_result(path: str):
+    """Writes the current result of a batch as a table of its own below ``path``."""
+
+    def write(result: DataFrame, batch_id: int) -> None:
+        result.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    return write
+
+
+def current_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table that the latest finished batch wrote below ``path``; no rows before the first one."""
+    for batch in reversed(numbered_children(spark, path, "batch")):
+        if path_kind(spark, f"{path}/batch={batch}/_SUCCESS"):
+            return spark.read.schema(schema).parquet(f"{path}/batch={batch}")
+    return spark.createDataFrame([], schema)
+
+
+def maintained(groups: DataFrame, folder: str, trigger: dict | None = None) -> DataFrame:
+    """Runs a streaming aggregate over what has arrived and returns its current result."""
     writer = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_batch(table_path))
+        groups.writeStream.outputMode("complete")
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .foreachBatch(write_result(f"{folder}/table"))
     )
-    return _run(writer, trigger)
+    _run(writer, trigger)
+    return current_result(groups.sparkSession, f"{folder}/table", groups.schema)
 
 
 def run_appends(
@@ -122,81 +119,6 @@ def run_appends(
     return _run(writer, trigger)
 
 
-def _snapshots(result_path: str) -> str:
-    return f"{result_path}_snapshots"
-
-
-def _finished_snapshots(spark: SparkSession, result_path: str) -> dict[int, str]:
-    """Last covered batch and folder of every snapshot that was written to its end.
-
-    Each attempt has its own folder, so one that a stop cut short is ignored
-    and the next run writes the snapshot anew.
-    """
-    found = {}
-    for upto in numbered_children(spark, _snapshots(result_path), "upto"):
-        folder = f"{_snapshots(result_path)}/upto={upto}"
-        for attempt in numbered_children(spark, folder, "attempt"):
-            if path_kind(spark, f"{folder}/attempt={attempt}/_SUCCESS"):
-                found[upto] = f"{folder}/attempt={attempt}"
-    return found
-
-
-def _latest_with_batch(
-    spark: SparkSession, result_path: str, keys: list[str], schema: T.StructType
-) -> DataFrame | None:
-    """Per key, the latest row and the batch that wrote it.
-
-    Reads the newest snapshot (if any) and only the batches written after
-    it; the batch filter prunes older batch folders at listing time.
-    """
-    full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-    snaps = _finished_snapshots(spark, result_path)
-    upto = max(snaps, default=-1)
-    parts = []
-    if snaps:
-        parts.append(spark.read.schema(full).parquet(snaps[upto]))
-    if path_kind(spark, result_path) is not None:
-        newer = spark.read.schema(full).parquet(result_path).where(F.col("batch") > F.lit(upto))
-        parts.append(newer)
-    if not parts:
-        return None
-    table = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    values = [c for c in schema.names if c not in keys]
-    best = F.max_by(F.struct(*values, "batch"), F.col("batch")).alias("row")
-    return table.groupBy(*keys).agg(best).select(
-        *keys, *[F.col(f"row.{c}").alias(c) for c in values], F.col("row.batch").alias("batch")
-    )
-
-
-def latest_rows(
-    spark: SparkSession, result_path: str, keys: list[str], schema: T.StructType
-) -> DataFrame:
-    """Per key, the row written by the latest batch."""
-    latest = _latest_with_batch(spark, result_path, keys, schema)
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return latest.drop("batch")
-
-
-def compact_upserts(
-    spark: SparkSession, result_path: str, keys: list[str], schema: T.StructType
-) -> None:
-    """Writes a snapshot of the latest rows once enough batches have piled up.
-
-    The snapshot is a new folder named after the last batch it covers;
-    readers then skip every batch folder up to it. Nothing is deleted.
-    """
-    batches = numbered_children(spark, result_path, "batch")
-    upto = max(_finished_snapshots(spark, result_path), default=-1)
-    newer = [b for b in batches if b > upto]
-    if len(newer) < COMPACT_AFTER_BATCHES:
-        return
-    latest = _latest_with_batch(spark, result_path, keys, schema)
-    folder = f"{_snapshots(result_path)}/upto={newer[-1]}"
-    attempts = numbered_children(spark, folder, "attempt")
-    latest.write.mode("errorifexists").parquet(f"{folder}/attempt={max(attempts, default=0) + 1}")
-
-
 def streaming_monthly_warm_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``year, month, n_readings, n_stations`` over a stream of temperature rows.
 
@@ -210,9 +132,7 @@ def streaming_monthly_warm_counts(spark: SparkSession, data_dir: str) -> DataFra
         .groupBy(F.year("date").alias("year"), F.month("date").alias("month"), "station")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    run_upserts(counts, f"{folder}/table", f"{folder}/checkpoint")
-    compact_upserts(spark, f"{folder}/table", ["year", "month", "station"], counts.schema)
-    table = latest_rows(spark, f"{folder}/table", ["year", "month", "station"], counts.schema)
+    table = maintained(counts, folder)
     return table.groupBy("year", "month").agg(
         F.sum("n").alias("n_readings"), F.count(F.lit(1)).alias("n_stations")
     )
@@ -227,9 +147,7 @@ def streaming_yearly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.year("date").alias("year"))
         .agg(F.max("value").alias("max_temp"), F.min("value").alias("min_temp"))
     )
-    run_upserts(extremes, f"{folder}/table", f"{folder}/checkpoint")
-    compact_upserts(spark, f"{folder}/table", ["year"], extremes.schema)
-    return latest_rows(spark, f"{folder}/table", ["year"], extremes.schema)
+    return maintained(extremes, folder)
 
 
 def streaming_station_daily_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,9 +162,7 @@ def streaming_station_daily_precipitation(spark: SparkSession, data_dir: str) ->
             F.count(F.lit(1)).alias("n_readings"),
         )
     )
-    run_upserts(daily, f"{folder}/table", f"{folder}/checkpoint")
-    compact_upserts(spark, f"{folder}/table", ["station", "date"], daily.schema)
-    table = latest_rows(spark, f"{folder}/table", ["station", "date"], daily.schema)
+    table = maintained(daily, folder)
     return table.select(
         "station", "date", F.col("total").cast("double").alias("daily_precip"), "n_readings"
     )
@@ -269,12 +185,9 @@ def streaming_station_monthly_mean(spark: SparkSession, data_dir: str) -> DataFr
             F.count(F.lit(1)).alias("n"),
         )
     )
-    keys = ["year", "month", "station"]
-    run_upserts(sums, f"{folder}/table", f"{folder}/checkpoint")
-    compact_upserts(spark, f"{folder}/table", keys, sums.schema)
-    table = latest_rows(spark, f"{folder}/table", keys, sums.schema)
+    table = maintained(sums, folder)
     return table.select(
-        *keys, (F.col("total").cast("double") / F.col("n")).alias("avg_temp")
+        "year", "month", "station", (F.col("total").cast("double") / F.col("n")).alias("avg_temp")
     )
 
 
@@ -299,42 +212,27 @@ def streaming_regional_monthly_precip(spark: SparkSession, data_dir: str) -> Dat
         .groupBy("station", F.year("date").alias("year"), F.month("date").alias("month"))
         .agg(exact_sum("value").alias("total"))
     )
-    run_upserts(totals, f"{folder}/table", f"{folder}/checkpoint")
-    compact_upserts(spark, f"{folder}/table", ["station", "year", "month"], totals.schema)
-    table = latest_rows(spark, f"{folder}/table", ["station", "year", "month"], totals.schema)
+    table = maintained(totals, folder)
     return table.groupBy("year", "month").agg(
         (F.sum("total").cast("double") / F.count(F.lit(1))).alias("avg_precip")
     )
 
 
-INGEST_COLUMNS = ["kind", "file", "line_no", "station", "date", "time", "value", "quality"]
-
-
 def streaming_reading_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parses delivered reading lines as they arrive.
+    """Adds delivered reading lines to the lasting readings tables as they arrive.
 
-    Each micro-batch is landed in one write, valid rows and quarantined lines
-    (with their reason) as two partitions; a batch overwrites only its own
-    folder, so a replayed batch never duplicates lines. Returns the valid
-    rows: one per valid line.
+    The tables are those that the batch loads fill. A batch adds only lines that
+    they don't hold yet, so a replayed batch repeats nothing. Returns all valid
+    rows of both kinds: one per valid line.
     """
     folder = _job_folder(spark, "reading_file_ingest", data_dir)
     lines = read_table_stream(spark, data_dir, "reading_lines", schemas.READING_LINES)
-    parsed = parse_reading_lines(lines)
-    landed = f"{folder}/landed"
+    path = delivered_readings_path(spark, data_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_landed(batch, f"{landed}/batch={batch_id}", mode="overwrite")
+        append_new_lines(batch.sparkSession, batch, path)
 
-    run_appends(parsed, write, f"{folder}/checkpoint")
-    schema = T.StructType(
-        [T.StructField("kind", T.StringType()), *schemas.PARSED_READINGS.fields]
-    )
-    if path_kind(spark, landed) is None:
-        return spark.createDataFrame([], schema)
-    return (
-        spark.read.schema(T.StructType([*LANDED.fields, T.StructField("outcome", T.StringType())]))
-        .parquet(landed)
-        .where(F.col("outcome") == "valid")
-        .select(*INGEST_COLUMNS)
-    )
+    run_appends(parse_reading_lines(lines), write, f"{folder}/checkpoint")
+    if path_kind(spark, path) is None:
+        return spark.createDataFrame([], T.StructType([T.StructField("kind", T.StringType()), *schemas.PARSED_READINGS.fields]))
+    return read_valid(spark, path)

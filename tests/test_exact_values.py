@@ -1,4 +1,4 @@
-"""Values keep their digits: sums, far forecasts, quoted reports, stopped snapshots."""
+"""Values keep their digits: sums, far forecasts, quoted reports, loads without valid lines."""
 
 from __future__ import annotations
 
@@ -14,7 +14,6 @@ from stationkit.operators.temperature import station_monthly_mean
 from stationkit.sources.ingest import ingest_parsed
 from stationkit.sources.reading_files import parse_reading_lines
 from stationkit.sources.sinks import read_report, write_report
-from stationkit.streaming import incremental
 
 
 def _readings(spark, rows):
@@ -57,18 +56,3 @@ def test_delivery_without_valid_lines_loads_nothing(spark):
     )
     path = os.path.join(tempfile.mkdtemp(prefix="landed-"), "t")
     assert ingest_parsed(spark, parse_reading_lines(lines), "temperature", path).count() == 0
-
-
-def test_unfinished_snapshot_hides_nothing(spark, monkeypatch):
-    monkeypatch.setattr(incremental, "COMPACT_AFTER_BATCHES", 2)
-    path = os.path.join(tempfile.mkdtemp(prefix="upserts-"), "table")
-    rows = spark.range(3).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
-    for batch in range(2):
-        rows.write.parquet(f"{path}/batch={batch}")
-    incremental.compact_upserts(spark, path, ["k"], rows.schema)
-    [(upto, folder)] = incremental._finished_snapshots(spark, path).items()
-    os.rename(f"{folder}/_SUCCESS", f"{folder}/stopped")  # as if the run had ended here
-    latest = lambda: sorted(map(tuple, incremental.latest_rows(spark, path, ["k"], rows.schema).collect()))
-    assert upto == 1 and latest() == [(0, 0), (1, 2), (2, 4)]
-    incremental.compact_upserts(spark, path, ["k"], rows.schema)
-    assert list(incremental._finished_snapshots(spark, path)) == [1] and len(latest()) == 3

@@ -72,9 +72,11 @@ CASES = [
     (jobs.station_total_precipitation, sql.STATION_TOTAL_PRECIPITATION),
     (jobs.station_monthly_precipitation, sql.STATION_MONTHLY_PRECIPITATION_1993_2016),
     (jobs.top_station_monthly_means, sql.TOP_1000_STATION_MONTHLY_MEANS),
+    (jobs.neighbour_temperature_check, sql.NEIGHBOUR_TEMPERATURES_100_KM),
     (jobs.station_seasonal_normals, sql.STATION_SEASONAL_NORMALS_7_DAYS),
     (jobs.region_warming_trend, sql.REGION_WARMING_TREND),
     (jobs.clean_reading_history, sql.CLEAN_READING_HISTORY),
+    (jobs.climate_reports_from_files, sql.CLIMATE_REPORTS_WITH_DELIVERED_FILES),
     (incremental.streaming_monthly_warm_counts, sql.MONTHLY_WARM_COUNTS_ALL_YEARS),
     (incremental.streaming_yearly_extremes, sql.YEARLY_EXTREMES_ALL_YEARS),
     (incremental.streaming_station_daily_precipitation, sql.STATION_DAILY_PRECIPITATION),

@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+from stationkit import schemas
 from stationkit.operators import precipitation as P
 from stationkit.operators import temperature as T
+from stationkit.plans import jobs
+from stationkit.sources import ingest
 from stationkit.sources.tables import read_table
 from stationkit.streaming import incremental
 
@@ -59,16 +62,17 @@ def test_stream_resumes_without_loss_or_double_counting(spark, small_dir, monkey
 def test_replayed_batches_replace_their_own_output(spark):
     from stationkit.sources.ingest import read_quarantine, read_valid, write_landed
     from stationkit.sources.reading_files import parse_reading_lines
-    from stationkit import schemas
 
     folder = tempfile.mkdtemp(prefix="replay-")
-    upsert = incremental._upsert_batch(os.path.join(folder, "table"))
+    write = incremental.write_result(os.path.join(folder, "table"))
     first = spark.createDataFrame([(2000, 5.0), (2001, 6.0)], "year INT, max_temp DOUBLE")
-    again = spark.createDataFrame([(2000, 7.0)], "year INT, max_temp DOUBLE")
-    upsert(first, 0)
-    upsert(first, 0)  # the same batch replayed after a failure
-    upsert(again, 1)
-    latest = incremental.latest_rows(spark, os.path.join(folder, "table"), ["year"], first.schema)
+    again = spark.createDataFrame([(2000, 7.0), (2001, 6.0)], "year INT, max_temp DOUBLE")
+    assert incremental.current_result(spark, os.path.join(folder, "table"), first.schema).count() == 0
+    write(first, 0)
+    write(first, 0)  # the same batch replayed after a failure
+    write(again, 1)
+    os.makedirs(os.path.join(folder, "table", "batch=2"))  # a batch that was stopped while writing
+    latest = incremental.current_result(spark, os.path.join(folder, "table"), first.schema)
     assert sorted(map(tuple, latest.collect())) == [(2000, 7.0), (2001, 6.0)]
 
     # Made-up delivered lines: one valid, one rejected.
@@ -84,16 +88,19 @@ def test_replayed_batches_replace_their_own_output(spark):
     assert read_quarantine(spark, landed).count() == 1
 
 
-def test_compaction_snapshots_keep_results(spark, monkeypatch):
-    monkeypatch.setattr(incremental, "COMPACT_AFTER_BATCHES", 2)
-    folder = tempfile.mkdtemp(prefix="compact-")
-    table = os.path.join(folder, "table")
-    schema = "year INT, max_temp DOUBLE"
-    upsert = incremental._upsert_batch(table)
-    upsert(spark.createDataFrame([(2000, 1.0), (2001, 2.0)], schema), 0)
-    upsert(spark.createDataFrame([(2000, 3.0)], schema), 1)
-    incremental.compact_upserts(spark, table, ["year"], spark.createDataFrame([], schema).schema)
-    assert os.path.isdir(os.path.join(folder, "table_snapshots", "upto=1"))
-    upsert(spark.createDataFrame([(2001, 4.0), (2002, 5.0)], schema), 2)
-    latest = incremental.latest_rows(spark, table, ["year"], spark.createDataFrame([], schema).schema)
-    assert sorted(map(tuple, latest.collect())) == [(2000, 3.0), (2001, 4.0), (2002, 5.0)]
+def test_stream_and_loads_fill_the_same_tables(spark):
+    # Made-up delivered lines of two deliveries; the second repeats a line of the first.
+    folder = tempfile.mkdtemp(prefix="deliveries-")
+    name = "temperature-readings-1.csv"
+    first = [(name, 1, "1;2000-01-01;12:00:00;1.5;G"), (name, 2, "header")]
+    second = [*first, (name, 3, "1;2000-01-02;12:00:00;2.5;G"), ("precipitation-readings-1.csv", 1, "1;2000-01-02;06:00:00;0.5;")]
+    table = os.path.join(folder, "reading_lines.parquet")
+    spark.createDataFrame(first, schemas.READING_LINES).coalesce(1).write.parquet(table)
+    assert jobs.load_temperature_files(spark, folder).count() == 1
+    assert incremental.streaming_reading_file_ingest(spark, folder).count() == 1
+    spark.createDataFrame(second[2:], schemas.READING_LINES).coalesce(1).write.mode("append").parquet(table)
+    assert incremental.streaming_reading_file_ingest(spark, folder).count() == 3
+    assert jobs.load_temperature_files(spark, folder).count() == 2
+    assert jobs.load_precipitation_files(spark, folder).count() == 1
+    rejected = ingest.read_quarantine(spark, ingest.delivered_readings_path(spark, folder)).collect()
+    assert [(r.file, r.line_no, r.line) for r in rejected] == [(name, 2, "header")]
