@@ -4,8 +4,8 @@ A forecast for a station, date and hour is a weighted mean of all readings dated
 before. The sum kernel splits into a distance, a season and an hour part, and each
 part is a running total over dates:
 
-- by distance: what the stations around one measured on a day, added up from
-  day to day;
+- by distance: each station's total, added up from day to day and weighted by one
+  matrix of stations by stations, which plain joins could only multiply pair by pair;
 - by season: whole earlier years by day of the season, and the earlier days of
   the same year;
 - by hour: each hour's total, added up from day to day.
@@ -16,20 +16,23 @@ depends on the size of the network and the calendar, not on the number of readin
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationkit.functions.geo import great_circle_km
+from stationkit.functions.geo import EARTH_RADIUS_KM
 from stationkit.functions.kernels import gaussian, hour_gap_circular, season_day
 from stationkit.operators.common import broadcast_if_small
 from stationkit.operators.forecast import KernelSpec, kernel_history
-from stationkit.operators.neighbours import around, with_cubes
-from stationkit.session import shared_dir
+from stationkit.sources.sinks import stored
+
+#: Days whose totals are weighted together, and stations that are forecast together.
+SPAN_DAYS = 128
+TARGET_STATIONS = 256
 
-#: A term that is smaller than another one by this factor doesn't change a double.
-ROUNDING = math.log(2.0**53)
+#: Days are numbered from the year 1 on, so that all numbers are positive.
+DAYS_BEFORE_1970 = 719_162
 
 _BEFORE = (Window.unboundedPreceding, -1)
 
@@ -42,31 +45,61 @@ def _totals() -> list[Column]:
     return [F.sum("total").alias("total"), F.sum("n").alias("n")]
 
 
-def distance_reach(spec: KernelSpec) -> float:
-    """Kilometres beyond which a station's distance weight is lost in rounding.
+def _before_each(totals: DataFrame, key: str, step: str, last: int | None) -> DataFrame:
+    """``key, step, total, n``: what each key gathered before every step up to ``last``, if anything."""
+    every = totals.groupBy(key).agg(F.min(step).alias("first"))
+    every = every.select(key, F.explode(F.sequence("first", F.lit(last).cast("int"))).alias(step))
+    order = Window.partitionBy(key).orderBy(step).rowsBetween(*_BEFORE)
+    filled = every.join(totals.groupBy(key, step).agg(*_totals()), [key, step], "left")
+    before = filled.select(key, step, F.sum("total").over(order).alias("total"), F.sum("n").over(order).alias("n"))
+    return before.where(F.col("n").isNotNull())
 
-    Hours are 12 apart at most, so every reading has at least the hour weight of that
-    gap. Farther stations add less than the last digit of it.
-    """
-    return spec.h_distance * math.sqrt((12.0 / spec.h_time) ** 2 + ROUNDING)
 
+def _distance_parts(rows: pd.DataFrame, h_distance: float) -> pd.DataFrame:
+    """Weighted totals before each station's day, for the days of one span.
 
-def _by_distance(days: DataFrame, coords: DataFrame, spec: KernelSpec) -> DataFrame:
-    """``station, date, a_v, a_n``: weighted totals of all stations around before each of its days."""
-    reach = distance_reach(spec)
-    places = coords.select("station", "latitude", "longitude")
-    targets = with_cubes(places, reach).select(
-        "cube", F.col("station").alias("target"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon")
-    )
-    km = great_circle_km("latitude", "longitude", "lat", "lon")
-    # Dealt by date, a day's totals are added up where they are paired.
-    measured = days.repartition("date").join(broadcast_if_small(around(places, reach)), "station")
-    paired = measured.join(broadcast_if_small(targets), "cube").withColumn("w", gaussian(km, spec.h_distance))
-    daily = paired.groupBy("date", "target").agg(*_weighted(F.col("w"), "day"))
-    order = Window.partitionBy("target").orderBy("date").rowsBetween(*_BEFORE)
-    return daily.select(
-        F.col("target").alias("station"), "date", F.sum("day_v").over(order).alias("a_v"), F.sum("day_n").over(order).alias("a_n")
+    ``rows`` holds totals by station and day; those without a date were gathered
+    before the span. Weights come from one matrix of stations by stations.
+    """
+    stations, first, source = np.unique(rows["station"].to_numpy(), return_index=True, return_inverse=True)
+    lat, lon = (np.radians(rows[c].to_numpy()[first]) for c in ("latitude", "longitude"))
+    place = np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)
+    day = rows["day"].to_numpy()
+    dates, at = np.unique(day, return_inverse=True)
+    before = np.zeros((2, len(dates) + 1, len(stations)))
+    before[0, at + 1, source], before[1, at + 1, source] = rows["total"], rows["n"]
+    before = before.cumsum(axis=1)[:, :-1]
+
+    found = np.zeros((2, len(rows)))
+    wanted = np.flatnonzero(day >= 0)
+    for start in range(0, len(stations), TARGET_STATIONS):
+        own = slice(start, start + TARGET_STATIONS)
+        chord = np.sqrt(sum((x[:, None] - x[own]) ** 2 for x in place))
+        km = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chord / 2, 1.0))
+        weight = np.exp(-((km / h_distance) ** 2))
+        mine = wanted[source[wanted] // TARGET_STATIONS == start // TARGET_STATIONS]
+        found[:, mine] = (before @ weight)[:, at[mine], source[mine] - start]
+    return pd.DataFrame(
+        {"station": rows["station"], "day": day, "a_v": found[0], "a_n": found[1]}
+    ).iloc[wanted]
+
+
+def _by_distance(days: DataFrame, coords: DataFrame, h_distance: float) -> DataFrame:
+    """``station, date, a_v, a_n``: totals of all earlier dates, weighted by distance, on each of a station's days.
+
+    Days are dealt by spans. Each span also gets what every station gathered
+    before it, so its size depends on the network alone.
+    """
+    day = F.unix_date("date")
+    numbered = days.select("station", (day + DAYS_BEFORE_1970).alias("day"), "total", "n")
+    numbered = numbered.withColumn("span", F.floor(F.col("day") / SPAN_DAYS).cast("int"))
+    last = numbered.agg(F.max("span")).first()[0]
+    gathered = _before_each(numbered, "station", "span", last).withColumn("day", F.lit(-1))
+    rows = numbered.unionByName(gathered).join(broadcast_if_small(coords.select("station", "latitude", "longitude")), "station")
+    found = rows.groupBy("span").applyInPandas(
+        lambda part: _distance_parts(part, h_distance), "station long, day int, a_v double, a_n double"
     )
+    return found.select("station", F.date_from_unix_date(F.col("day") - DAYS_BEFORE_1970).alias("date"), "a_v", "a_n")
 
 
 def _by_season(dates: DataFrame, h_date: float) -> DataFrame:
@@ -79,16 +112,7 @@ def _by_season(dates: DataFrame, h_date: float) -> DataFrame:
     dated = dates.select("date", F.year("date").alias("year"), season_day("date").alias("day"), "total", "n")
     targets = dated.select(F.col("date").alias("target"), "year", F.col("day").alias("target_day"))
     last = dated.agg(F.max("year")).first()[0]
-    # A season day without readings in a year still has those of the years before.
-    every_year = dated.groupBy("day").agg(F.min("year").alias("first")).select(
-        "day", F.explode(F.sequence("first", F.lit(last).cast("int"))).alias("year")
-    )
-    order = Window.partitionBy("day").orderBy("year").rowsBetween(*_BEFORE)
-    yearly = (
-        every_year.join(dated.groupBy("year", "day").agg(*_totals()), ["year", "day"], "left")
-        .select("year", "day", F.sum("total").over(order).alias("total"), F.sum("n").over(order).alias("n"))
-        .where(F.col("n").isNotNull())
-    )
+    yearly = _before_each(dated, "day", "year", last)
     earlier_years = targets.join(yearly, "year").select("target", weight("target_day", "day").alias("w"), "total", "n")
     same_year = targets.join(dated, "year").where(F.col("date") < F.col("target"))
     same_year = same_year.select("target", weight("target_day", "day").alias("w"), "total", "n")
@@ -119,32 +143,30 @@ def backtest_errors(temps: DataFrame, coords: DataFrame, kernels: list[KernelSpe
     place, date and hour from all readings of earlier dates, its station's own
     included. Readings of the first date have no history and aren't scored.
     """
-    shared_dir(temps.sparkSession)  # checkpoint() below needs the shared folder
     value = F.col("value")
-    cells = (
+    cells = stored(
         kernel_history(temps, coords).groupBy("station", "date", "hour")
-        .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n"), F.sum(value * value).alias("squares"))
-        .checkpoint()
+        .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n"), F.sum(value * value).alias("squares")),
+        "backtest-cells",
     )
     days = cells.groupBy("station", "date").agg(*_totals())
-    dates = cells.groupBy("date").agg(*_totals()).checkpoint()
+    dates = stored(cells.groupBy("date").agg(*_totals()), "backtest-dates")
     hours = cells.groupBy("date", "hour").agg(*_totals())
 
     distance, season, hour = {}, {}, {}
     found = None
     for spec in kernels:
-        reach = (spec.h_distance, distance_reach(spec))
-        if reach not in distance:
-            distance[reach] = _by_distance(days, coords, spec).join(days.select("station", "date"), ["station", "date"], "left_semi").checkpoint()
+        if spec.h_distance not in distance:
+            distance[spec.h_distance] = stored(_by_distance(days, coords, spec.h_distance), "backtest-distance")
         if spec.h_date not in season:
-            season[spec.h_date] = broadcast_if_small(_by_season(dates, spec.h_date))
+            season[spec.h_date] = broadcast_if_small(stored(_by_season(dates, spec.h_date), "backtest-season"))
         if spec.h_time not in hour:
-            hour[spec.h_time] = broadcast_if_small(_by_hour(hours, dates, spec.h_time))
+            hour[spec.h_time] = broadcast_if_small(stored(_by_hour(hours, dates, spec.h_time), "backtest-hours"))
         joined = (
-            cells.join(distance[reach], ["station", "date"], "left")
+            cells.join(distance[spec.h_distance], ["station", "date"])
             .join(season[spec.h_date], "date").join(hour[spec.h_time], ["date", "hour"])
         )
-        part = lambda x: F.coalesce(f"a_{x}", F.lit(0.0)) + F.col(f"b_{x}") + F.col(f"c_{x}")
+        part = lambda x: F.col(f"a_{x}") + F.col(f"b_{x}") + F.col(f"c_{x}")
         scored = joined.withColumn("forecast", part("v") / part("n"))
         f, n = F.col("forecast"), F.sum("n")
         squared = F.col("squares") - 2 * f * F.col("total") + F.col("n") * f * f

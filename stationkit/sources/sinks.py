@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from stationkit.session import output_path
+
 
 def write_report(df: DataFrame, path: str) -> None:
     """Writes ``df`` as a new ``;``-separated text folder at ``path``."""
@@ -54,6 +56,16 @@ def write_and_reload_report(
     return read_report(spark, path, report.schema).orderBy(*order)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a new table in the shared folder, and read from there.
+
+    Later steps neither repeat the work nor depend on executors lost meanwhile.
+    """
+    path = output_path(df.sparkSession, "tables", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Appends rows to a Parquet table folder."""
     df.write.mode("append").parquet(path)
