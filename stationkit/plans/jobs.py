@@ -20,6 +20,8 @@ from stationkit.operators import (
     backtest,
     climatology,
     evaluation,
+    extremes,
+    model,
     neighbours,
     precipitation,
     quality,
@@ -60,6 +62,8 @@ TEMP_BAND = (25.0, 30.0)
 PRECIP_BAND = (100.0, 200.0)
 REGION = "Lindmark"
 PRECIP_YEARS = (1993, 2016)
+DRY_DAY_MM = 1.0
+RETURN_YEARS = (2, 10, 50, 100)
 TOP_MONTHS = 1000
 TOP_WET_DAYS = 3
 SWEEP_TEMP_BANDS = [(20.0, 25.0), (25.0, 30.0), (30.0, 35.0)]
@@ -367,6 +371,16 @@ def screening_band_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dry_and_warm_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's longest dry and longest warm spell of every year."""
+    return extremes.longest_spells(_temps(spark, data_dir), _precip(spark, data_dir), DRY_DAY_MM, WARM_THRESHOLD)
+
+
+def rain_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wettest day that each station must expect in 2, 10, 50 and 100 years."""
+    return extremes.rain_return_levels(_precip(spark, data_dir), RETURN_YEARS)
+
+
 # ---------------------------------------------------------------- regions
 
 
@@ -659,6 +673,12 @@ def kernel_forecast_leave_out_backtest(spark: SparkSession, data_dir: str) -> Da
     return backtest.backtest_errors(_temps(spark, data_dir), _coords(spark, data_dir), BACKTEST_KERNELS)
 
 
+def temperature_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains and stores a temperature model, and predicts every later reading with it."""
+    path = output_path(spark, "models", "temperature")
+    return model.predictions_after(_temps(spark, data_dir), _coords(spark, data_dir), SUM_REPORT_DATE, path)
+
+
 # ---------------------------------------------------------------- approximate statistics
 
 

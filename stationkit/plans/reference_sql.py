@@ -291,6 +291,23 @@ SELECT station, date, CAST(sum(CAST(value AS DECIMAL(18,6))) AS DOUBLE) AS daily
 FROM precipitation_readings WHERE value IS NOT NULL GROUP BY 1, 2
 """
 
+LONGEST_DRY_AND_WARM_SPELLS = """
+WITH days AS (
+    SELECT 'dry' AS kind, station, date FROM precipitation_readings WHERE value IS NOT NULL
+    GROUP BY station, date HAVING sum(CAST(value AS DECIMAL(18,6))) < 1.0
+    UNION ALL SELECT DISTINCT 'warm', station, date FROM temperature_readings WHERE value >= 10.0),
+starts AS (
+    SELECT *, CASE WHEN lag(date) OVER w = date - 1 THEN 0 ELSE 1 END AS new
+    FROM days WINDOW w AS (PARTITION BY kind, station ORDER BY date)),
+runs AS (
+    SELECT *, sum(new) OVER (PARTITION BY kind, station ORDER BY date) AS run FROM starts),
+spells AS (
+    SELECT kind, station, min(date) AS first_date, max(date) AS last_date, CAST(count(*) AS INTEGER) AS days
+    FROM runs GROUP BY kind, station, run)
+SELECT kind, station, CAST(year(last_date) AS INTEGER) AS year, first_date, last_date, days FROM spells
+QUALIFY row_number() OVER (PARTITION BY kind, station, year(last_date) ORDER BY days DESC, first_date) = 1
+"""
+
 STATION_MAX_DAILY_PRECIPITATION = """
 WITH daily AS (
     SELECT station, date, sum(CAST(value AS DECIMAL(18,6))) AS total

@@ -73,6 +73,7 @@ CASES = [
     (jobs.station_monthly_precipitation, sql.STATION_MONTHLY_PRECIPITATION_1993_2016),
     (jobs.top_station_monthly_means, sql.TOP_1000_STATION_MONTHLY_MEANS),
     (jobs.neighbour_temperature_check, sql.NEIGHBOUR_TEMPERATURES_100_KM),
+    (jobs.dry_and_warm_spells, sql.LONGEST_DRY_AND_WARM_SPELLS),
     (jobs.station_seasonal_normals, sql.STATION_SEASONAL_NORMALS_7_DAYS),
     (jobs.region_warming_trend, sql.REGION_WARMING_TREND),
     (jobs.clean_reading_history, sql.CLEAN_READING_HISTORY),
