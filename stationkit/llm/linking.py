@@ -70,13 +70,17 @@ def linked_groups(
     postings: DataFrame,
     near: Callable[[Column, Column], Column],
     test: Callable[[DataFrame], DataFrame],
+    detailed: Callable[[DataFrame], DataFrame] = lambda postings: postings,
+    nearer: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """``id, component`` of every item that is linked to another one.
 
     ``postings`` has ``key``, ``id`` and the struct ``about``, whose order
     chooses the pivot of a key. ``near(about, about)`` is a cheap condition
     that linked items meet under at least one key; ``test`` takes distinct
-    pairs ``a < b`` and returns those that are linked.
+    pairs ``a < b`` and returns those that are linked. For the second round,
+    ``detailed`` may add fields to ``about``, from which ``nearer`` decides before pairs
+    are made.
     """
     counts = postings.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     shared_keys = stored(counts.where("n > 1").select("key"), "shared-keys")
@@ -98,14 +102,14 @@ def linked_groups(
         )
         .where("low <> high").select("key", "main")
     )
-    rest = stored(labelled.join(contested, "key"), "contested")
+    rest = stored(detailed(labelled.join(contested, "key")), "contested")
     x, y = rest.where("component <> main").alias("x"), rest.alias("y")
     across = x.join(
         y,
         (F.col("x.key") == F.col("y.key"))
         & (F.col("x.component") != F.col("y.component"))
         & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
-        & near(F.col("x.about"), F.col("y.about")),
+        & (nearer or near)(F.col("x.about"), F.col("y.about")),
     )
     second = stored(test(_pairs(across, F.col("x.id"), F.col("y.id"))), "links")
     return groups if second.isEmpty() else components(first.unionByName(second))

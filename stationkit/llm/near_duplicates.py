@@ -5,7 +5,12 @@ order of all shingles, linked sets then share one among their first few, the
 prefix. Documents are joined on the prefixes of one order that puts shingles
 shared by many documents last, so common passages make no candidates. A
 candidate pair must also share prefix shingles under two other orders before
-the whole sets are compared. All three filters keep every link.
+the whole sets are compared.
+
+Each set also has a sketch of bits, which say whether an odd number of its shingles
+falls on them. Sets differ in at least as many shingles as their sketches do in bits, so
+most members of a large group of loosely similar texts never become pairs. All these
+filters keep every link.
 
 Documents with equal sets are one item throughout. Sets are compared by the
 64-bit hashes of their shingles.
@@ -32,6 +37,9 @@ RUN_BYTES = 1 << 20
 COMMON = 8
 FREQUENT = 2_000_000
 
+#: 64-bit numbers in the sketch of a set.
+SKETCH = 8
+
 _U = np.uint64
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
@@ -140,6 +148,12 @@ def _short(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> _U(32)).astype(np.uint32).view(np.int32)
 
 
+def _sketch(hashes: np.ndarray) -> np.ndarray:
+    """One bit for each of ``64 * SKETCH`` classes of hashes: whether it has an odd number of them."""
+    odd = np.bincount((hashes % _U(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _frequent(docs: DataFrame, k: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted short hashes of frequent shingles, and the logarithm of each one's count.
 
@@ -178,10 +192,13 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> Dat
         first = lambda h: s[np.lexsort((h, rank))[:n]]
         others = [_short(_mixed(first(_mixed(s ^ _U(seed))))) for seed in (1, 2)]
         key = hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None
-        return len(s), key, first(s).view(np.int64), *others
+        return len(s), key, first(s).view(np.int64), *others, _sketch(s)
 
     sets = stored(
-        _map_sets(docs, k, order, "n long, set_key binary, prefix array<long>, second array<int>, third array<int>"),
+        _map_sets(
+            docs, k, order,
+            "n long, set_key binary, prefix array<long>, second array<int>, third array<int>, sketch array<long>",
+        ),
         "prefixes",
     )
     same = stored(
@@ -194,22 +211,33 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> Dat
         F.col("doc_id").alias("id"), "n", F.posexplode("prefix").alias("at", "key")
     ).select("key", "id", F.struct("at", "n").alias("about"))
 
+    def alike(a: Column, b: Column) -> Column:
+        """Whether the sketches differ in no more bits than linked sets may in shingles."""
+        bits = sum((F.bit_count(F.get(a["sketch"], i).bitwiseXOR(F.get(b["sketch"], i))) for i in range(SKETCH)), F.lit(0))
+        return bits * (100 + percent) <= (100 - percent) * (a["n"] + b["n"])
+
     def near(a: Column, b: Column) -> Column:
         # Before the first shared shingle nothing is shared: what is left must suffice.
         left = F.least(a["n"] - a["at"], b["n"] - b["at"])
         return left * (100 + percent) >= percent * (a["n"] + b["n"])
 
+    def sketched(postings: DataFrame) -> DataFrame:
+        sketches = items.select(F.col("doc_id").alias("id"), "sketch")
+        about = F.struct("about.at", "about.n", "sketch").alias("about")
+        return postings.join(sketches, "id").select(*(about if c == "about" else c for c in postings.columns))
+
     def test(pairs: DataFrame) -> DataFrame:
-        side = lambda x: items.select(F.col("doc_id").alias(x), F.col("second").alias(f"second_{x}"), F.col("third").alias(f"third_{x}"))
+        side = lambda x: items.select(F.col("doc_id").alias(x), F.struct("n", "second", "third", "sketch").alias(f"set_{x}"))
+        a, b = F.col("set_a"), F.col("set_b")
         filtered = stored(
-            pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b"))
+            pairs.join(side("a"), "a").join(side("b"), "b").where(alike(a, b))
+            .where(F.arrays_overlap(a["second"], b["second"]) & F.arrays_overlap(a["third"], b["third"]))
             .select("a", "b").distinct(),
             "candidates",
         )
         return _linked(docs, filtered, k, percent)
 
-    groups = linked_groups(postings, near, test)
+    groups = linked_groups(postings, near, test, sketched, lambda a, b: near(a, b) & alike(a, b))
     by_set = same.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
     alone = F.coalesce("component_id", "doc_id").alias("component_id")
     return sets.select("doc_id", "n", "set_key").join(by_set, "set_key", "left").select(
