@@ -32,7 +32,7 @@ LEARNED_GRAMS = 50_000
 LEAST_COUNT = 3
 RATIO = 3.0
 #: Characters that are looked up at a time.
-RUN_CHARS = 1 << 20
+RUN_CHARS = 1 << 18
 
 UNKNOWN = "und"
 
@@ -83,17 +83,27 @@ def _places(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``lang, gram, n``: how often each n-gram occurs in a language's texts of a batch."""
-    for batch in batches:
-        by_lang: dict[str, list[np.ndarray]] = {}
-        for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-            by_lang.setdefault(lang, []).extend(grams(p) for p in _pieces(text))
+    """``lang, gram, n``: how often each n-gram occurs in a language's texts, counted run by run."""
+
+    def counts(by_lang: dict[str, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
         for lang, found in by_lang.items():
             hashes, n = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(n), pa.string()), pa.array(hashes.view(np.int64)), pa.array(n)], ["lang", "gram", "n"]
             )
 
+    for batch in batches:
+        waiting: dict[str, list[np.ndarray]] = {}
+        size = 0
+        for lang, text in zip(*batch.columns):
+            for piece in _pieces(text.as_py()):
+                waiting.setdefault(lang.as_py(), []).append(grams(piece))
+                size += len(piece)
+                if size >= RUN_CHARS:
+                    yield from counts(waiting)
+                    waiting, size = {}, 0
+        yield from counts(waiting)
+
 
 def learned(docs: DataFrame) -> Model:
     """A model from the ``text`` and ``lang`` of ``docs``; rows without one of them teach nothing.
