@@ -75,7 +75,7 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, seed: int =
     """The copies of ``docs`` that the target weights ask for, in random order.
 
     Columns stay as they are; ``copy`` names an added column that numbers a
-    document's copies from 1. Rows equal in ``doc_id`` and ``text`` draw the
+    document's copies from 1, with an underscore before it if the name is taken. Rows equal in ``doc_id`` and ``text`` draw the
     same number. Documents of a source without any text get no copies.
     """
     rate, number = fresh(docs, "_rate"), fresh(docs, "_copy")
@@ -101,4 +101,4 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, seed: int =
     copies = copies.where(F.col(number) > 0).withColumn(number, F.explode(F.sequence(F.lit(1), F.col(number))))
     place = F.xxhash64(docs["doc_id"], docs["text"], F.lit(~seed), F.col(number))
     shuffled = copies.drop(rate).repartition(place).sortWithinPartitions(place)
-    return shuffled.withColumnRenamed(number, copy) if copy else shuffled.drop(number)
+    return shuffled.withColumnRenamed(number, fresh(docs, copy)) if copy else shuffled.drop(number)
