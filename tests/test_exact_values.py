@@ -6,8 +6,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from stationkit import schemas
 from stationkit.operators import forecast
 from stationkit.operators.temperature import station_monthly_mean
