@@ -26,6 +26,7 @@ from stationkit.operators import (
     precipitation,
     quality,
     regions,
+    series,
     temperature,
     weights,
 )
@@ -95,6 +96,7 @@ SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 42
 
 NEIGHBOUR_KM = 100.0
+LONGEST_GAP_HOURS = 12
 BACKTEST_KERNELS = [SUM_KERNEL, KernelSpec(h_date=3.0)]
 
 MONTH31_KERNEL = KernelSpec(date_gap="month31")
@@ -464,6 +466,16 @@ def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame
     return neighbours.neighbour_check(_temps(spark, data_dir), _coords(spark, data_dir), NEIGHBOUR_KM)
 
 
+def hourly_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's temperature at full hours, with gaps of up to 12 hours filled."""
+    return series.hourly_series(_temps(spark, data_dir), LONGEST_GAP_HOURS)
+
+
+def homogenised_monthly_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean temperatures without the shifts that moves and new sensors left."""
+    return series.homogenised_months(_temps(spark, data_dir), _coords(spark, data_dir), NEIGHBOUR_KM)
+
+
 def region_list_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region list entries that are repeated, unknown or shared between regions."""
     return quality.region_list_problems(

@@ -427,6 +427,24 @@ SELECT station, date, time, value,
 FROM pairs WHERE km <= 100 GROUP BY 1, 2, 3, 4
 """
 
+HOURLY_TEMPERATURES_12_HOUR_GAPS = """
+WITH r AS (
+    SELECT station, date_diff('day', DATE '0001-01-01', date) * 86400 + CAST(substr(time, 1, 2) AS BIGINT) * 3600
+               + CAST(substr(time, 4, 2) AS BIGINT) * 60 + CAST(substr(time, 7, 2) AS BIGINT) AS t,
+           CAST(sum(CAST(value AS DECIMAL(18,6))) AS DOUBLE) / count(*) AS v
+    FROM temperature_readings
+    WHERE value IS NOT NULL AND date IS NOT NULL
+      AND regexp_full_match(time, '([01][0-9]|2[0-4]):[0-5][0-9]:[0-5][0-9]')
+    GROUP BY 1, 2),
+pairs AS (SELECT *, lead(t) OVER w AS t2, lead(v) OVER w AS v2 FROM r WINDOW w AS (PARTITION BY station ORDER BY t)),
+hours AS (
+    SELECT station, t, v, t2, v2, unnest(range(t - t % 3600, if(t2 - t <= 43200, t2, t + 1), 3600)) AS h FROM pairs)
+SELECT station, DATE '0001-01-01' + CAST(floor(h / 86400) AS INTEGER) AS date,
+       CAST((h % 86400) / 3600 AS INTEGER) AS hour,
+       CASE WHEN h = t THEN v ELSE round(v + (v2 - v) / (t2 - t) * (h - t), 9) END AS value, h <> t AS filled
+FROM hours WHERE h >= t
+"""
+
 READINGS_OF_UNKNOWN_STATIONS = f"""
 WITH {STATIONS_CTE}, tagged AS (
     SELECT 'temperature' AS source, station, date FROM temperature_readings
