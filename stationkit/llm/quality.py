@@ -22,11 +22,6 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = r"[#*$%&|<>]"
 
-#: Low bits of a window's sort key that hold its place: texts of up to 4 million
-#: words; the other 42 bits hold its hash.
-PLACE_BITS = 22
-PLACE_MASK = (1 << PLACE_BITS) - 1
-
 #: Measure of a document and the smallest gap above the third quartile that counts as odd.
 MEASURES = {
     "symbols_per_word": 0.2,
@@ -42,9 +37,15 @@ MIN_GROUP = 200
 
 
 def _repeated_window_words(w: Column) -> Column:
-    """Words inside three-word windows that occur at least twice in the text."""
+    """Words inside three-word windows that occur at least twice in the text.
 
-    place = F.lit(PLACE_MASK)
+    Sorting numbers is much cheaper than sorting pairs of hash and place. So a
+    number holds the place in as many low bits as the text needs, and the
+    first bits of the hash above. Windows that look repeated by these are
+    compared once more by the last bits.
+    """
+    place_bits = F.length(F.bin(F.size(w).cast("long")))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), place_bits) - 1
 
     def covered(starts: Column) -> Column:
         last = F.size(starts) - 1
@@ -59,21 +60,30 @@ def _repeated_window_words(w: Column) -> Column:
             lambda a, b: a + b,
         )
 
-    def repeated(ordered: Column) -> Column:
-        same = lambda x, k: F.coalesce(
-            F.shiftright(F.get(ordered, k).bitwiseXOR(x), PLACE_BITS) == 0, F.lit(False)
-        )
-        twice = F.filter(ordered, lambda x, k: same(x, k + 1) | same(x, k - 1))
-        return let(F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(place))), covered)
+    def twice(numbers: Column, mask: Column) -> Column:
+        """The places, in order, of numbers whose bits above the place occur more than once."""
+
+        def equal_ones(ordered: Column) -> Column:
+            same = lambda x, k: F.coalesce(
+                F.get(ordered, k).bitwiseXOR(x).bitwiseAND(F.bitwise_not(mask)) == 0, F.lit(False)
+            )
+            found = F.filter(ordered, lambda x, k: same(x, k + 1) | same(x, k - 1))
+            return F.sort_array(F.transform(found, lambda x: x.bitwiseAND(mask)))
+
+        return let(F.sort_array(numbers), equal_ones)
+
+    def repeated(hashes: Column, bits: Column, mask: Column) -> Column:
+        first = F.transform(hashes, lambda h, k: h.bitwiseAND(F.bitwise_not(mask)).bitwiseOR(k.cast("long")))
+        last_bits = lambda place: F.call_function("shiftleft", F.get(hashes, place.cast("int")), bits)
+        again = lambda places: F.transform(places, lambda p: last_bits(p).bitwiseOR(p))
+        return let(twice(let(twice(first, mask), again), mask), covered)
 
     def search(hashes: Column) -> Column:
-        # Hash and place in one number: sorting brings equal windows together.
-        ordered = F.sort_array(
-            F.transform(hashes, lambda h, k: h.bitwiseAND(F.lit(~PLACE_MASK)).bitwiseOR(k.cast("long")))
+        some = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        found = let(
+            F.struct(place_bits.alias("bits"), mask.alias("mask")), lambda m: repeated(hashes, m["bits"], m["mask"])
         )
-        return F.when(
-            F.size(F.array_distinct(hashes)) < F.size(hashes), let(ordered, repeated)
-        ).otherwise(F.lit(0).cast("long"))
+        return F.when(some, found).otherwise(F.lit(0).cast("long"))
 
     windows = F.transform(
         F.sequence(F.lit(0), F.size(w) - 3),
