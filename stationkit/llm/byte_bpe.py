@@ -30,6 +30,8 @@ PATTERN = (
 
 CHUNK = 32_768
 OVERLAP = 512
+#: Chunks that leave a task together.
+BATCH = 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -62,22 +64,44 @@ def shared_starts(left: str, right: str, pattern: str) -> int | None:
     return None
 
 
+def _chunks(texts: DataFrame) -> DataFrame:
+    """``text_id, chunk, part``: each text cut once, every part reaching ``OVERLAP`` characters into the next."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text_id, value in zip(*batch.columns):
+                text = value.as_py()
+                for first in range(0, len(text), CHUNK * BATCH):
+                    starts = range(first, min(len(text), first + CHUNK * BATCH), CHUNK)
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array([text_id.as_py()] * len(starts), pa.binary()),
+                            pa.array([i // CHUNK for i in starts], pa.int64()),
+                            pa.array([text[i : i + CHUNK + OVERLAP] for i in starts], pa.string()),
+                        ],
+                        ["text_id", "chunk", "part"],
+                    )
+
+    return texts.select("text_id", "text").mapInArrow(cut, "text_id binary, chunk long, part string")
+
+
 def _stitches(chunks: DataFrame, pattern: str) -> DataFrame:
-    """Adds ``stitch``: the offset in the text where each chunk's piece starts, null if none was found."""
+    """``text_id, chunk, stitch``: how far behind each chunk's start its piece starts, null if no place was found.
+
+    The first chunk has no row. The place is found from the part before, which reaches into the chunk.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.to_pylist()
-            found = []
-            for r in rows:
-                at = 0 if r["chunk"] == 0 else shared_starts(r["before"], r["part"], pattern)
-                found.append(None if at is None else r["chunk"] * CHUNK + at)
+            parts = [x.as_py() for x in batch.column("part")]
+            found = [shared_starts(x, x[CHUNK:], pattern) for x in parts]
+            following = [i.as_py() + 1 for i in batch.column("chunk")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("text_id"), batch.column("chunk"), pa.array(found, pa.int64())],
+                [batch.column("text_id"), pa.array(following, pa.int64()), pa.array(found, pa.int64())],
                 ["text_id", "chunk", "stitch"],
             )
 
-    return chunks.mapInArrow(find, "text_id binary, chunk long, stitch long")
+    return chunks.where(F.char_length("part") > CHUNK).mapInArrow(find, "text_id binary, chunk long, stitch long")
 
 
 def _encode(df: DataFrame, ranks, pattern: str, text: str, ids: str, form=None) -> DataFrame:
@@ -116,35 +140,29 @@ def _digest(enc, ids: list[int]) -> dict:
 
 def _long_texts(texts: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame:
     """``text_id, ids`` of each distinct long text in ``texts`` (``text_id, text``)."""
-    n = F.char_length("text")
-    chunks = texts.select(
-        "text_id", "text", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / CHUNK))).alias("chunk")
-    ).select(
-        "text_id",
-        "chunk",
-        # The chunk before, with the overlap at its end, and this one's start.
-        F.expr(f"substring(text, int((chunk - 1) * {CHUNK} + 1), {CHUNK + OVERLAP})").alias("before"),
-        F.expr(f"substring(text, int(chunk * {CHUNK} + 1), {OVERLAP})").alias("part"),
-    )
-    spread = chunks.repartition("text_id", "chunk")
-    in_text = Window.partitionBy("text_id").orderBy("stitch")
-    pieces = (
-        _stitches(spread, pattern)
-        # Chunks agree with the text's own boundaries only behind a stitch, so
-        # from the first missing one on the text stays in one piece.
-        .withColumn("sound", F.min(F.col("stitch").isNotNull()).over(Window.partitionBy("text_id").orderBy("chunk")))
-        .where("sound")
-        .withColumn("end", F.lead("stitch").over(in_text))
-        .join(texts, "text_id")
+    chunks = _chunks(texts).repartition("text_id", "chunk")
+    in_text = Window.partitionBy("text_id").orderBy("chunk")
+    # Chunks agree with the text's own boundaries only behind a stitch, so from
+    # the first missing one on the text stays in one piece.
+    sound = F.min(F.col("stitch").isNotNull()).over(in_text)
+    starts = _stitches(chunks, pattern).withColumn("sound", sound).where("sound").drop("sound")
+    ends = starts.select("text_id", (F.col("chunk") - 1).alias("chunk"), F.col("stitch").alias("reach"))
+    last = starts.groupBy("text_id").agg(F.max("chunk").alias("last"))
+    cut = (
+        chunks.join(starts, ["text_id", "chunk"], "left").join(ends, ["text_id", "chunk"], "left").join(last, "text_id", "left")
         .select(
             "text_id",
-            "stitch",
-            F.expr("substring(text, int(stitch + 1), int(coalesce(end, char_length(text)) - stitch))").alias("piece"),
+            F.least("chunk", F.coalesce("last", F.lit(0))).alias("piece"),
+            "chunk",
+            F.expr(
+                f"substring(part, int(coalesce(stitch, 0) + 1), int({CHUNK} + coalesce(reach, 0) - coalesce(stitch, 0)))"
+            ).alias("part"),
         )
-        .repartition("text_id", "stitch")
     )
-    encoded = _encode(pieces, ranks, pattern, "piece", "ids")
-    joined = F.sort_array(F.collect_list(F.struct("stitch", F.hex("ids").alias("ids"))))
+    parts = F.sort_array(F.collect_list(F.struct("chunk", "part")))
+    pieces = cut.groupBy("text_id", "piece").agg(F.array_join(F.transform(parts, lambda p: p["part"]), "").alias("text"))
+    encoded = _encode(pieces, ranks, pattern, "text", "ids")
+    joined = F.sort_array(F.collect_list(F.struct("piece", F.hex("ids").alias("ids"))))
     return encoded.groupBy("text_id").agg(
         F.unhex(F.array_join(F.transform(joined, lambda p: p["ids"]), "")).alias("ids")
     )
