@@ -29,8 +29,8 @@ MARKUP = re.compile(
 )
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "select"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-BOILERPLATE = {"nav", "footer", "aside", "form", "head", "menu", "dialog", "button"} | RAW
-CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "header"} | BOILERPLATE - RAW
+BOILERPLATE = {"nav", "footer", "aside", "head", "menu", "dialog", "button"} | RAW
+CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "header", "form"} | BOILERPLATE - RAW
 BLOCKS = CONTAINERS | {
     "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "table", "tr", "th", "pre",
     "blockquote", "figure", "figcaption", "address", "hr", "fieldset", "details", "summary", "caption",
@@ -42,34 +42,94 @@ ODD = re.compile(
     r"replies|respond|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?![a-z])",
     re.I,
 )
+#: Odd words that never stand for a container around the article, even if it holds nearly all text.
+NEVER = re.compile(
+    r"(?<![a-z])(?:ads?|adverts?|advertisement|breadcrumbs?|comments?|cookies?|consent|footer|gdpr|menu|modal|nav|"
+    r"navbar|navigation|newsletter|notices?|pagination|popup|related|replies|respond|subscribe)(?![a-z])",
+    re.I,
+)
+#: A class or id that says what a container lacks or has beside it, such as ``no-sidebar``.
+ASIDE = re.compile(r"(?:no|has|with|without|hide)[-_]", re.I)
+#: A class or id of reader comments, but not one such as ``comments-open``.
+COMMENTS = re.compile(
+    r"(?:(?:reader|user|post|article)[-_])?(?:comments?|disqus|respond|replies|reply)"
+    r"(?:[-_]?(?:area|author|block|body|box|container|content|form|item|list|section|text|thread|wrapper|\d+))*",
+    re.I,
+)
 NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 SPACE = re.compile(r"\s+")
 #: Characters that make a container beside the article a part of it.
 LEAST_TEXT = 100
 
 
-def _step(name: str, attributes: str) -> tuple[str, bool]:
-    """A container's part of the path, and whether it can't hold the article."""
+#: Whether a container can be outside the article.
+INSIDE, DOUBTFUL, UNLIKELY, OUTSIDE = range(4)
+
+
+def _step(name: str, attributes: str) -> tuple[str, int]:
+    """A container's part of the path, and what its name, class, id and role say about it."""
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMED.finditer(attributes)} if attributes else {}
     classes = sorted({re.sub(r"\d+", "#", c) for c in found.get("class", "").split()})
-    odd = name in BOILERPLATE or any(ODD.search(v) for v in found.values()) and name not in ("html", "body", "article", "main")
-    return ".".join([name, *classes]), odd
+    step = ".".join([name, *classes])
+    words = [w for v in found.values() for w in v.split() if not ASIDE.match(w)]
+    if name in BOILERPLATE:
+        return step, OUTSIDE
+    if name in ("html", "body", "main"):
+        return step, INSIDE
+    if any(COMMENTS.fullmatch(w) for w in words):
+        return step, OUTSIDE
+    if name == "article" or not any(ODD.search(w) for w in words):
+        return step, DOUBTFUL if name == "form" else INSIDE
+    if name == "header":
+        return step, OUTSIDE
+    return step, UNLIKELY if any(NEVER.search(w) for w in words) else DOUBTFUL
+
+
+def blocks(page: str) -> list[tuple[str, str, int, bool]]:
+    """The page's text blocks outside boilerplate: path of the container, text, characters in links, whether a headline.
+
+    Menus, footers, comments and the site's own header never count. A form, or
+    a container whose class only sounds like boilerplate, does if the article
+    must be in it: it holds half of the text with the headline or an article
+    element, or nearly all text.
+    """
+    doubts: list[list] = []  # container around it, whether unlikely, text, whether it holds a headline or article
+    found = list(_marked_blocks(page, doubts))
+    if not doubts:
+        return [b for b, _ in found]
+    total = 0
+    for (_, text, linked, headline), doubt in found:
+        size = max(0, len(text) - 2 * linked)
+        total += size
+        if doubt is not None:
+            doubts[doubt][2] += size
+            doubts[doubt][3] |= headline
+    for above, _, size, marked in reversed(doubts):
+        if above is not None:
+            doubts[above][2] += size
+            doubts[above][3] |= marked
+    kept: list[bool] = []
+    for above, unlikely, size, marked in doubts:
+        around_article = 2 * size >= total if marked else 10 * size >= 9 * total and not unlikely
+        kept.append(around_article and (above is None or kept[above]))
+    return [b for b, doubt in found if doubt is None or kept[doubt]]
 
 
-def blocks(page: str) -> Iterator[tuple[str, str, int, bool]]:
-    """The page's text blocks outside boilerplate: path of the container, text, characters in links, whether a headline."""
-    open_: list[tuple[str, str, bool]] = []  # name, path, whether boilerplate
+def _marked_blocks(page: str, doubts: list[list]) -> Iterator[tuple[tuple[str, str, int, bool], int | None]]:
+    """All blocks that may belong to the article, each with the innermost of the ``doubts`` around it."""
+    open_: list[tuple[str, str, bool, int | None]] = []  # name, path, whether boilerplate, doubt
     text: list[str] = []
     linked = in_link = at = 0
     headline = False
     size = len(page)
 
-    def closed() -> tuple[str, str, int, bool] | None:
+    def closed() -> tuple[tuple[str, str, int, bool], int | None] | None:
         if not text:
             return None
         joined = SPACE.sub(" ", html.unescape("".join(text))).strip()
         text.clear()
-        return (open_[-1][1] if open_ else "", joined, linked, headline) if joined else None
+        path, doubt = (open_[-1][1], open_[-1][3]) if open_ else ("", None)
+        return ((path, joined, linked, headline), doubt) if joined else None
 
     while at < size:
         m = MARKUP.search(page, at)
@@ -103,9 +163,16 @@ def blocks(page: str) -> Iterator[tuple[str, str, int, bool]]:
                 if places:
                     del open_[places[-1] :]
             else:
-                step, odd = _step(name, m[3] or m[6] or "")
-                above = open_[-1] if open_ else ("", "", False)
-                open_.append((name, f"{above[1]}>{step}" if above[1] else step, odd or above[2]))
+                step, place = _step(name, m[3] or m[6] or "")
+                _, path, outside, doubt = open_[-1] if open_ else ("", "", False, None)
+                if name == "header" and all(o[0] in ("html", "body", "form") for o in open_):
+                    place = OUTSIDE
+                if name in ("article", "main") and doubt is not None and place == INSIDE and not outside:
+                    doubts[doubt][3] = True
+                if place in (DOUBTFUL, UNLIKELY):
+                    doubts.append([doubt, place == UNLIKELY, 0, False])
+                    doubt = len(doubts) - 1
+                open_.append((name, f"{path}>{step}" if path else step, outside or place == OUTSIDE, doubt))
     if found := closed():
         yield found
 
@@ -184,7 +251,7 @@ def extracted(pages: DataFrame) -> DataFrame:
         for batch in batches:
             votes: dict[tuple[str, str], float] = defaultdict(float)
             for h, page in zip(batch.column(0), batch.column(1)):
-                own = scores(list(blocks(page.as_py())))
+                own = scores(blocks(page.as_py()))
                 total = sum(own.values())
                 for path, score in own.items():
                     if score:
@@ -205,7 +272,7 @@ def extracted(pages: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [
-                main_text(list(blocks(page.as_py() or "")), path.as_py())
+                main_text(blocks(page.as_py() or ""), path.as_py())
                 for path, page in zip(batch.column(2), batch.column(3))
             ]
             yield pa.RecordBatch.from_arrays(
