@@ -14,17 +14,19 @@ every reading with every target would multiply the readings by the number of
 targets, so the readings are instead reduced once to small aggregates whose
 size depends on the network, not on the history length:
 
-* Targets are grouped into *bands* by their cut-off date. A reading belongs
-  to the band of the earliest target date on or after its own date, and
-  serves every target whose date is that band's or later.
+* The distinct target dates are numbered and cut the history into *bands*. A
+  reading belongs to the earliest target date on or after its own date.
+* Totals are carried forward from band to band, so that each target date has
+  one total per key over everything it may see, and is joined by its number.
 * Sum kernel (``a + b + c``): ``sum(w * v)`` splits exactly into
   ``sum_s a(s) V_s + sum_n b(n) V_n + sum_h c(h) V_h``. One scan with
-  grouping sets yields per-band totals by station, by seasonal day and by
-  hour (at most stations + 366 + 25 rows per band).
+  grouping sets yields totals by station, by seasonal day and by hour (at
+  most stations + 366 + 25 rows per band).
 * Product kernel (``a * b * c``): the weight does not split, so readings are
-  reduced to cells keyed by band, station, seasonal day and hour. Cells meet
-  the distinct target *sites* (place and date), and the hour weight is
-  applied last to at most 25 per-hour totals of each site.
+  reduced to cells keyed by station, seasonal day and hour. Each target date
+  first sums the cells of its own season, then the distinct target *sites*
+  (place and date) weight the stations, and the hour weight is applied last
+  to at most 25 per-hour totals of each site.
 
 Only these aggregates meet the (size-checked, broadcast) targets, and the
 final sums are per-target aggregates.
@@ -91,20 +93,17 @@ def kernel_history(temps: DataFrame, coords: DataFrame) -> DataFrame:
 
 
 def target_bands(targets: DataFrame) -> DataFrame:
-    """``band_date, prev_date``: distinct target dates and the one before each.
+    """``band, band_date, prev_date``: distinct target dates, numbered from 1, and the one before each.
 
     Ordering the distinct target dates runs over the small target list only.
     """
     w = Window.orderBy("band_date")
-    return (
-        targets.select(F.col("target_date").alias("band_date"))
-        .distinct()
-        .withColumn("prev_date", F.lag("band_date").over(w))
-    )
+    dates = targets.select(F.col("target_date").alias("band_date")).where("band_date is not null").distinct()
+    return dates.select(F.row_number().over(w).alias("band"), "band_date", F.lag("band_date").over(w).alias("prev_date"))
 
 
 def assign_bands(history: DataFrame, bands: DataFrame) -> DataFrame:
-    """Adds ``band_date``, the earliest target date on or after each reading.
+    """Adds ``band``, the number of the earliest target date on or after each reading.
 
     Readings after the last target date are dropped. The lookup is an
     equi-join on ``date`` against a calendar of the days between the first
@@ -116,14 +115,27 @@ def assign_bands(history: DataFrame, bands: DataFrame) -> DataFrame:
     last = bands.select(F.max("band_date")).scalar()
     calendar = bands.where(F.col("prev_date").isNotNull()).select(
         F.explode(F.sequence(F.date_add("prev_date", 1), F.col("band_date"))).alias("date"),
-        "band_date",
+        F.col("band").alias("_band"),
     )
     joined = history.where(F.col("date") <= last).join(
-        broadcast_if_small(calendar).withColumnRenamed("band_date", "_band"), "date", "left"
+        broadcast_if_small(calendar), "date", "left"
     )
-    band = F.when(F.col("date") <= first, first).otherwise(F.col("_band"))
-    return joined.withColumn("band_date", band).drop("_band").where(
-        F.col("band_date").isNotNull()
+    band = F.when(F.col("date") <= first, 1).otherwise(F.col("_band"))
+    return joined.withColumn("band", band).drop("_band").where("band is not null")
+
+
+def carried_forward(totals: DataFrame, keys: list[str], bands: DataFrame) -> DataFrame:
+    """``totals`` (``band, sum_v, n`` and ``keys``) summed over all bands so far.
+
+    Each row holds for the target dates numbered ``band`` to ``last_band``,
+    until the next band that adds to its key. So a target date finds one row
+    per key, however many dates come before it.
+    """
+    order = Window.partitionBy(*keys).orderBy("band")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.coalesce(F.lead("band").over(order) - 1, bands.select(F.max("band")).scalar())
+    return totals.select(
+        *keys, "band", last.alias("last_band"), F.sum("sum_v").over(so_far).alias("sum_v"), F.sum("n").over(so_far).alias("n")
     )
 
 
@@ -153,12 +165,10 @@ def _season_gap(spec: KernelSpec, target_date: Column) -> Column:
     return date_gap(spec.date_gap, _season_date(spec), tgt)
 
 
-def _expanded_targets(targets: DataFrame, bands: DataFrame) -> DataFrame:
-    """Each target once per band it draws history from (band date <= its date)."""
-    pairs = targets.select(*TARGET_COLUMNS).join(
-        broadcast_if_small(bands.select("band_date")), F.col("band_date") <= F.col("target_date")
-    )
-    return broadcast_if_small(pairs)
+def _numbered(targets: DataFrame, bands: DataFrame) -> DataFrame:
+    """``targets`` with the number ``band`` of their date, broadcast if small."""
+    numbers = bands.select("band", F.col("band_date").alias("target_date"))
+    return broadcast_if_small(targets.join(broadcast_if_small(numbers), "target_date"))
 
 
 # exp(-x^2) is exactly 0.0 in double precision once x exceeds about 27.297,
@@ -168,10 +178,41 @@ ZERO_WEIGHT_BANDWIDTHS = 27.3
 KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180.0
 
 
+def _dates_by_season(bands: DataFrame, spec: KernelSpec) -> DataFrame:
+    """Each target date once for every season key with a weight above 0.
+
+    ``season_weight`` is ``exp(-season_exponent)``, lifted by half of ``WEIGHT_LIFT``.
+    """
+    reach = int(ZERO_WEIGHT_BANDWIDTHS * spec.h_date)
+    if spec.date_gap == "elapsed":
+        days = F.sequence(F.date_sub("band_date", reach), F.col("band_date"))
+    else:
+        days = F.sequence(F.lit(dt.date(2000, 1, 1)), F.lit(dt.date(2000, 12, 31)))
+    season, names = _season_key(spec)
+    gap = _season_gap(spec, F.col("band_date"))
+    keyed = bands.select(F.col("band").alias("date_band"), "band_date", F.explode(days).alias("date"))
+    keyed = keyed.select("date_band", "band_date", *season).withColumn("gap", gap)
+    exponent = F.pow(F.col("gap") / spec.h_date, 2)
+    return keyed.where(F.col("gap") <= reach).select(
+        "date_band", *names, exponent.alias("season_exponent"), _lifted(exponent).alias("season_weight")
+    )
+
+
+# Far from any data, weights come close to the smallest double and lose their
+# digits. The season and the distance weight of the product kernel are therefore
+# each multiplied by exp(WEIGHT_LIFT / 2), which cancels in the end: every product
+# that is not zero as a double is then a normal number, and sums stay finite.
+WEIGHT_LIFT = 600.0
+
+
+def _lifted(exponent: Column) -> Column:
+    return F.exp(F.lit(WEIGHT_LIFT / 2) - exponent)
+
+
 def _near_pairs(rows: DataFrame, targets: DataFrame, spec: KernelSpec) -> DataFrame:
     """Pairs of station rows and targets that can carry a non-zero distance weight.
 
-    An equi-join on ``band_date`` and on latitude bands as wide as the
+    An equi-join on the target date's number and on latitude bands as wide as the
     distance beyond which the weight underflows to exactly 0: a latitude
     difference is a lower bound on the great-circle distance, so stations
     two or more bands away are exactly weightless and are never paired.
@@ -183,7 +224,7 @@ def _near_pairs(rows: DataFrame, targets: DataFrame, spec: KernelSpec) -> DataFr
     banded_rows = rows.withColumn("lat_band", F.floor(F.col(station_axis) / F.lit(band_deg)))
     centre = F.floor(F.col(target_axis) / F.lit(band_deg))
     near = targets.select("*", F.explode(F.sequence(centre - 1, centre + 1)).alias("lat_band"))
-    return banded_rows.join(near, ["band_date", "lat_band"])
+    return banded_rows.join(near, ["band", "lat_band"])
 
 
 def _distance_weight(spec: KernelSpec) -> Column:
@@ -200,14 +241,13 @@ def _sum_kernel_parts(history: DataFrame, spec: KernelSpec) -> DataFrame:
     partial aggregation, so only the small totals are shuffled.
     """
     season, season_names = _season_key(spec)
-    keyed = history.select("band_date", "station", *season, "hour", "value")
-    sets = [["band_date", "station"], ["band_date", *season_names], ["band_date", "hour"]]
+    keyed = history.select("band", "station", *season, "hour", "value")
+    sets = [["band", "station"], ["band", *season_names], ["band", "hour"]]
     # Plain double sums: they are multiplied by floating-point weights next,
     # so exact decimal totals would buy nothing here.
-    return keyed.groupingSets(sets, "band_date", "station", *season_names, "hour").agg(
+    return keyed.groupingSets(sets, "band", "station", *season_names, "hour").agg(
         F.sum("value").alias("sum_v"),
         F.count(F.lit(1)).alias("n"),
-        F.grouping_id().alias("part"),
     )
 
 
@@ -236,7 +276,6 @@ def predict(
     history = kernel_history(temps, coords)
     bands = target_bands(targets)
     banded = assign_bands(history, bands)
-    expanded = _expanded_targets(targets, bands)
     stations = broadcast_if_small(coords.select("station", "latitude", "longitude"))
     hour_w = gaussian(hour_gap(spec.hour_gap, F.col("hour"), F.col("target_hour")), spec.h_time)
     date_w = gaussian(_season_gap(spec, F.col("target_date")), spec.h_date)
@@ -245,15 +284,18 @@ def predict(
         # The marginal totals are small (stations + 391 rows per band);
         # materialised once, they feed the distance part and the season and
         # hour parts without scanning the readings again.
-        parts = _sum_kernel_parts(banded, spec).checkpoint()
         season_names = _season_key(spec)[1]
+        keys = ["station", *season_names, "hour"]
+        totals = carried_forward(_sum_kernel_parts(banded, spec), keys, bands).checkpoint()
+        parts = totals.select(*keys, "sum_v", "n", F.explode(F.sequence("band", "last_band")).alias("band"))
+        dated = _numbered(targets.select(*TARGET_COLUMNS), bands)
         by_station = _near_pairs(
-            parts.where(F.col("station").isNotNull()).join(stations, "station"), expanded, spec
+            parts.where(F.col("station").isNotNull()).join(stations, "station"), dated, spec
         ).select("target_id", _distance_weight(spec).alias("w"), "sum_v", "n")
         w = F.when(F.col(season_names[0]).isNotNull(), date_w).otherwise(hour_w)
         others = (
             parts.where(F.col("station").isNull())
-            .join(expanded, "band_date")
+            .join(dated, "band")
             .select("target_id", w.alias("w"), "sum_v", "n")
         )
         terms = by_station.unionByName(others)
@@ -272,11 +314,6 @@ def predict(
     )
 
 
-# Product-kernel weights are multiplied by exp(WEIGHT_LIFT): every weight that is
-# not zero as a double is then a normal number, and sums stay finite.
-WEIGHT_LIFT = 600.0
-
-
 def _predict_product(
     banded: DataFrame,
     stations: DataFrame,
@@ -285,38 +322,45 @@ def _predict_product(
     spec: KernelSpec,
     hour_w: Column,
 ) -> DataFrame:
-    """Product kernel, factored by site.
+    """Product kernel, factored by date and by site.
 
-    Targets sharing a place and date (a *site*) differ only in the hour
-    weight, so ``sum(a * b * c * v)`` is computed as ``sum_h c(h) U_h`` with
-    ``U_h = sum a * b * v`` over the cells of hour ``h``: cells meet the
-    sites, not every target, and the hour weights apply to at most 25 totals
-    per site.
+    The season weight depends on the target date only, so each date sums its
+    cells once to totals by station and hour. Targets sharing a place and date
+    (a *site*) differ only in the hour weight, so ``sum(a * b * c * v)`` is
+    computed as ``sum_h c(h) U_h`` with ``U_h`` the weighted totals of the
+    stations at hour ``h``.
     """
     season, season_names = _season_key(spec)
+    dates = broadcast_if_small(_dates_by_season(bands, spec))
+    in_season = broadcast_if_small(dates.select(*season_names).distinct())
     cells = (
-        banded.select("band_date", "station", *season, "hour", "value")
-        .groupBy("band_date", "station", *season_names, "hour")
+        banded.select("band", "station", *season, "hour", "value")
+        .join(in_season, season_names, "left_semi")
+        .groupBy("band", "station", *season_names, "hour")
         .agg(F.sum("value").alias("sum_v"), F.count(F.lit(1)).alias("n"))
     )
-    site_cols = ["target_lat", "target_lon", "target_date"]
-    sites = targets.select(*site_cols).distinct()
-    site_bands = broadcast_if_small(
-        sites.join(broadcast_if_small(bands.select("band_date")), F.col("band_date") <= F.col("target_date"))
+    by_date = (
+        carried_forward(cells, ["station", *season_names, "hour"], bands)
+        .join(dates, season_names)
+        .where(F.col("date_band").between(F.col("band"), F.col("last_band")))
+        .groupBy(F.col("date_band").alias("band"), "station", "hour")
+        .agg(
+            F.sum(F.col("season_weight") * F.col("sum_v")).alias("sum_v"),
+            F.sum(F.col("season_weight") * F.col("n")).alias("n"),
+            F.min("season_exponent").alias("season_exponent"),
+        )
     )
-    # Far from any data, weights come close to the smallest double and lose their
-    # digits. A common factor keeps them precise and cancels in the end.
+    site_cols = ["target_lat", "target_lon", "target_date"]
+    sites = _numbered(targets.select(*site_cols).distinct(), bands)
     km = great_circle_km("latitude", "longitude", "target_lat", "target_lon", swap_axes=spec.swap_axes)
-    exponent = F.pow(km / spec.h_distance, 2) + F.pow(_season_gap(spec, F.col("target_date")) / spec.h_date, 2)
-    ab = F.exp(F.lit(WEIGHT_LIFT) - F.col("exponent"))
     per_hour = (
-        _near_pairs(cells.join(stations, "station"), site_bands, spec)
-        .select(*site_cols, "hour", "sum_v", "n", exponent.alias("exponent"))
+        _near_pairs(by_date.join(stations, "station"), sites, spec)
+        .select(*site_cols, "hour", "sum_v", "n", "season_exponent", F.pow(km / spec.h_distance, 2).alias("exponent"))
         .groupBy(*site_cols, "hour")
         .agg(
-            F.sum(ab * F.col("sum_v")).alias("u_v"),
-            F.sum(ab * F.col("n")).alias("u_n"),
-            F.min("exponent").alias("exponent"),
+            F.sum(_lifted(F.col("exponent")) * F.col("sum_v")).alias("u_v"),
+            F.sum(_lifted(F.col("exponent")) * F.col("n")).alias("u_n"),
+            F.min(F.col("exponent") + F.col("season_exponent")).alias("exponent"),
         )
     )
     sums = (
@@ -385,6 +429,11 @@ def predict_hours(
     )
 
 
+#: The map: first and last latitude and longitude, and the step between points.
+MAP_LATS = (55.5, 69.0, 0.5)
+MAP_LONS = (11.0, 24.0, 0.5)
+
+
 def grid_targets(
     spark: SparkSession,
     lats: tuple[float, float, float],
@@ -412,8 +461,8 @@ def forecast_grid(
     coords: DataFrame,
     date: dt.date,
     hour: int,
-    lats: tuple[float, float, float] = (55.5, 69.0, 0.5),
-    lons: tuple[float, float, float] = (11.0, 24.0, 0.5),
+    lats: tuple[float, float, float] = MAP_LATS,
+    lons: tuple[float, float, float] = MAP_LONS,
     spec: KernelSpec = SUM_KERNEL,
 ) -> DataFrame:
     """``lat, lon, prediction`` over a latitude-longitude grid for one date and hour."""

@@ -110,7 +110,11 @@ def test_target_without_history_gets_null(spark):
     assert got[2] == pytest.approx(19.035210, abs=1e-6)
 
 
-def test_targets_on_several_dates_see_only_their_own_history(spark):
+@pytest.mark.parametrize(
+    "spec", [KernelSpec(), KernelSpec(combine="product", h_date=3.0), KernelSpec(combine="product", date_gap="elapsed", h_date=900.0)],
+    ids=["sum", "product", "elapsed"],
+)
+def test_targets_on_several_dates_see_only_their_own_history(spark, spec):
     coords = station_coordinates(fx.station_lines(spark))
     temps = fx.temperature(spark)
     dates = [D(1950, 1, 1), D(2000, 7, 1), D(2014, 12, 31)]
@@ -118,9 +122,9 @@ def test_targets_on_several_dates_see_only_their_own_history(spark):
         [(i, 59.0, 16.0, d, 12) for i, d in enumerate(dates)],
         "target_id BIGINT, target_lat DOUBLE, target_lon DOUBLE, target_date DATE, target_hour INT",
     )
-    together = {r.target_id: r.prediction for r in predict(temps, coords, targets).collect()}
+    together = {r.target_id: r.prediction for r in predict(temps, coords, targets, spec).collect()}
     for i, d in enumerate(dates):
-        alone = predict_hours(temps, coords, 59.0, 16.0, d, [12]).first().prediction
+        alone = predict_hours(temps, coords, 59.0, 16.0, d, [12], spec).first().prediction
         assert together[i] == pytest.approx(alone, rel=1e-12)
 
 
