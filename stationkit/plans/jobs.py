@@ -21,6 +21,7 @@ from stationkit.operators import (
     climatology,
     evaluation,
     extremes,
+    maps,
     model,
     neighbours,
     precipitation,
@@ -29,14 +30,18 @@ from stationkit.operators import (
     series,
     temperature,
     weights,
+    zones,
 )
 from stationkit.operators.common import order_report
 from stationkit.operators.filters import sample_readings
 from stationkit.operators.forecast import (
+    MAP_LATS,
+    MAP_LONS,
     PRODUCT_KERNEL,
     SUM_KERNEL,
     KernelSpec,
     forecast_grid,
+    grid_targets,
     kernel_weight_profile,
     predict,
     predict_hours,
@@ -95,6 +100,7 @@ ELAPSED_DATE = dt.date(1990, 7, 4)
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 42
 
+CLIMATE_ZONES = 6
 NEIGHBOUR_KM = 100.0
 LONGEST_GAP_HOURS = 12
 BACKTEST_KERNELS = [SUM_KERNEL, KernelSpec(h_date=3.0)]
@@ -476,6 +482,19 @@ def homogenised_monthly_temperatures(spark: SparkSession, data_dir: str) -> Data
     return series.homogenised_months(_temps(spark, data_dir), _coords(spark, data_dir), NEIGHBOUR_KM)
 
 
+def monthly_climate_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature and precipitation of every past month on the forecast map's grid."""
+    points = grid_targets(spark, MAP_LATS, MAP_LONS, GRID_DATE, GRID_HOUR).select(
+        F.round("target_lat", 6).alias("lat"), F.round("target_lon", 6).alias("lon")
+    )
+    return maps.monthly_maps(_temps(spark, data_dir), _precip(spark, data_dir), _coords(spark, data_dir), points, NEIGHBOUR_KM)
+
+
+def station_climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations in six climate zones by the course of their temperature through the year."""
+    return zones.climate_zones(_temps(spark, data_dir), CLIMATE_ZONES)
+
+
 def region_list_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region list entries that are repeated, unknown or shared between regions."""
     return quality.region_list_problems(

@@ -427,6 +427,22 @@ SELECT station, date, time, value,
 FROM pairs WHERE km <= 100 GROUP BY 1, 2, 3, 4
 """
 
+MONTHLY_CLIMATE_MAPS_100_KM = f"""
+WITH {STATIONS_CTE},
+months AS (
+    SELECT 'temperature' AS measure, station, year(date) AS year, month(date) AS month, avg(value) AS monthly
+    FROM temperature_readings WHERE value IS NOT NULL GROUP BY ALL
+    UNION ALL
+    SELECT 'precipitation', station, year(date), month(date), sum(value)
+    FROM precipitation_readings WHERE value IS NOT NULL GROUP BY ALL),
+points AS (SELECT 55.5 + i * 0.5::DOUBLE AS lat, 11 + j * 0.5::DOUBLE AS lon FROM range(28) a(i), range(27) b(j)),
+near AS (
+    SELECT lat, lon, station, {_km('s.latitude', 's.longitude', 'p.lat', 'p.lon')} AS km FROM points p, stations s)
+SELECT measure, lat, lon, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
+       round(sum(exp(-pow(km / 50, 2)) * monthly) / sum(exp(-pow(km / 50, 2))), 9) AS value, count(*) AS n_stations
+FROM near JOIN months USING (station) WHERE km <= 100 GROUP BY 1, 2, 3, 4, 5
+"""
+
 HOURLY_TEMPERATURES_12_HOUR_GAPS = """
 WITH r AS (
     SELECT station, date_diff('day', DATE '0001-01-01', date) * 86400 + CAST(substr(time, 1, 2) AS BIGINT) * 3600

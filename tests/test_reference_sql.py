@@ -73,6 +73,7 @@ CASES = [
     (jobs.station_monthly_precipitation, sql.STATION_MONTHLY_PRECIPITATION_1993_2016),
     (jobs.top_station_monthly_means, sql.TOP_1000_STATION_MONTHLY_MEANS),
     (jobs.neighbour_temperature_check, sql.NEIGHBOUR_TEMPERATURES_100_KM),
+    (jobs.monthly_climate_maps, sql.MONTHLY_CLIMATE_MAPS_100_KM),
     (jobs.hourly_temperature_series, sql.HOURLY_TEMPERATURES_12_HOUR_GAPS),
     (jobs.dry_and_warm_spells, sql.LONGEST_DRY_AND_WARM_SPELLS),
     (jobs.station_seasonal_normals, sql.STATION_SEASONAL_NORMALS_7_DAYS),
