@@ -29,6 +29,16 @@ def exact_mean(col: str | Column) -> Column:
     return exact_sum(c).cast("double") / F.count(c)
 
 
+def by_station_day(readings: DataFrame) -> DataFrame:
+    """``readings`` with all rows of a station and date in one partition.
+
+    Any grouping by station, date and more then needs no further shuffle. Rows
+    keep their order on the way, and neighbouring rows of a readings table are
+    much alike, so they take far less space than keys counted beforehand.
+    """
+    return readings.repartition("station", "date")
+
+
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate for ``df``, or ``None`` if unavailable.
 

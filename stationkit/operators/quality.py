@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationkit.operators.common import broadcast_if_small
+from stationkit.operators.common import broadcast_if_small, by_station_day
 from stationkit.session import shared_dir
 
 READING_COLUMNS = ["station", "date", "time", "value", "quality"]
@@ -37,36 +39,27 @@ def readings_unknown_station(
     )
 
 
+def _of_both(temps: DataFrame, precip: DataFrame, found: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``found`` gives for each of the two tables, with their ``source``."""
+    parts = [
+        found(rows.select(*READING_COLUMNS)).select(F.lit(source).alias("source"), "*")
+        for source, rows in (("temperature", temps), ("precipitation", precip))
+    ]
+    return parts[0].unionByName(parts[1])
+
+
 def repeated_readings(temps: DataFrame, precip: DataFrame) -> DataFrame:
     """Stored rows that occur at least twice, with ``copies``.
 
     Grouping treats nulls as equal, so two rows with the same null time are
-    copies. Two passes keep the wide shuffle small: first a 64-bit hash of
-    each row is counted (a fixed-width key), and only rows whose hash occurs
-    at least twice are then grouped on their actual columns. Hash collisions
-    can only add candidates, never hide a repeat; ``-0.0`` is hashed as
-    ``0.0`` because grouping treats them as equal.
+    copies. Rows move once, however many of them are repeated.
     """
-    shared_dir(temps.sparkSession)  # checkpoint() below needs the shared folder
-    rows = _tagged(temps, precip)
-    row_hash = F.xxhash64(
-        "source", "station", "date", "time", F.col("value") + F.lit(0.0), "quality"
-    )
-    candidates = (
-        rows.select(row_hash.alias("row_hash"))
-        .groupBy("row_hash")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= 2)
-        .select("row_hash")
-        .checkpoint()
-    )
-    return (
-        rows.withColumn("row_hash", row_hash)
-        .join(broadcast_if_small(candidates), "row_hash", "left_semi")
-        .groupBy("source", *READING_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+
+    def repeated(rows: DataFrame) -> DataFrame:
+        copies = by_station_day(rows).groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+        return copies.where(F.col("copies") >= 2)
+
+    return _of_both(temps, precip, repeated)
 
 
 def conflicting_readings(temps: DataFrame, precip: DataFrame) -> DataFrame:
