@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationkit.operators.common import broadcast_if_small, by_station_day
-from stationkit.session import shared_dir
 
 READING_COLUMNS = ["station", "date", "time", "value", "quality"]
 
@@ -65,37 +64,27 @@ def repeated_readings(temps: DataFrame, precip: DataFrame) -> DataFrame:
 def conflicting_readings(temps: DataFrame, precip: DataFrame) -> DataFrame:
     """``(source, station, date, time)`` keys holding two or more distinct values.
 
-    A key holds two distinct values exactly when its smallest and largest
-    value differ. A first pass takes the minimum and maximum per 64-bit hash
-    of the key (a fixed-width key, one shuffle of small partials): keys
-    sharing a hash only widen that range, so no conflicting key is missed.
-    The rows of the candidate hashes, usually few, are then aggregated on
-    their real key for the exact counts.
+    Equal values of a key are counted first, and then the values of the key.
+    Grouping turns ``-0.0`` into ``0.0``, so values are also kept as stored.
+    Both happen where the rows of a station's day lie, so rows move once,
+    however many keys conflict.
     """
-    shared_dir(temps.sparkSession)  # checkpoint() below needs the shared folder
-    keys = ["source", "station", "date", "time"]
-    rows = _tagged(temps, precip).where(F.col("time").isNotNull() & F.col("value").isNotNull())
-    key_hash = F.xxhash64(*keys)
-    candidates = (
-        rows.select(key_hash.alias("key_hash"), "value")
-        .groupBy("key_hash")
-        .agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-        .where(F.col("lo") < F.col("hi"))
-        .select("key_hash")
-        .checkpoint()
-    )
-    return (
-        rows.withColumn("key_hash", key_hash)
-        .join(broadcast_if_small(candidates), "key_hash", "left_semi")
-        .groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("value").alias("n_values"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
+    keys = ["station", "date", "time"]
+
+    def conflicting(rows: DataFrame) -> DataFrame:
+        usable = rows.where(F.col("time").isNotNull() & F.col("value").isNotNull()).select(*keys, "value")
+        values = by_station_day(usable).groupBy(*keys, "value").agg(
+            F.count(F.lit(1)).alias("n"), F.min("value").alias("as_stored")
         )
-        .where(F.col("n_values") >= 2)
-    )
+        found = values.groupBy(*keys).agg(
+            F.sum("n").alias("n_rows"),
+            F.count(F.lit(1)).alias("n_values"),
+            F.min("as_stored").alias("min_value"),
+            F.max("as_stored").alias("max_value"),
+        )
+        return found.where(F.col("n_values") >= 2)
+
+    return _of_both(temps, precip, conflicting)
 
 
 def region_list_problems(region_stations: DataFrame, stations: DataFrame) -> DataFrame:

@@ -28,6 +28,13 @@ def test_repeated_readings_move_once(spark):
     assert p.count("Exchange hashpartitioning(station") == p.count("Exchange") == 2 and "Join" not in p
 
 
+def test_conflicting_readings_move_once(spark):
+    found = quality.conflicting_readings(temps(spark), temps(spark).limit(0))
+    assert [tuple(r) for r in found.collect()] == [("temperature", 1, DAY, "06:00:00", 3, 2, 5.0, 7.0)]
+    p = plan(quality.conflicting_readings(temps(spark), temps(spark)))
+    assert p.count("Exchange hashpartitioning(station") == p.count("Exchange") == 2 and "Join" not in p
+
+
 def test_neighbours_are_found_where_readings_moved_once(spark):
     # Stations on both sides of many cube edges, against all pairs.
     places = [(i, 55.0 + i % 9 * 0.7, 12.0 + i // 9 * 1.1) for i in range(72)]
