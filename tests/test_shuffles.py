@@ -35,6 +35,18 @@ def test_conflicting_readings_move_once(spark):
     assert p.count("Exchange hashpartitioning(station") == p.count("Exchange") == 2 and "Join" not in p
 
 
+def test_contradictory_rows_come_from_their_measurement(spark):
+    readings = climatology.all_readings(temps(spark), temps(spark).limit(0))
+    found = climatology.measurements(temps(spark), temps(spark).limit(0))
+    assert plan(found).count("Exchange") == 1
+    clean = found.where("not conflicting").collect()
+    assert [(r.station, str(r.value), r.copies) for r in clean] == [(2, "-0.0", 1)]
+    rejected = climatology.rejected_readings(readings, found.where("conflicting"))
+    assert "Join" not in plan(rejected)
+    rows = sorted((r.reason, r.station, r.value) for r in rejected.collect())
+    assert rows == [("conflicting", 1, 5.0), ("conflicting", 1, 5.0), ("conflicting", 1, 7.0), ("incomplete", 2, 1.0)]
+
+
 def test_neighbours_are_found_where_readings_moved_once(spark):
     # Stations on both sides of many cube edges, against all pairs.
     places = [(i, 55.0 + i % 9 * 0.7, 12.0 + i // 9 * 1.1) for i in range(72)]
