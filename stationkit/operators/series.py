@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from stationkit.functions.kernels import gaussian
 from stationkit.operators.common import broadcast_if_small, exact_mean
-from stationkit.operators.neighbours import station_pairs
+from stationkit.operators.neighbours import station_pairs, with_readings
 from stationkit.operators.temperature import station_month_anomaly
+from stationkit.sources.sinks import stored
 
 HOUR = 3600
 #: A station's readings are put in order in spans of so many hours, so that a
@@ -120,7 +121,8 @@ def homogenised_months(temps: DataFrame, coords: DataFrame, km: float = 100.0, h
     The search sees one row per month of one station, however many readings it has.
     """
     months = station_month_anomaly(temps).select("station", "year", "month", "avg_temp", "anomaly")
-    pairs = station_pairs(coords, km).select("station", "other", gaussian(F.col("km"), h).alias("w"))
+    months = stored(months, "station-months")
+    pairs = station_pairs(with_readings(coords, months), km).select("station", "other", gaussian(F.col("km"), h).alias("w"))
     others = months.select(F.col("station").alias("other"), "year", "month", F.col("anomaly").alias("theirs"))
     around = others.join(broadcast_if_small(pairs), "other").groupBy("station", "year", "month")
     expected = around.agg((F.sum(F.col("w") * F.col("theirs")) / F.sum("w")).alias("expected"))
