@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -41,6 +42,18 @@ def test_model_beats_monthly_means_and_can_be_read_again(spark, data_root):
     assert other == pytest.approx(again)
 
 
+def test_few_points_give_the_fit_of_all_readings():
+    # Made-up rows, in parts of different sizes, one of them empty and one with a single row.
+    rng = np.random.default_rng(5)
+    rows = pd.DataFrame(rng.normal(60, 9, (5000, 4)) @ rng.normal(0, 1, (4, 4)), columns=["a", "b", "c", "value"]).assign(w=1.0)
+    parts = [rows[:1], rows[1:1], rows[1:3], rows[3:2000], rows[2000:]]
+    (points,) = model._condensed(parts)
+    assert len(points) == 8 and points["w"].sum() == pytest.approx(5000)
+    x, few = rows.to_numpy()[:, :4], points.to_numpy()[:, :4]
+    assert np.average(few, axis=0, weights=points["w"]) == pytest.approx(x.mean(axis=0))
+    assert np.cov(few.T, aweights=points["w"], ddof=0) == pytest.approx(np.cov(x.T, ddof=0))
+
+
 def test_no_history_no_model(spark):
     none = spark.createDataFrame([], schemas.READINGS)
     coords = spark.createDataFrame([(1, 58.0, 15.0)], "station long, latitude double, longitude double")
