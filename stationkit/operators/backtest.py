@@ -10,8 +10,9 @@ part is a running total over dates:
   the same year;
 - by hour: each hour's total, added up from day to day.
 
-Readings are thus reduced once to totals by station, date and hour. What follows
-depends on the size of the network and the calendar, not on the number of readings.
+Only totals by station and date and by date and hour are needed for this. Readings
+themselves move once, to the parts of their station and date, and are scored there
+with all kernels.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ def _before_each(totals: DataFrame, key: str, step: str, last: int | None) -> Da
     return before.where(F.col("n").isNotNull())
 
 
-def _distance_parts(rows: pd.DataFrame, h_distance: float) -> pd.DataFrame:
+def _distance_parts(rows: pd.DataFrame, widths: list[float]) -> pd.DataFrame:
     """Weighted totals before each station's day, for the days of one span.
 
     ``rows`` holds totals by station and day; those without a date were gathered
@@ -70,22 +71,24 @@ def _distance_parts(rows: pd.DataFrame, h_distance: float) -> pd.DataFrame:
     before[0, at + 1, source], before[1, at + 1, source] = rows["total"], rows["n"]
     before = before.cumsum(axis=1)[:, :-1]
 
-    found = np.zeros((2, len(rows)))
+    found = np.zeros((len(widths), 2, len(rows)))
     wanted = np.flatnonzero(day >= 0)
     for start in range(0, len(stations), TARGET_STATIONS):
         own = slice(start, start + TARGET_STATIONS)
         chord = np.sqrt(sum((x[:, None] - x[own]) ** 2 for x in place))
         km = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chord / 2, 1.0))
-        weight = np.exp(-((km / h_distance) ** 2))
         mine = wanted[source[wanted] // TARGET_STATIONS == start // TARGET_STATIONS]
-        found[:, mine] = (before @ weight)[:, at[mine], source[mine] - start]
-    return pd.DataFrame(
-        {"station": rows["station"], "day": day, "a_v": found[0], "a_n": found[1]}
-    ).iloc[wanted]
+        for parts, h_distance in zip(found, widths):
+            weight = np.exp(-((km / h_distance) ** 2))
+            parts[:, mine] = (before @ weight)[:, at[mine], source[mine] - start]
+    columns = {f"a{i}_{x}": part for i, parts in enumerate(found) for x, part in zip("vn", parts)}
+    return pd.DataFrame({"station": rows["station"], "day": day, **columns}).iloc[wanted]
 
 
-def _by_distance(days: DataFrame, coords: DataFrame, h_distance: float) -> DataFrame:
-    """``station, date, a_v, a_n``: totals of all earlier dates, weighted by distance, on each of a station's days.
+def _by_distance(days: DataFrame, coords: DataFrame, widths: list[float]) -> DataFrame:
+    """``station, date, a0_v, a0_n, a1_v...``: totals of all earlier dates on each of a station's days.
+
+    They are weighted by distance, with each of the bandwidths ``widths`` in turn.
 
     Days are dealt by spans. Each span also gets what every station gathered
     before it, so its size depends on the network alone.
@@ -96,14 +99,15 @@ def _by_distance(days: DataFrame, coords: DataFrame, h_distance: float) -> DataF
     last = numbered.agg(F.max("span")).first()[0]
     gathered = _before_each(numbered, "station", "span", last).withColumn("day", F.lit(-1))
     rows = numbered.unionByName(gathered).join(broadcast_if_small(coords.select("station", "latitude", "longitude")), "station")
+    parts = [f"a{i}_{x}" for i in range(len(widths)) for x in "vn"]
     found = rows.groupBy("span").applyInPandas(
-        lambda part: _distance_parts(part, h_distance), "station long, day int, a_v double, a_n double"
+        lambda part: _distance_parts(part, widths), ", ".join(["station long", "day int", *(f"{c} double" for c in parts)])
     )
-    return found.select("station", F.date_from_unix_date(F.col("day") - DAYS_BEFORE_1970).alias("date"), "a_v", "a_n")
+    return found.select("station", F.date_from_unix_date(F.col("day") - DAYS_BEFORE_1970).alias("date"), *parts)
 
 
-def _by_season(dates: DataFrame, h_date: float) -> DataFrame:
-    """``date, b_v, b_n``: totals of all earlier dates, weighted by their gap in the season."""
+def _by_season(dates: DataFrame, h_date: float, name: str) -> DataFrame:
+    """``date, <name>_v, <name>_n``: totals of all earlier dates, weighted by their gap in the season."""
 
     def weight(a: str, b: str) -> Column:
         d = F.abs(F.col(a) - F.col(b))
@@ -117,12 +121,12 @@ def _by_season(dates: DataFrame, h_date: float) -> DataFrame:
     same_year = targets.join(dated, "year").where(F.col("date") < F.col("target"))
     same_year = same_year.select("target", weight("target_day", "day").alias("w"), "total", "n")
     return (
-        earlier_years.unionByName(same_year).groupBy(F.col("target").alias("date")).agg(*_weighted(F.col("w"), "b"))
+        earlier_years.unionByName(same_year).groupBy(F.col("target").alias("date")).agg(*_weighted(F.col("w"), name))
     )
 
 
-def _by_hour(hours: DataFrame, dates: DataFrame, h_time: float) -> DataFrame:
-    """``date, hour, c_v, c_n``: totals of all earlier dates, weighted by their gap to the hour."""
+def _by_hour(hours: DataFrame, dates: DataFrame, h_time: float, name: str) -> DataFrame:
+    """``date, hour, <name>_v, <name>_n``: totals of all earlier dates, weighted by their gap to the hour."""
     grid = dates.select("date", F.explode(F.sequence(F.lit(0), F.lit(24))).alias("hour"))
     order = Window.partitionBy("hour").orderBy("date").rowsBetween(*_BEFORE)
     before = grid.join(hours, ["date", "hour"], "left").select(
@@ -132,7 +136,7 @@ def _by_hour(hours: DataFrame, dates: DataFrame, h_time: float) -> DataFrame:
     w = gaussian(hour_gap_circular(F.col("hour"), F.col("target")), h_time)
     return (
         before.where(F.col("n").isNotNull()).select("*", targets)
-        .groupBy("date", F.col("target").alias("hour")).agg(*_weighted(w, "c"))
+        .groupBy("date", F.col("target").alias("hour")).agg(*_weighted(w, name))
     )
 
 
@@ -143,38 +147,34 @@ def backtest_errors(temps: DataFrame, coords: DataFrame, kernels: list[KernelSpe
     place, date and hour from all readings of earlier dates, its station's own
     included. Readings of the first date have no history and aren't scored.
     """
-    value = F.col("value")
-    cells = stored(
-        kernel_history(temps, coords).groupBy("station", "date", "hour")
-        .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n"), F.sum(value * value).alias("squares")),
-        "backtest-cells",
+    readings = kernel_history(temps, coords).select("station", "date", "hour", "value")
+    totals = [F.sum("value").alias("total"), F.count(F.lit(1)).alias("n")]
+    days = stored(readings.groupBy("station", "date").agg(*totals), "backtest-days")
+    hours = stored(readings.groupBy("date", "hour").agg(*totals), "backtest-hours")
+    dates = stored(hours.groupBy("date").agg(*_totals()), "backtest-dates")
+
+    distances, seasons, clocks = (
+        list(dict.fromkeys(getattr(spec, width) for spec in kernels)) for width in ("h_distance", "h_date", "h_time")
     )
-    days = cells.groupBy("station", "date").agg(*_totals())
-    dates = stored(cells.groupBy("date").agg(*_totals()), "backtest-dates")
-    hours = cells.groupBy("date", "hour").agg(*_totals())
-
-    distance, season, hour = {}, {}, {}
-    found = None
-    for spec in kernels:
-        if spec.h_distance not in distance:
-            distance[spec.h_distance] = stored(_by_distance(days, coords, spec.h_distance), "backtest-distance")
-        if spec.h_date not in season:
-            season[spec.h_date] = broadcast_if_small(stored(_by_season(dates, spec.h_date), "backtest-season"))
-        if spec.h_time not in hour:
-            hour[spec.h_time] = broadcast_if_small(stored(_by_hour(hours, dates, spec.h_time), "backtest-hours"))
-        joined = (
-            cells.join(distance[spec.h_distance], ["station", "date"])
-            .join(season[spec.h_date], "date").join(hour[spec.h_time], ["date", "hour"])
-        )
-        part = lambda x: F.col(f"a_{x}") + F.col(f"b_{x}") + F.col(f"c_{x}")
-        scored = joined.withColumn("forecast", part("v") / part("n"))
-        f, n = F.col("forecast"), F.sum("n")
-        squared = F.col("squares") - 2 * f * F.col("total") + F.col("n") * f * f
-        errors = scored.groupBy("station").agg(
-            n.alias("n_obs"), F.sqrt(F.greatest(F.sum(squared), F.lit(0.0)) / n).alias("rmse"),
-            (F.sum(f * F.col("n") - F.col("total")) / n).alias("bias"),
-        )
+    parts = stored(_by_distance(days, coords, distances), "backtest-distance")
+    # The parts of a station's days are far fewer than its readings, which thus need no sorting.
+    scored = readings.join(parts.hint("shuffle_hash"), ["station", "date"])
+    for i, width in enumerate(seasons):
+        season = stored(_by_season(dates, width, f"b{i}"), "backtest-season")
+        scored = scored.join(broadcast_if_small(season), "date")
+    for i, width in enumerate(clocks):
+        clock = stored(_by_hour(hours, dates, width, f"c{i}"), "backtest-clock")
+        scored = scored.join(broadcast_if_small(clock), ["date", "hour"])
+
+    sums, errors = [F.count(F.lit(1)).alias("n_obs")], []
+    for k, spec in enumerate(kernels):
+        own = f"a{distances.index(spec.h_distance)}", f"b{seasons.index(spec.h_date)}", f"c{clocks.index(spec.h_time)}"
+        total, weight = (sum((F.col(f"{part}_{x}") for part in own[1:]), F.col(f"{own[0]}_{x}")) for x in "vn")
+        error = total / weight - F.col("value")
+        sums += [F.sum(error * error).alias(f"squares{k}"), F.sum(error).alias(f"errors{k}")]
+        bias = F.col(f"errors{k}") / F.col("n_obs")
+        # Rounding must not leave equal errors with a mean above their root mean square.
+        rmse = F.greatest(F.sqrt(F.col(f"squares{k}") / F.col("n_obs")), F.abs(bias))
         widths = [F.lit(getattr(spec, c)).alias(c) for c in ("h_distance", "h_date", "h_time")]
-        errors = errors.select("station", *widths, "n_obs", "rmse", "bias")
-        found = errors if found is None else found.unionByName(errors)
-    return found
+        errors.append(F.struct(*widths, "n_obs", rmse.alias("rmse"), bias.alias("bias")))
+    return scored.groupBy("station").agg(*sums).select("station", F.inline(F.array(*errors)))

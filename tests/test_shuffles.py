@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from stationkit.operators import climatology, neighbours, quality
+from stationkit.operators import backtest, climatology, neighbours, quality
+from stationkit.operators.forecast import KernelSpec
 
 DAY = dt.date(2001, 5, 6)
 READINGS = "station long, date date, time string, value double, quality string"
@@ -64,3 +65,10 @@ def test_only_stations_that_measured_make_pairs(spark):
     coords = spark.createDataFrame([(i, 58.0, 15.0) for i in range(50)], PLACES)
     measured = neighbours.with_readings(coords, temps(spark))
     assert {(r.station, r.other) for r in neighbours.station_pairs(measured, 100).collect()} == {(1, 2), (2, 1)}
+
+
+def test_backtest_moves_readings_once_for_all_kernels(spark):
+    coords = spark.createDataFrame([(1, 58.0, 15.0), (2, 59.0, 16.0)], PLACES)
+    kernels = [KernelSpec(), KernelSpec(h_date=3.0), KernelSpec(h_distance=90.0), KernelSpec(h_time=5.0)]
+    p = plan(backtest.backtest_errors(temps(spark), coords, kernels))
+    assert p.count("ShuffledHashJoin") == 1 and "SortMergeJoin" not in p and "Union" not in p
