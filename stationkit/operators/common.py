conflicting_readings: size tasks by rows, so that grouping fits in memory

Symptom: On large tables, conflicting_readings spilled to disk: 8,002 MB for 168 million readings (0.25 GB of Parquet), at about 500 MB of memory a task and 24 shuffle partitions.
Evidence: Shuffled readings take 11 bytes each, but some 150 in a hash table. A task got 7 million rows, and its hash tables peaked at 3,112 MB in sum.
Fix: The rows of each table are counted from the file footers, and shuffle partitions get about 500,000 rows each, so their number grows with the data.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1669 -> 1219 s, shuffle 4.56 -> 4.59 GB, spill 2.32 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 38 -> 7 s, peak JVM execution memory of a task 3703 -> 570 MB; at 6 GB of input CPU 9848 -> 6138 s, shuffle 27.37 -> 27.74 GB, spill 115.39 -> 0.00 GB, read 3.71 -> 3.72 GB, longest task 56 -> 10 s, peak JVM execution memory of a task 4009 -> 570 MB; with hot keys, at 1 GB of input CPU 1540 -> 1275 s, shuffle 4.56 -> 4.59 GB, spill 2.74 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 31 -> 8 s, peak JVM execution memory of a task 3703 -> 570 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ MILLIONTHS = 1_000_000
 BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
+# Readings that one task groups. Each takes some 150 bytes in a hash table, and
+# two of these tables are held at a time.
+ROWS_PER_TASK = 500_000
+
 
 def exact_sum(col: str | Column) -> Column:
     """Exact sum of a column with up to six decimals, as a decimal."""
@@ -29,14 +35,20 @@ def exact_mean(col: str | Column) -> Column:
     return exact_sum(c).cast("double") / F.count(c)
 
 
-def by_station_day(readings: DataFrame) -> DataFrame:
+def by_station_day(readings: DataFrame, n_rows: int = 0) -> DataFrame:
     """``readings`` with all rows of a station and date in one partition.
 
     Any grouping by station, date and more then needs no further shuffle. Rows
     keep their order on the way, and neighbouring rows of a readings table are
     much alike, so they take far less space than keys counted beforehand.
+
+    For the same reason, partitions that Spark finds small can hold more rows
+    than a task can group in memory. If ``n_rows`` tells how many rows there
+    are, partitions get about ``ROWS_PER_TASK`` of them.
     """
-    return readings.repartition("station", "date")
+    if n_rows <= ROWS_PER_TASK:
+        return readings.repartition("station", "date")
+    return readings.repartition(math.ceil(n_rows / ROWS_PER_TASK), "station", "date")
 
 
 def estimated_bytes(df: DataFrame) -> int | None:

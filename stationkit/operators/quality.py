@@ -67,13 +67,14 @@ def conflicting_readings(temps: DataFrame, precip: DataFrame) -> DataFrame:
     Equal values of a key are counted first, and then the values of the key.
     Grouping turns ``-0.0`` into ``0.0``, so values are also kept as stored.
     Both happen where the rows of a station's day lie, so rows move once,
-    however many keys conflict.
+    however many keys conflict. Each table's rows are counted while the plan is
+    built; for Parquet tables the file footers tell.
     """
     keys = ["station", "date", "time"]
 
     def conflicting(rows: DataFrame) -> DataFrame:
         usable = rows.where(F.col("time").isNotNull() & F.col("value").isNotNull()).select(*keys, "value")
-        values = by_station_day(usable).groupBy(*keys, "value").agg(
+        values = by_station_day(usable, rows.count()).groupBy(*keys, "value").agg(
             F.count(F.lit(1)).alias("n"), F.min("value").alias("as_stored")
         )
         found = values.groupBy(*keys).agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from stationkit.operators import backtest, climatology, neighbours, quality
+from stationkit.operators import backtest, climatology, common, neighbours, quality
 from stationkit.operators.forecast import KernelSpec
 
 DAY = dt.date(2001, 5, 6)
@@ -36,6 +36,23 @@ def test_conflicting_readings_move_once(spark):
     assert p.count("Exchange hashpartitioning(station") == p.count("Exchange") == 2 and "Join" not in p
 
 
+def odd_readings(spark):
+    """600 days of a pair of readings each, and rows with nulls, signed zeros and NaN."""
+    days = [(1, DAY + dt.timedelta(i), "06:00:00", float(v), "G") for i in range(600) for v in (i % 2, 1)]
+    odd = [(2, "06:00:00", 0.0), (2, "06:00:00", -0.0), (3, "06:00:00", float("nan")), (3, "06:00:00", 1.0), (None, "06:00:00", 1.0), (None, "06:00:00", 2.0), (4, None, 1.0), (4, None, 1.0), (5, "06:00:00", None), (5, "06:00:00", None)]
+    return spark.createDataFrame(days + [(s, DAY, t, v, None) for s, t, v in odd], READINGS)
+
+
+def test_tasks_that_seek_conflicts_get_few_rows_each(spark, monkeypatch):
+    whole = quality.conflicting_readings(odd_readings(spark), temps(spark))
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
+    parts = quality.conflicting_readings(odd_readings(spark), temps(spark))
+    assert re.findall(r"hashpartitioning\(station#\d+L?, date#\d+, (\d+)\)", plan(parts)) == ["13", "8"]
+    rows = sorted(map(str, parts.collect()))
+    assert rows == sorted(map(str, whole.collect())) and len(rows) == 300 + 3
+    assert {(r.station, r.n_rows, str(r.max_value)) for r in parts.where("station is null or station = 3").collect()} == {(None, 2, "2.0"), (3, 2, "nan")}
+
+
 def test_contradictory_rows_come_from_their_measurement(spark):
     readings = climatology.all_readings(temps(spark), temps(spark).limit(0))
     found = climatology.measurements(temps(spark), temps(spark).limit(0))
