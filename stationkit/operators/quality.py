repeated_readings: size tasks by rows, so that grouping fits in memory

Symptom: On large tables, repeated_readings spilled to disk: 3,336 MB for 168 million readings (0.25 GB of Parquet), at about 500 MB of memory a task and 24 shuffle partitions.
Evidence: A task got 7 million rows, since shuffled readings are small, and its hash tables peaked at 1,522 MB in sum.
Fix: Shuffle partitions get about 500,000 rows each, as counted from the file footers, so their number grows with the data. The README now describes the single shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1100 -> 1032 s, shuffle 5.24 -> 5.26 GB, spill 0.80 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 28 -> 9 s, peak JVM execution memory of a task 1858 -> 705 MB; at 6 GB of input CPU 7706 -> 5403 s, shuffle 31.45 -> 31.72 GB, spill 49.65 -> 0.00 GB, read 3.81 -> 3.82 GB, longest task 70 -> 20 s, peak JVM execution memory of a task 2361 -> 705 MB; with hot keys, at 1 GB of input CPU 1096 -> 1074 s, shuffle 5.24 -> 5.26 GB, spill 0.80 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 1858 -> 705 MB.

@@ -51,11 +51,13 @@ def repeated_readings(temps: DataFrame, precip: DataFrame) -> DataFrame:
     """Stored rows that occur at least twice, with ``copies``.
 
     Grouping treats nulls as equal, so two rows with the same null time are
-    copies. Rows move once, however many of them are repeated.
+    copies. Rows move once, however many of them are repeated. Each table's
+    rows are counted while the plan is built; for Parquet tables the file
+    footers tell.
     """
 
     def repeated(rows: DataFrame) -> DataFrame:
-        copies = by_station_day(rows).groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+        copies = by_station_day(rows, rows.count()).groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
         return copies.where(F.col("copies") >= 2)
 
     return _of_both(temps, precip, repeated)

@@ -53,6 +53,16 @@ def test_tasks_that_seek_conflicts_get_few_rows_each(spark, monkeypatch):
     assert {(r.station, r.n_rows, str(r.max_value)) for r in parts.where("station is null or station = 3").collect()} == {(None, 2, "2.0"), (3, 2, "nan")}
 
 
+def test_tasks_that_seek_copies_get_few_rows_each(spark, monkeypatch):
+    whole = quality.repeated_readings(odd_readings(spark), temps(spark))
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
+    parts = quality.repeated_readings(odd_readings(spark), temps(spark))
+    assert re.findall(r"hashpartitioning\(station#\d+L?, date#\d+, (\d+)\)", plan(parts)) == ["13", "8"]
+    rows = sorted(map(str, parts.collect()))
+    assert rows == sorted(map(str, whole.collect())) and len(rows) == 300 + 4
+    assert {(r.station, r.time, r.value, r.copies) for r in parts.where("quality is null").collect()} == {(2, "06:00:00", 0.0, 2), (4, None, 1.0, 2), (5, "06:00:00", None, 2)}
+
+
 def test_contradictory_rows_come_from_their_measurement(spark):
     readings = climatology.all_readings(temps(spark), temps(spark).limit(0))
     found = climatology.measurements(temps(spark), temps(spark).limit(0))
